@@ -46,12 +46,9 @@ _SAFE_DIGITS = 15
 
 def _shortest_scientific(x: Column) -> Column:
     """Shortest ``d.ddd...e±n`` text of ``x`` that parses back to ``x``."""
-    candidates = [F.format_string(f"%.{p}e", x) for p in range(0, 17)]
-    pick = None
-    for cand in reversed(candidates):
-        pick = cand if pick is None else F.when(cand.cast("double") == x, cand).otherwise(pick)
-    first = candidates[0]
-    return F.when(first.cast("double") == x, first).otherwise(pick)
+    candidates = F.transform(F.sequence(F.lit(0), F.lit(16)),
+                             lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x))
+    return F.element_at(F.filter(candidates, lambda s: s.cast("double") == x), 1)
 
 
 def _java_from_scientific(sci: Column) -> Column:

@@ -27,11 +27,16 @@ def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_t
                       max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Read an input table as a stream of files with its declared schema.
 
-    New files in the folder (or the file itself) become new micro-batches; the
+    ``path`` is a folder of files (or one local file).  New files in the
+    folder become new micro-batches; the
     checkpoint of the query records which files were done, so a restart
     neither loses nor repeats a file.
     """
     reader = spark.readStream.schema(TABLES[name])
+    if "://" not in path and os.path.isfile(path):
+        # a single local file: watch its folder for files of that name
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
