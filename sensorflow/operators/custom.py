@@ -1,7 +1,7 @@
 """Operators that run caller-supplied Python code.
 
-They use Arrow-batched pandas execution (``mapInPandas``,
-``applyInPandas``) and keep Spark in charge of partitioning and shuffles:
+They use Arrow-batched execution (``mapInArrow``, ``applyInArrow``) and keep
+Spark in charge of partitioning and shuffles:
 
 * ``map_with_setup``: per-task set-up and tear-down around a batch mapper.
 * ``aggregate_with``: an accumulator (create, add, merge, result).  Each task
@@ -14,6 +14,9 @@ They use Arrow-batched pandas execution (``mapInPandas``,
   in parallel and joined with the fold of all earlier chunks.
 * ``run_keyed_process``: caller code with keyed state and timers, replayed
   per key in order over a batch table.
+
+Results are built as Arrow arrays from Python values, so a NaN stays a NaN
+and ``None`` is a null (a pandas round trip would turn NaN into null).
 """
 
 from __future__ import annotations
@@ -22,13 +25,16 @@ import heapq
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..plans.ordered import CHUNK, chunk_column
 
@@ -37,17 +43,26 @@ def _schema(schema) -> T.StructType:
     return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
 
-def _frame(parts: list, names: list[str]) -> pd.DataFrame:
-    """One DataFrame from caller results that are DataFrames or row iterables."""
-    frames, rows = [], []
-    for part in parts:
-        if isinstance(part, pd.DataFrame):
-            frames.append(part[names])
-        else:
-            rows.extend(part)
-    if rows:
-        frames.append(pd.DataFrame(rows, columns=names))
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=names)
+def _batch(rows: list, schema: pa.Schema) -> pa.RecordBatch:
+    """A record batch from row tuples in the order of ``schema``."""
+    columns = list(zip(*rows)) if rows else [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, schema)],
+                                      schema=schema)
+
+
+def _frame_batch(frame: pd.DataFrame, schema: pa.Schema) -> pa.RecordBatch:
+    """A record batch from a pandas frame, keeping float NaN as NaN."""
+    arrays = []
+    for f in schema:
+        col = frame[f.name]
+        values = col.to_numpy() if pa.types.is_floating(f.type) else col.tolist()
+        arrays.append(pa.array(values, type=f.type))
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _rows(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
+    cols = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
+    return zip(*cols)
 
 
 # --------------------------------------------------------------------------
@@ -57,25 +72,26 @@ def _frame(parts: list, names: list[str]) -> pd.DataFrame:
 def map_with_setup(df: DataFrame, fn: Callable[[pd.DataFrame, Any, int], pd.DataFrame], schema,
                    setup: Callable[[int], Any] | None = None,
                    teardown: Callable[[Any, int], None] | None = None) -> DataFrame:
-    """Map batches with ``fn(batch, resource, task_index)``.
+    """Map pandas batches with ``fn(batch, resource, task_index)``.
 
     ``setup(task_index)`` runs once before a task's first batch and its result
     is passed to every call; ``teardown(resource, task_index)`` runs once after
     the last batch, also when the task fails.
     """
+    arrow_schema = to_arrow_schema(_schema(schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
         task = ctx.partitionId() if ctx is not None else 0
         resource = setup(task) if setup else None
         try:
             for batch in batches:
-                yield fn(batch, resource, task)
+                yield _frame_batch(fn(batch.to_pandas(), resource, task), arrow_schema)
         finally:
             if teardown:
                 teardown(resource, task)
 
-    return df.mapInPandas(run, schema=schema)
+    return df.mapInArrow(run, schema=schema)
 
 
 def task_index_map(readings: DataFrame, setup=None, teardown=None) -> DataFrame:
@@ -115,32 +131,30 @@ def aggregate_with(df: DataFrame, keys: list[str], accumulator: Accumulator, res
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
     out_schema = T.StructType([*key_fields, *result_schema.fields])
+    partial_arrow, out_arrow = to_arrow_schema(partial_schema), to_arrow_schema(out_schema)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            for row in batch.to_dict("records"):
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 acc = accs.get(k)
                 accs[k] = accumulator.add(accumulator.create() if acc is None else acc, row)
         if accs:
-            out = {c: [k[i] for k in accs] for i, c in enumerate(keys)}
-            out["_acc"] = [pickle.dumps(a) for a in accs.values()]
-            yield pd.DataFrame(out)
+            yield _batch([(*k, pickle.dumps(a)) for k, a in accs.items()], partial_arrow)
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            for row in batch.itertuples(index=False, name=None):
+            for row in _rows(batch, [*keys, "_acc"]):
                 k, part = row[:-1], pickle.loads(row[-1])
                 acc = accs.get(k)
                 accs[k] = part if acc is None else accumulator.merge(acc, part)
         if accs:
-            rows = [(*k, *accumulator.result(a)) for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+            yield _batch([(*k, *accumulator.result(a)) for k, a in accs.items()], out_arrow)
 
-    partials = df.mapInPandas(partial, schema=partial_schema)
-    return partials.repartition(*keys).select(*keys, "_acc").mapInPandas(merge, schema=out_schema)
+    partials = df.mapInArrow(partial, schema=partial_schema)
+    return partials.repartition(*keys).mapInArrow(merge, schema=out_schema)
 
 
 class MeanAccumulator:
@@ -173,31 +187,43 @@ def apply_to_windows(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.Dat
     pandas DataFrame or an iterable of row tuples in the order of ``schema``).
 
     Rows are shuffled by the keys and sorted within each task, then every
-    task walks its groups in one pandas pass; a group that spans two Arrow
-    batches is carried over to the next one.
+    task walks its groups in one pass; a group that spans two Arrow batches
+    is carried over to the next one.
     """
     schema = _schema(schema)
-    names = schema.fieldNames()
+    arrow_schema = to_arrow_schema(schema)
     sort_cols = [*keys, order] if order else list(keys)
     ordered = df.repartition(*keys).sortWithinPartitions(*sort_cols)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(parts: list) -> list[pa.RecordBatch]:
+        rows: list = []
+        batches = []
+        for part in parts:
+            if isinstance(part, pd.DataFrame):
+                batches.append(_frame_batch(part, arrow_schema))
+            else:
+                rows.extend(part)
+        if rows:
+            batches.append(_batch(rows, arrow_schema))
+        return batches
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry = None
         for batch in batches:
+            frame = batch.to_pandas()
             if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            key_frame = batch[keys]
-            last_key = tuple(key_frame.iloc[-1])
-            is_last = (key_frame == pd.Series(last_key, index=keys)).all(axis=1)
-            carry, done = batch[is_last], batch[~is_last]
+                frame = pd.concat([carry, frame], ignore_index=True)
+            key_frame = frame[keys]
+            is_last = (key_frame == pd.Series(tuple(key_frame.iloc[-1]), index=keys)).all(axis=1)
+            carry, done = frame[is_last], frame[~is_last]
             outs = [fn(k if isinstance(k, tuple) else (k,), g.reset_index(drop=True))
                     for k, g in done.groupby(keys, sort=False, dropna=False)]
             if outs:
-                yield _frame(outs, names)
+                yield from emit(outs)
         if carry is not None and len(carry):
-            yield _frame([fn(tuple(carry[keys].iloc[0]), carry.reset_index(drop=True))], names)
+            yield from emit([fn(tuple(carry[keys].iloc[0]), carry.reset_index(drop=True))])
 
-    return ordered.mapInPandas(run, schema=schema)
+    return ordered.mapInArrow(run, schema=schema)
 
 
 # --------------------------------------------------------------------------
@@ -224,15 +250,15 @@ def reduce_with(df: DataFrame, key: str, order: str, value_cols: list[str],
     d = d.repartition(key, CHUNK).sortWithinPartitions(key, CHUNK, order)
     local_schema = T.StructType([df.schema[order], df.schema[key], T.StructField(CHUNK, T.LongType()),
                                  *value_fields, T.StructField("_last", T.BooleanType())])
+    local_arrow = to_arrow_schema(local_schema)
 
-    def local_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def local_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # rows arrive sorted by (key, chunk, order); a row is emitted once the
         # next one shows whether it closed its (key, chunk) group
         current, acc, pending = None, None, None
         for batch in batches:
-            batch = batch[[order, key, CHUNK, *value_cols]]
             out_rows = []
-            for row in batch.itertuples(index=False, name=None):
+            for row in _rows(batch, [order, key, CHUNK, *value_cols]):
                 group, values = (row[1], row[2]), tuple(row[3:])
                 if group != current:
                     if pending is not None:
@@ -244,47 +270,49 @@ def reduce_with(df: DataFrame, key: str, order: str, value_cols: list[str],
                     out_rows.append(pending)
                 pending = [row[0], row[1], row[2], *acc, False]
             if out_rows:
-                yield pd.DataFrame(out_rows, columns=local_schema.fieldNames())
+                yield _batch(out_rows, local_arrow)
         if pending is not None:
             pending[-1] = True
-            yield pd.DataFrame([pending], columns=local_schema.fieldNames())
+            yield _batch([pending], local_arrow)
 
-    local = d.mapInPandas(local_fold, schema=local_schema)
+    local = d.mapInArrow(local_fold, schema=local_schema)
     if n_chunks == 1:
         return local.select(order, key, *value_cols)
 
     carry_schema = T.StructType([df.schema[key], T.StructField(CHUNK, T.LongType()),
                                  *[T.StructField(f"_c_{f.name}", f.dataType) for f in value_fields]])
+    carry_arrow = to_arrow_schema(carry_schema)
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)[[key, CHUNK, *value_cols]]
-        rows, acc = [], None
-        for row in pdf.itertuples(index=False, name=None):
+    def carry(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(*[table.column(c).to_pylist() for c in [key, CHUNK, *value_cols]]), key=lambda r: r[1])
+        out, acc = [], None
+        for row in rows:
             if acc is not None:
-                rows.append([row[0], row[1], *acc])
+                out.append((row[0], row[1], *acc))
             values = tuple(row[2:])
             acc = values if acc is None else fn(acc, values)
-        return pd.DataFrame(rows, columns=carry_schema.fieldNames())
+        return pa.Table.from_batches([_batch(out, carry_arrow)])
 
     totals = local.filter("_last").select(key, CHUNK, *value_cols)
-    carries = totals.groupBy(key).applyInPandas(carry, schema=carry_schema)
+    carries = totals.groupBy(key).applyInArrow(carry, schema=carry_schema)
     joined = local.join(carries, [key, CHUNK], "left")
     out_schema = T.StructType([df.schema[order], df.schema[key], *value_fields])
+    out_arrow = to_arrow_schema(out_schema)
     n_values = len(value_cols)
+    carry_cols = [f"_c_{c}" for c in value_cols]
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.itertuples(index=False, name=None):
+            for row in _rows(batch, [order, key, *value_cols, *carry_cols]):
                 values = tuple(row[2:2 + n_values])
                 before = tuple(row[2 + n_values:])
-                if not all(pd.isna(v) for v in before):
+                if any(v is not None for v in before):
                     values = fn(before, values)
-                rows.append([row[0], row[1], *values])
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+                rows.append((row[0], row[1], *values))
+            yield _batch(rows, out_arrow)
 
-    cols = [order, key, *value_cols, *[f"_c_{c}" for c in value_cols]]
-    return joined.select(*cols).mapInPandas(finish, schema=out_schema)
+    return joined.select(order, key, *value_cols, *carry_cols).mapInArrow(finish, schema=out_schema)
 
 
 def _nan_last_max(a: float, b: float) -> float:
@@ -349,13 +377,14 @@ def run_keyed_process(df: DataFrame, key: str, order: str, clock: str, make_proc
     keyed state requires.
     """
     schema = _schema(schema)
+    arrow_schema = to_arrow_schema(schema)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
+    def run(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r[order])
         proc = make_process()
-        ctx = KeyedContext(pdf[key].iloc[0])
+        ctx = KeyedContext(rows[0][key])
         out: list = []
-        for row in pdf.to_dict("records"):
+        for row in rows:
             for when in ctx._due(row[clock]):
                 ctx.time = when
                 out.extend(proc.on_timer(when, ctx))
@@ -364,9 +393,9 @@ def run_keyed_process(df: DataFrame, key: str, order: str, clock: str, make_proc
         for when in ctx._due(None):
             ctx.time = when
             out.extend(proc.on_timer(when, ctx))
-        return pd.DataFrame(out, columns=schema.fieldNames())
+        return pa.Table.from_batches([_batch(out, arrow_schema)])
 
-    return df.groupBy(key).applyInPandas(run, schema=schema)
+    return df.groupBy(key).applyInArrow(run, schema=schema)
 
 
 class DeadlineEcho:
@@ -376,7 +405,7 @@ class DeadlineEcho:
 
     def process(self, row, ctx):
         ctx.state["n"] = ctx.state.get("n", 0) + 1
-        deadline = row["arrived_at"] + pd.Timedelta(seconds=1)
+        deadline = row["arrived_at"] + timedelta(seconds=1)
         ctx.state["deadline"] = deadline
         ctx.register_timer(deadline)
         yield (ctx.key, "reading", row["arrived_at"], len(ctx.key))
