@@ -109,3 +109,22 @@ def same_multiset(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
         if not _close(x, y):
             return False, f"first difference at sorted row {i}: {x} vs {y}"
     return True, ""
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` as printed by ``explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
+PYTHON_OPERATORS = ("EvalPython", "InPandas", "InArrow", "PythonUDF")
+
+
+def runs_python(plan: str) -> bool:
+    """Whether a physical plan evaluates Python code per row or per batch."""
+    return any(op in plan for op in PYTHON_OPERATORS)
