@@ -212,5 +212,5 @@ def bucket_running_count_stream(stream: DataFrame, buckets: int = 1) -> DataFram
 
 def count_avg_changelog_stream(stream: DataFrame) -> DataFrame:
     """The retract/add changelog of per-id (cnt, avgTemp) over a reading stream."""
-    return stream.select("seq", "id", "temperature").groupBy("id").transformWithStateInPandas(
+    return stream.select("seq", "id", "temperature").groupBy("id").transformWithState(
         CountAvgChangelog(), "seq long, is_add boolean, id string, cnt long, avgTemp double", "Append", "None")

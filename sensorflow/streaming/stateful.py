@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 
@@ -85,23 +86,25 @@ class JumpAlert(StatefulProcessor):
 
 class CountAvgChangelog(StatefulProcessor):
     """Per key (cnt, avgTemp) as a changelog: the first row adds, every later
-    row retracts the previous result and adds the new one."""
+    row retracts the previous result and adds the new one.
+
+    Row based (for ``transformWithState``), so a NaN mean stays NaN rather
+    than turning into null in a pandas conversion.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.acc = handle.getValueState("acc", "cnt long, total double")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = _gather(rows, ["seq"])
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        ordered = sorted(((r["seq"], r["temperature"]) for r in rows), key=lambda r: r[0])
         stored = self.acc.get()
         cnt, total = stored if stored else (0, 0.0)
-        out = []
-        for seq, temp in zip(frame["seq"].tolist(), frame["temperature"].tolist()):
+        for seq, temp in ordered:
             if cnt:
-                out.append((seq, False, key[0], cnt, total / cnt))
+                yield Row(seq=seq, is_add=False, id=key[0], cnt=cnt, avgTemp=total / cnt)
             cnt, total = cnt + 1, total + temp
-            out.append((seq, True, key[0], cnt, total / cnt))
+            yield Row(seq=seq, is_add=True, id=key[0], cnt=cnt, avgTemp=total / cnt)
         self.acc.update((cnt, total))
-        yield pd.DataFrame(out, columns=["seq", "is_add", "id", "cnt", "avgTemp"])
 
     def close(self) -> None:
         pass
