@@ -16,6 +16,15 @@ if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
 
+def pytest_collectstart(collector):
+    """Test modules travel to Python workers by value (they are not installed)."""
+    module = getattr(collector, "module", None)
+    if module is not None:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(module)
+
+
 @pytest.fixture(scope="session")
 def spark():
     from sensorflow.session import ensure_checkpoint_dir, get_session
