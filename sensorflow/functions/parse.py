@@ -11,12 +11,14 @@ least three fields must remain and later ones are ignored.
   optional exponent, or ``NaN`` / ``Infinity``.
 
 Everything is a native expression; a line that breaks the rule gives a null
-struct, which routes it to the quarantine.
+struct, which routes it to the quarantine.  ``parse_lines`` splits each line
+once and emits the good ones through a generator, so that later filters are
+not rewritten into copies of the whole parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TS_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -44,3 +46,29 @@ def reading_struct(line) -> Column:
         & temperature.isNotNull()
     )
     return F.when(ok, F.struct(id_.alias("id"), ts.alias("ts"), temperature.alias("temperature")))
+
+
+def parse_lines(df: DataFrame, line, keep: list, bad: bool = False) -> DataFrame:
+    """The ``keep`` columns plus id, ts, temperature of every row whose line
+    follows the rule; other rows are left out.  With ``bad=True`` the
+    opposite: the ``keep`` columns of the rows whose line breaks the rule.
+
+    The line is split once in a projection; the checks then read the split
+    fields, and a generator emits a one-element array for a kept row and an
+    empty one otherwise.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    fields = df.select(*keep, F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1).alias("_f"))
+    typed = fields.select(
+        *keep, F.size("_f").alias("_n"), F.get("_f", 0).alias("_id"), F.get("_f", 1).alias("_ts_text"),
+        F.regexp_replace(F.get("_f", 2), EDGE_CONTROL, "").alias("_t_text"))
+    ts = F.col("_ts_text").try_cast("bigint")
+    temperature = F.col("_t_text").try_cast("double")
+    ok = ((F.col("_n") >= 3) & F.col("_ts_text").rlike(TS_PATTERN) & ts.isNotNull()
+          & F.col("_t_text").rlike(TEMP_PATTERN) & temperature.isNotNull())
+    if bad:
+        return typed.select(*keep, F.explode(F.when(ok, F.array().cast("array<int>")).otherwise(F.array(F.lit(1))))
+                            .alias("_bad")).drop("_bad")
+    reading = F.struct(F.col("_id").alias("id"), ts.alias("ts"), temperature.alias("temperature"))
+    empty = F.array().cast("array<struct<id:string,ts:bigint,temperature:double>>")
+    return typed.select(*keep, F.inline(F.when(ok, F.array(reading)).otherwise(empty)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import reading_struct
+from ..functions.parse import parse_lines, reading_struct
 
 PARSED = "_reading"
 
@@ -23,15 +23,12 @@ def tag_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def readings(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "arrived_at")) -> DataFrame:
     """Lines that parse, as (``keep`` columns..., id, ts, temperature)."""
-    tagged = tag_lines(lines, line_col)
-    return tagged.filter(F.col(PARSED).isNotNull()).select(
-        *keep, f"{PARSED}.id", f"{PARSED}.ts", f"{PARSED}.temperature")
+    return parse_lines(lines, line_col, list(keep))
 
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that do not parse, unchanged."""
-    tagged = tag_lines(lines, line_col)
-    return tagged.filter(F.col(PARSED).isNull()).select(*lines.columns)
+    return parse_lines(lines, line_col, list(lines.columns), bad=True)
 
 
 def split_tagged(tagged: DataFrame, raw_columns: list[str], keep: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
@@ -51,16 +48,14 @@ def topic_readings(messages: DataFrame, topic: str | None = "sensor") -> DataFra
     """
     if topic is not None:
         messages = messages.filter(F.col("topic") == topic)
-    text = F.col("value").cast("string")
-    parsed = messages.select("partition", "offset", F.col("timestamp").alias("kafka_ts"),
-                             reading_struct(text).alias(PARSED))
-    return parsed.filter(F.col(PARSED).isNotNull()).select(
-        "partition", "offset", "kafka_ts", f"{PARSED}.id", f"{PARSED}.ts", f"{PARSED}.temperature")
+    msgs = messages.select("partition", "offset", F.col("timestamp").alias("kafka_ts"),
+                           F.col("value").cast("string").alias("_text"))
+    return parse_lines(msgs, "_text", ["partition", "offset", "kafka_ts"])
 
 
 def topic_quarantine(messages: DataFrame, topic: str | None = "sensor") -> DataFrame:
     """Messages whose value does not parse: partition, offset and raw value."""
     if topic is not None:
         messages = messages.filter(F.col("topic") == topic)
-    return messages.filter(reading_struct(F.col("value").cast("string")).isNull()).select(
-        "partition", "offset", "value")
+    msgs = messages.select("partition", "offset", "value", F.col("value").cast("string").alias("_text"))
+    return parse_lines(msgs, "_text", ["partition", "offset", "value"], bad=True)
