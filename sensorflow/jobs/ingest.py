@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.collection import number_in_order
-from .common import reading_table, seq_chunking, topic_table, with_readings, with_topic_readings
+from ..sources.readings import quarantine, topic_quarantine as bad_messages
+from ..sources.tables import load
+from .common import (READINGS_SQL, TOPIC_READINGS_SQL, lines, reading_table, seq_chunking, topic_table,
+                     with_readings, with_topic_readings)
 
 
 def ingest_reading_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -35,3 +38,24 @@ def source_collection(spark: SparkSession, base: str) -> DataFrame:
 
 SOURCE_COLLECTION_SQL = with_readings(
     "SELECT row_number() OVER (ORDER BY seq) AS seq, id, ts, temperature FROM readings")
+
+
+def reading_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The raw lines that break the reading rule, unchanged: the quarantine of ingestion."""
+    return quarantine(lines(spark, base))
+
+
+READING_QUARANTINE_SQL = f"""
+SELECT seq, arrived_at, line FROM reading_lines
+WHERE seq NOT IN (SELECT seq FROM ({READINGS_SQL}) AS r)"""
+
+
+def topic_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of topic sensor whose value breaks the reading rule: partition, offset, value."""
+    return bad_messages(load(spark, base, "sensor_messages"))
+
+
+TOPIC_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", value FROM sensor_messages m
+WHERE topic = 'sensor' AND NOT EXISTS (
+  SELECT 1 FROM ({TOPIC_READINGS_SQL}) AS r WHERE r."partition" = m."partition" AND r."offset" = m."offset")"""
