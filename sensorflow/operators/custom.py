@@ -109,7 +109,13 @@ def task_index_map(readings: DataFrame, setup=None, teardown=None) -> DataFrame:
 
 class Accumulator(Protocol):
     """Incremental aggregate: ``create() -> acc``, ``add(acc, row) -> acc``,
-    ``merge(a, b) -> acc`` and ``result(acc) -> tuple`` of the result columns."""
+    ``merge(a, b) -> acc`` and ``result(acc) -> tuple`` of the result columns.
+
+    An accumulator may also offer ``partials(frame, keys)``, yielding
+    ``(key tuple, acc)`` for a whole pandas batch at once (vectorised), or
+    ``add_frame(acc, frame) -> acc`` to fold one key's rows of a batch; they
+    are then used instead of ``add`` row by row.
+    """
 
     def create(self) -> Any: ...
 
@@ -133,9 +139,24 @@ def aggregate_with(df: DataFrame, keys: list[str], accumulator: Accumulator, res
     out_schema = T.StructType([*key_fields, *result_schema.fields])
     partial_arrow, out_arrow = to_arrow_schema(partial_schema), to_arrow_schema(out_schema)
 
+    add_frame = getattr(accumulator, "add_frame", None)
+    batch_partials = getattr(accumulator, "partials", None)
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
+            if batch_partials is not None:
+                for k, part in batch_partials(batch.to_pandas(), keys):
+                    acc = accs.get(k)
+                    accs[k] = part if acc is None else accumulator.merge(acc, part)
+                continue
+            if add_frame is not None:
+                frame = batch.to_pandas()
+                for k, group in frame.groupby(keys, sort=False, dropna=False):
+                    k = k if isinstance(k, tuple) else (k,)
+                    acc = accs.get(k)
+                    accs[k] = add_frame(accumulator.create() if acc is None else acc, group)
+                continue
             for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 acc = accs.get(k)
@@ -169,6 +190,18 @@ class MeanAccumulator:
     def add(self, acc, row):
         return (acc[0] + 1, acc[1] + row[self.column])
 
+    def add_frame(self, acc, frame):
+        values = frame[self.column].to_numpy(dtype="float64")
+        return (acc[0] + len(values), acc[1] + float(values.sum()))
+
+    def partials(self, frame, keys):
+        """(count, sum) per key of a whole batch; a NaN makes the sum NaN."""
+        values = frame[self.column].astype("float64")
+        grouped = frame.assign(_v=values, _nan=values.isna()).groupby(keys, sort=False, dropna=False)
+        stats = grouped.agg(n=("_v", "size"), total=("_v", "sum"), nan=("_nan", "any"))
+        for k, n, total, nan in zip(stats.index, stats["n"], stats["total"], stats["nan"]):
+            yield (k if isinstance(k, tuple) else (k,)), (int(n), math.nan if nan else float(total))
+
     def merge(self, a, b):
         return (a[0] + b[0], a[1] + b[1])
 

@@ -119,7 +119,8 @@ def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", ro
     ordered scans run over distinct instants and never sort a key's rows.
     """
     instants = readings.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("_k"))
-    chunking = chunk_column(instants, "ts", rows_per_chunk)
+    # sized from the readings themselves: a scan without a shuffle
+    chunking = chunk_column(readings, "ts", rows_per_chunk)
     prev = ordered_scan(instants, [key], "ts", history={"_prev": History("ts", 1)}, chunking=chunking)
     starts = prev.withColumn(
         "_start_here", F.when((F.size("_prev") == 0) | (F.col("ts") - F.get("_prev", 0) > gap), F.col("ts")))

@@ -125,6 +125,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
     if n_chunks > 1:
         # one explicit exchange that the local window and the chunk summary share
         d = d.repartition(*[F.col(c) for c in part])
+    base = d
+    # with no lookback beyond one row, chunk totals and tails are plain
+    # aggregates over the shared exchange (no second sort of the chunk)
+    aggregate_summary = all(spec.k == 1 for spec in history.values())
 
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -140,10 +144,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
             d = d.withColumn(tmp[name][1], agg(value).over(before))
     for name, spec in history.items():
         d = d.withColumn(f"_hist_{name}", F.collect_list(_c(spec.value)).over(w.rowsBetween(-spec.k, -1)))
-        if n_chunks > 1:
+        if n_chunks > 1 and not aggregate_summary:
             d = d.withColumn(f"_tail_{name}",
                              F.collect_list(_c(spec.value)).over(w.rowsBetween(-(spec.k - 1), 0)))
-    if n_chunks > 1:
+    if n_chunks > 1 and not aggregate_summary:
         d = d.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
 
     if n_chunks == 1:
@@ -158,11 +162,18 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
             out = out.withColumn(name, F.col(f"_hist_{name}"))
         return _drop_scratch(out, df, prefix, history)
 
-    # per-chunk summary: totals and tails at each chunk's last row
-    summary_cols = [F.col(c) for c in part]
-    summary_cols += [F.col(tmp[n][0]).alias(f"_tot_{n}") for n in prefix]
-    summary_cols += [F.col(f"_tail_{n}") for n in history]
-    summary = d.filter("_is_last").select(*summary_cols)
+    # per-chunk summary: totals and tails (the chunk's last values)
+    if aggregate_summary:
+        last_by = F.struct(*[F.col(o) for o in order])
+        aggs = [(F.count(F.lit(1)) if spec.kind == "count" else _AGG[spec.kind](_c(spec.value))).alias(f"_tot_{n}")
+                for n, spec in prefix.items()]
+        aggs += [F.array(F.max_by(_c(spec.value), last_by)).alias(f"_tail_{n}") for n, spec in history.items()]
+        summary = base.groupBy(*part).agg(*aggs)
+    else:
+        summary_cols = [F.col(c) for c in part]
+        summary_cols += [F.col(tmp[n][0]).alias(f"_tot_{n}") for n in prefix]
+        summary_cols += [F.col(f"_tail_{n}") for n in history]
+        summary = d.filter("_is_last").select(*summary_cols)
 
     ws = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
     carry_cols = [F.col(c).alias(f"_k_{c}") for c in part]
