@@ -59,3 +59,13 @@ def topic_quarantine(messages: DataFrame, topic: str | None = "sensor") -> DataF
         messages = messages.filter(F.col("topic") == topic)
     msgs = messages.select("partition", "offset", "value", F.col("value").cast("string").alias("_text"))
     return parse_lines(msgs, "_text", ["partition", "offset", "value"], bad=True)
+
+
+def topic_csv_table(messages: DataFrame, schema: str = "id string, timestamp long, temp double",
+                    topic: str | None = "sensor") -> DataFrame:
+    """Message values of ``topic`` read as one CSV row each with ``schema``
+    (the connector-style table view of a topic), plus partition and offset."""
+    if topic is not None:
+        messages = messages.filter(F.col("topic") == topic)
+    row = F.from_csv(F.col("value").cast("string"), schema)
+    return messages.select("partition", "offset", row.alias("_row")).select("partition", "offset", "_row.*")

@@ -47,3 +47,30 @@ def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_t
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base``."""
     return read_table(spark, table_path(base, name), name)
+
+
+def read_text_file(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text read one record per line: a ``value`` column."""
+    return spark.read.text(path)
+
+
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of text lines from files arriving in ``folder``: a ``value`` column.
+
+    A replayable, parallel stand-in for a socket feed; downstream operators
+    take any stream with a line column.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str = "id string, timestamp long, temp double",
+                   view: str | None = None, stream: bool = False) -> DataFrame:
+    """A typed, headerless CSV table (batch or stream), optionally registered as ``view``."""
+    reader = (spark.readStream if stream else spark.read).schema(schema).option("header", "false")
+    df = reader.csv(path)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df

@@ -22,7 +22,7 @@ from ..plans.tables import SELECT_WHERE_SQL, register_view
 from ..session import configure, new_run_dir
 from ..sources.readings import readings, tag_lines, split_tagged
 from ..sources.tables import read_stream_table, table_path
-from .stateful import CountAvgChangelog, JumpAlert, RunningCount
+from .stateful import CountAvgChangelog, CountWindowAverage, JumpAlert, KeyedHistory, RisingAlert, RunningCount
 
 JUMP_ALERT_SCHEMA = "seq long, id string, last_temp double, temp double"
 
@@ -214,3 +214,24 @@ def count_avg_changelog_stream(stream: DataFrame) -> DataFrame:
     """The retract/add changelog of per-id (cnt, avgTemp) over a reading stream."""
     return stream.select("seq", "id", "temperature").groupBy("id").transformWithState(
         CountAvgChangelog(), "seq long, is_add boolean, id string, cnt long, avgTemp double", "Append", "None")
+
+
+def keyed_history_stream(stream: DataFrame, k: int = 10) -> DataFrame:
+    """(seq, id, history) per reading of a stream: the previous k temperatures."""
+    return stream.select("seq", "id", "temperature").groupBy("id").transformWithState(
+        KeyedHistory(k), "seq long, id string, history array<double>", "Append", "None")
+
+
+def count_window_average_stream(stream: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """(id, n, seq, avg_temp) on every ``slide``-th reading of a key, over its last ``size``."""
+    return stream.select("seq", "id", "temperature").groupBy("id").transformWithState(
+        CountWindowAverage(size, slide), "id string, n long, seq long, avg_temp double", "Append", "None")
+
+
+def rising_alert_stream(stream: DataFrame, interval_s: int = 10) -> DataFrame:
+    """(id, alert_time, interval_s) of rising-temperature alerts over a reading
+    stream, with event-time timers on the arrival clock.  Arrival order must
+    follow the arrival clock (as ``seq`` does)."""
+    watermarked = stream.select("seq", "id", "arrived_at", "temperature").withWatermark("arrived_at", "0 seconds")
+    return watermarked.groupBy("id").transformWithState(
+        RisingAlert(interval_s), "id string, alert_time timestamp, interval_s int", "Append", "EventTime")

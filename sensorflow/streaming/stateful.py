@@ -11,6 +11,7 @@ query continues where it stopped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
@@ -108,3 +109,119 @@ class CountAvgChangelog(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class KeyedHistory(StatefulProcessor):
+    """Per row, the key's previous ``k`` temperatures, oldest first; the state
+    holds at most ``k`` values, so it never grows with the stream."""
+
+    def __init__(self, k: int = 10):
+        self.k = k
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getValueState("recent", "values array<double>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        stored = self.recent.get()
+        recent = list(stored[0]) if stored else []
+        for seq, temp in sorted(((r["seq"], r["temperature"]) for r in rows), key=lambda r: r[0]):
+            yield Row(seq=seq, id=key[0], history=list(recent))
+            recent = (recent + [temp])[-self.k:]
+        self.recent.update((recent,))
+
+    def close(self) -> None:
+        pass
+
+
+class CountWindowAverage(StatefulProcessor):
+    """On every ``slide``-th row of a key, the mean temperature of its last
+    ``size`` rows; the state is the row count and the last ``size - 1`` values."""
+
+    def __init__(self, size: int = 10, slide: int = 2):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.window = handle.getValueState("window", "n long, values array<double>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        stored = self.window.get()
+        n, values = (stored[0], list(stored[1])) if stored else (0, [])
+        for seq, temp in sorted(((r["seq"], r["temperature"]) for r in rows), key=lambda r: r[0]):
+            n += 1
+            values = (values + [temp])[-self.size:]
+            if n % self.slide == 0:
+                total = 0.0
+                for v in values:
+                    total += v
+                yield Row(id=key[0], n=n, seq=seq, avg_temp=total / len(values))
+        self.window.update((n, values[-(self.size - 1):] if self.size > 1 else []))
+
+    def close(self) -> None:
+        pass
+
+
+class RisingAlert(StatefulProcessor):
+    """Alert when a key's temperature rises and does not fall within the interval.
+
+    State: the last temperature and the pending deadline (microseconds of the
+    arrival clock).  Each row first fires a pending deadline earlier than its
+    own arrival time, then a strict rise with nothing pending sets a deadline
+    and registers an event-time timer for it, a strict fall cancels it.  A
+    deadline no later row reaches fires through its timer once the watermark
+    on the arrival clock passes it.  Comparisons with NaN are false.
+    """
+
+    def __init__(self, interval_s: int = 10, initial: float = 5e-324):
+        self.interval_us = interval_s * 1_000_000
+        self.interval_s = interval_s
+        self.initial = initial
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rising", "last double, deadline_us long")
+
+    def _alert(self, key, deadline_us: int) -> Row:
+        return Row(id=key[0], alert_time=EPOCH + timedelta(microseconds=deadline_us), interval_s=self.interval_s)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        stored = self.state.get()
+        last, pending = (stored[0], stored[1]) if stored else (self.initial, None)
+        for _, clock, temp in sorted(((r["seq"], r["arrived_at"], r["temperature"]) for r in rows),
+                                     key=lambda r: r[0]):
+            now = _micros(clock)
+            if pending is not None and pending < now:
+                yield self._alert(key, pending)
+                self.handle.deleteTimer(_timer_ms(pending))
+                pending = None
+            if temp > last and pending is None:
+                pending = now + self.interval_us
+                self.handle.registerTimer(_timer_ms(pending))
+            elif temp < last and pending is not None:
+                self.handle.deleteTimer(_timer_ms(pending))
+                pending = None
+            last = temp
+        self.state.update((last, pending))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        stored = self.state.get()
+        if stored and stored[1] is not None:
+            yield self._alert(key, stored[1])
+            self.state.update((stored[0], None))
+
+    def close(self) -> None:
+        pass
+
+
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _micros(ts: datetime) -> int:
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=timezone.utc)
+    delta = ts - EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def _timer_ms(deadline_us: int) -> int:
+    # the first millisecond at or after the deadline
+    return -(-deadline_us // 1000)

@@ -185,3 +185,31 @@ def test_generator_is_reproducible_and_normal(spark):
     assert a == b and all(math.isfinite(v) for v in a.values())
     first = df.filter("tick = 1").first()
     assert first.ts == 1_000_000
+
+
+def test_text_and_csv_sources(spark, scratch):
+    from sensorflow.sources.tables import read_csv_table, read_line_stream, read_text_file
+
+    # made-up files of readings and words for the readers
+    text = os.path.join(scratch, "hello.txt")
+    with open(text, "w") as f:
+        f.write("hello world\nhello  you\n\n")
+    assert [r.value for r in read_text_file(spark, text).collect()] == ["hello world", "hello  you", ""]
+    csv = os.path.join(scratch, "sensor.csv")
+    with open(csv, "w") as f:
+        f.write("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n")
+    table = read_csv_table(spark, csv, view="sensor_csv")
+    assert spark.sql("SELECT temp FROM sensor_csv WHERE id = 'sensor_6'").first().temp == 15.4
+    assert table.count() == 2
+    stream = read_line_stream(spark, os.path.dirname(text))
+    assert stream.isStreaming and stream.columns == ["value"]
+
+
+def test_topic_csv_table(spark):
+    from sensorflow.sources.readings import topic_csv_table
+
+    msgs = spark.createDataFrame([("sensor", 0, 5, None, None, bytearray(b"sensor_6,12,15.4"))],
+                                 "topic string, partition int, offset long, timestamp timestamp, key binary, "
+                                 "value binary")
+    row = topic_csv_table(msgs).first()
+    assert (row.id, row.timestamp, row.temp, row.offset) == ("sensor_6", 12, 15.4, 5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -146,3 +147,50 @@ def test_csv_sink_rejects_updating_results(spark, base, scratch):
                         checkpoint=os.path.join(scratch, "ckpt"))
     rows = read_table(spark, os.path.join(base, "reading_lines.parquet"), "reading_lines").count()
     assert rows > 0
+
+
+def _run_files(spark, paths, src, build, out, ckpt, schema):
+    """Feed ``paths`` one by one into ``src``, restarting the query after each."""
+    os.makedirs(src, exist_ok=True)
+    for path in paths:
+        os.link(path, os.path.join(src, os.path.basename(path)))
+        stream = jobs.reading_stream(spark, src, max_files_per_trigger=1)
+        q = build(stream).writeStream.format("parquet").option("checkpointLocation", ckpt) \
+            .trigger(availableNow=True).start(out)
+        q.awaitTermination()
+    return spark.read.schema(schema).parquet(out)
+
+
+def test_history_and_count_window_streams(spark, base, scratch):
+    paths = _split(os.path.join(base, "reading_lines.parquet"), os.path.join(scratch, "all"), "seq", 3)
+    r = readings(load(spark, base, "reading_lines"))
+    got = _run_files(spark, paths, os.path.join(scratch, "in1"), lambda s: jobs.keyed_history_stream(s, 3),
+                     os.path.join(scratch, "o1"), os.path.join(scratch, "c1"),
+                     "seq long, id string, history array<double>")
+    _same(got, state.keyed_history(r, 3))
+    got = _run_files(spark, paths, os.path.join(scratch, "in2"), jobs.count_window_average_stream,
+                     os.path.join(scratch, "o2"), os.path.join(scratch, "c2"),
+                     "id string, n long, seq long, avg_temp double")
+    from sensorflow.operators import windows
+    _same(got, windows.count_window_average(r))
+
+
+def test_rising_alert_stream_with_timers(spark, base, scratch):
+    import pyarrow as pa
+
+    paths = _split(os.path.join(base, "reading_lines.parquet"), os.path.join(scratch, "all"), "seq", 2)
+    table = pq.read_table(os.path.join(base, "reading_lines.parquet"))
+    last_seq = pc.max(table["seq"]).as_py()
+    last_at = pc.max(table["arrived_at"]).as_py()
+    # two made-up sentinel lines a day later move the watermark past every pending deadline
+    for i in (1, 2):
+        sentinel = pa.table({"seq": [last_seq + i], "line": [f"sentinel,0,{i}.0"]})
+        sentinel = sentinel.append_column("arrived_at", pa.array([last_at + timedelta(days=1, seconds=i)],
+                                                                 type=table.schema.field("arrived_at").type))
+        path = os.path.join(scratch, "all", f"part-9{i}.parquet")
+        pq.write_table(sentinel.select(["seq", "arrived_at", "line"]), path)
+        paths.append(path)
+    got = _run_files(spark, paths, os.path.join(scratch, "in"), jobs.rising_alert_stream,
+                     os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
+                     "id string, alert_time timestamp, interval_s int")
+    _same(got, alerts.rising_alerts(readings(load(spark, base, "reading_lines")), 10))
