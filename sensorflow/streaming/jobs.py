@@ -235,3 +235,15 @@ def rising_alert_stream(stream: DataFrame, interval_s: int = 10) -> DataFrame:
     watermarked = stream.select("seq", "id", "arrived_at", "temperature").withWatermark("arrived_at", "0 seconds")
     return watermarked.groupBy("id").transformWithState(
         RisingAlert(interval_s), "id string, alert_time timestamp, interval_s int", "Append", "EventTime")
+
+
+def keyed_process_stream(stream: DataFrame, key: str, order: str, clock: str, make_process, schema: str) -> DataFrame:
+    """Run a caller's keyed process function with state and timers over a
+    stream; timers are event-time timers on ``clock`` (watermark without delay)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from .stateful import KeyedProcessRunner
+
+    names = _parse_datatype_string(schema).fieldNames()
+    return stream.withWatermark(clock, "0 seconds").groupBy(key).transformWithState(
+        KeyedProcessRunner(make_process, key, order, clock, names), schema, "Append", "EventTime")

@@ -10,6 +10,7 @@ query continues where it stopped.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
@@ -225,3 +226,71 @@ def _micros(ts: datetime) -> int:
 def _timer_ms(deadline_us: int) -> int:
     # the first millisecond at or after the deadline
     return -(-deadline_us // 1000)
+
+
+class KeyedProcessRunner(StatefulProcessor):
+    """Runs a caller's keyed process function (``process(row, ctx)``,
+    ``on_timer(when, ctx)``, as for ``run_keyed_process``) inside a stream.
+
+    The caller's state dict and pending timers are kept, pickled, in one value
+    state.  Before each row, pending timers earlier than the row's clock fire;
+    timers no later row reaches fire through event-time timers once the
+    watermark on the clock passes them.
+    """
+
+    def __init__(self, make_process, key_col: str, order: str, clock: str, names: list[str]):
+        self.make_process, self.key_col, self.order, self.clock = make_process, key_col, order, clock
+        self.names = names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.saved = handle.getValueState("saved", "blob binary")
+
+    def _context(self, key):
+        from ..operators.custom import KeyedContext
+
+        ctx = KeyedContext(key[0])
+        stored = self.saved.get()
+        if stored:
+            ctx.state, timers = pickle.loads(stored[0])
+            for when in timers:
+                ctx.register_timer(when)
+        return ctx
+
+    def _save(self, ctx, before: set) -> None:
+        pending = set(ctx._registered)
+        for when in before - pending:
+            self.handle.deleteTimer(_timer_ms(_micros(when)))
+        for when in pending - before:
+            self.handle.registerTimer(_timer_ms(_micros(when)))
+        self.saved.update((pickle.dumps((ctx.state, sorted(pending))),))
+
+    def _emit(self, outputs) -> Iterator[Row]:
+        for out in outputs:
+            yield Row(**dict(zip(self.names, out)))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        ctx = self._context(key)
+        before = set(ctx._registered)
+        proc = self.make_process()
+        for row in sorted((r.asDict() for r in rows), key=lambda r: r[self.order]):
+            for when in ctx._due(row[self.clock]):
+                ctx.time = when
+                yield from self._emit(proc.on_timer(when, ctx))
+            ctx.time = row[self.clock]
+            yield from self._emit(proc.process(row, ctx))
+        self._save(ctx, before)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        ctx = self._context(key)
+        before = set(ctx._registered)
+        proc = self.make_process()
+        limit = EPOCH + timedelta(milliseconds=expiredTimerInfo.getExpiryTimeInMs() + 1)
+        for when in ctx._due(limit):
+            ctx.time = when
+            yield from self._emit(proc.on_timer(when, ctx))
+        # fired timers are already gone from Spark's timer store
+        self._save(ctx, before - {w for w in before if w < limit})
+
+    def close(self) -> None:
+        pass

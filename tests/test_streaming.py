@@ -194,3 +194,31 @@ def test_rising_alert_stream_with_timers(spark, base, scratch):
                      os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
                      "id string, alert_time timestamp, interval_s int")
     _same(got, alerts.rising_alerts(readings(load(spark, base, "reading_lines")), 10))
+
+
+def test_keyed_process_stream_equals_batch(spark, base, scratch):
+    import pyarrow as pa
+
+    from sensorflow.operators import custom
+
+    paths = _split(os.path.join(base, "reading_lines.parquet"), os.path.join(scratch, "all"), "seq", 2)
+    table = pq.read_table(os.path.join(base, "reading_lines.parquet"))
+    last_seq, last_at = pc.max(table["seq"]).as_py(), pc.max(table["arrived_at"]).as_py()
+    # two made-up sentinel lines a day later move the watermark past every pending timer
+    for i in (1, 2):
+        sentinel = pa.table({"seq": [last_seq + i],
+                             "arrived_at": pa.array([last_at + timedelta(days=1, seconds=i)],
+                                                    type=table.schema.field("arrived_at").type),
+                             "line": [f"sentinel,0,{i}.0"]})
+        path = os.path.join(scratch, "all", f"part-9{i}.parquet")
+        pq.write_table(sentinel, path)
+        paths.append(path)
+    schema = "id string, kind string, at timestamp, value long"
+    got = _run_files(spark, paths, os.path.join(scratch, "in"),
+                     lambda s: jobs.keyed_process_stream(s.select("seq", "id", "arrived_at"), "id", "seq",
+                                                         "arrived_at", custom.DeadlineEcho, schema),
+                     os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), schema)
+    want = custom.run_keyed_process(readings(load(spark, base, "reading_lines")).select("seq", "id", "arrived_at"),
+                                    "id", "seq", "arrived_at", custom.DeadlineEcho, schema)
+    got = got.filter("id <> 'sentinel' OR kind = 'timer'").filter("id <> 'sentinel'")
+    _same(got, want)
