@@ -247,3 +247,42 @@ def keyed_process_stream(stream: DataFrame, key: str, order: str, clock: str, ma
     names = _parse_datatype_string(schema).fieldNames()
     return stream.withWatermark(clock, "0 seconds").groupBy(key).transformWithState(
         KeyedProcessRunner(make_process, key, order, clock, names), schema, "Append", "EventTime")
+
+
+LATE_ROW_SCHEMA = "seq long, arrived_at timestamp, id string, ts long, temperature double, _nan boolean"
+
+
+def late_rows_stream(stream: DataFrame, size: int = 15, delay: str = "2 seconds",
+                     lateness_ms: int = 60000) -> DataFrame:
+    """Readings of a stream that come too late for their event-time window,
+    unchanged: the window's last millisecond plus the allowed lateness is
+    already behind the watermark (the greatest event time of earlier
+    micro-batches minus ``delay``).
+
+    With one reading per micro-batch this is exactly the per-reading rule of
+    ``lateness.late_rows``; with larger micro-batches the watermark moves per
+    batch, as Structured Streaming defines it.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    marked = stream.select("seq", "arrived_at", "id", "ts", "temperature",
+                           F.timestamp_seconds("ts").alias("_event_time")).withWatermark("_event_time", delay)
+
+    def too_late(key, frames, state):
+        wm = state.getCurrentWatermarkMs()
+        for frame in frames:
+            start = frame["ts"] - frame["ts"] % size
+            last = (start + size) * 1000 - 1
+            late = frame[wm >= last + lateness_ms]
+            if len(late):
+                out = late[["seq", "arrived_at", "id", "ts", "temperature"]].copy()
+                # NaN would turn into null on the way back; it travels as a flag
+                out["_nan"] = out["temperature"].isna()
+                yield out
+        yield pd.DataFrame(columns=["seq", "arrived_at", "id", "ts", "temperature", "_nan"])
+
+    rows = marked.groupBy("id").applyInPandasWithState(too_late, LATE_ROW_SCHEMA, "unused int", "append",
+                                                       GroupStateTimeout.NoTimeout)
+    return rows.select("seq", "arrived_at", "id", "ts",
+                       F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("temperature")).alias("temperature"))

@@ -222,3 +222,29 @@ def test_keyed_process_stream_equals_batch(spark, base, scratch):
                                     "id", "seq", "arrived_at", custom.DeadlineEcho, schema)
     got = got.filter("id <> 'sentinel' OR kind = 'timer'").filter("id <> 'sentinel'")
     _same(got, want)
+
+
+def test_late_rows_stream_one_reading_per_batch(spark, scratch):
+    import pyarrow as pa
+
+    from datetime import datetime, timezone
+    from sensorflow.operators import lateness
+
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    times = [1000, 1006, 1003, 1007, 1001, 1066, 1004, 1067, 1002]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for i, t in enumerate(times):  # made-up readings of one sensor, one file each
+        temp = "NaN" if i == 8 else f"{i}.5"
+        pq.write_table(pa.table({"seq": [i + 1], "arrived_at": pa.array([epoch + timedelta(seconds=2000 + i)],
+                                                                        type=pa.timestamp("us", tz="UTC")),
+                                 "line": [f"k,{t},{temp}"]}), os.path.join(src, f"part-{i:03d}.parquet"))
+    stream = jobs.reading_stream(spark, src, max_files_per_trigger=1)
+    out = os.path.join(scratch, "out")
+    q = jobs.late_rows_stream(stream).writeStream.format("parquet") \
+        .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start(out)
+    q.awaitTermination()
+    got = spark.read.schema("seq long, arrived_at timestamp, id string, ts long, temperature double").parquet(out)
+    batch = readings(spark.read.schema("seq long, arrived_at timestamp, line string").parquet(src))
+    _same(got, lateness.late_rows(batch))
+    assert [r.seq for r in got.collect()] == [9]
