@@ -286,3 +286,12 @@ def late_rows_stream(stream: DataFrame, size: int = 15, delay: str = "2 seconds"
                                                        GroupStateTimeout.NoTimeout)
     return rows.select("seq", "arrived_at", "id", "ts",
                        F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("temperature")).alias("temperature"))
+
+
+def settings_map_stream(log: DataFrame) -> DataFrame:
+    """(id, seq, settings) after every micro-batch of a settings log stream;
+    the row with the greatest seq per id is its current map."""
+    from .stateful import SettingsMap
+
+    return log.select("seq", "id", "op", "name", "value").groupBy("id").transformWithState(
+        SettingsMap(), "id string, seq long, settings map<string,double>", "Append", "None")

@@ -294,3 +294,27 @@ class KeyedProcessRunner(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SettingsMap(StatefulProcessor):
+    """Applies each key's put/remove log to a map state and emits the key's
+    current settings after every micro-batch; the latest emission per key is
+    its map so far.  Names compare exactly; other ops are ignored."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.settings = handle.getMapState("settings", "name string", "value double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        last_seq = None
+        for seq, op, name, value in sorted(((r["seq"], r["op"], r["name"], r["value"]) for r in rows),
+                                           key=lambda r: r[0]):
+            if op == "put":
+                self.settings.updateValue((name,), (value,))
+            elif op == "remove" and self.settings.containsKey((name,)):
+                self.settings.removeKey((name,))
+            last_seq = seq
+        current = {k[0]: v[0] for k, v in self.settings.iterator()}
+        yield Row(id=key[0], seq=last_seq, settings=current)
+
+    def close(self) -> None:
+        pass

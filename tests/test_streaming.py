@@ -248,3 +248,20 @@ def test_late_rows_stream_one_reading_per_batch(spark, scratch):
     batch = readings(spark.read.schema("seq long, arrived_at timestamp, line string").parquet(src))
     _same(got, lateness.late_rows(batch))
     assert [r.seq for r in got.collect()] == [9]
+
+
+def test_settings_map_stream(spark, base, scratch):
+    src = os.path.join(scratch, "in")
+    paths = _split(os.path.join(base, "sensor_settings.parquet"), os.path.join(scratch, "all"), "seq", 3)
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for path in paths:
+        os.link(path, os.path.join(src, os.path.basename(path)))
+        log = spark.readStream.schema("seq long, set_at timestamp, id string, op string, name string, value double") \
+            .option("maxFilesPerTrigger", 1).parquet(src)
+        q = jobs.settings_map_stream(log).writeStream.format("parquet").option("checkpointLocation", ckpt) \
+            .trigger(availableNow=True).start(out)
+        q.awaitTermination()
+    emitted = spark.read.schema("id string, seq long, settings map<string,double>").parquet(out)
+    latest = emitted.groupBy("id").agg(F.max_by("settings", "seq").alias("settings"))
+    _same(latest, state.keyed_map_state(load(spark, base, "sensor_settings")))
