@@ -23,18 +23,27 @@ from pyspark.sql import functions as F
 
 TS_PATTERN = r"\A[+-]?[0-9]+\z"
 TEMP_PATTERN = r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
-# characters up to U+0020 at both ends of the temperature field
-EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# characters up to U+0020, trimmed from both ends of the temperature field
+EDGE_CHARS = "".join(chr(c) for c in range(0x21))
+
+
+def _without_trailing_commas(line: Column) -> Column:
+    # the regular expression only runs on the few lines that end in a comma
+    return F.when(line.endswith(","), F.regexp_replace(line, ",+\\z", "")).otherwise(line)
+
+
+def _trim_control(text: Column) -> Column:
+    return F.trim(text, F.lit(EDGE_CHARS))
 
 
 def reading_struct(line) -> Column:
     """Parse a line into ``struct(id, ts, temperature)``; null when it breaks the rule."""
     line = F.col(line) if isinstance(line, str) else line
-    fields = F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1)
+    fields = F.split(_without_trailing_commas(line), ",", -1)
     # ``get`` gives null past the end of the array, also under ANSI mode
     id_ = F.get(fields, 0)
     ts_text = F.get(fields, 1)
-    temp_text = F.regexp_replace(F.get(fields, 2), EDGE_CONTROL, "")
+    temp_text = _trim_control(F.get(fields, 2))
     ts = ts_text.try_cast("bigint")
     temperature = temp_text.try_cast("double")
     ok = (
@@ -58,10 +67,10 @@ def parse_lines(df: DataFrame, line, keep: list, bad: bool = False) -> DataFrame
     empty one otherwise.
     """
     line = F.col(line) if isinstance(line, str) else line
-    fields = df.select(*keep, F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1).alias("_f"))
+    fields = df.select(*keep, F.split(_without_trailing_commas(line), ",", -1).alias("_f"))
     typed = fields.select(
         *keep, F.size("_f").alias("_n"), F.get("_f", 0).alias("_id"), F.get("_f", 1).alias("_ts_text"),
-        F.regexp_replace(F.get("_f", 2), EDGE_CONTROL, "").alias("_t_text"))
+        _trim_control(F.get("_f", 2)).alias("_t_text"))
     ts = F.col("_ts_text").try_cast("bigint")
     temperature = F.col("_t_text").try_cast("double")
     ok = ((F.col("_n") >= 3) & F.col("_ts_text").rlike(TS_PATTERN) & ts.isNotNull()
