@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import windows
-from .common import reading_table, seq_chunking, with_readings
+from .common import line_count, reading_table, seq_chunking, with_readings
 
 
 def coldest_per_event_window(spark: SparkSession, base: str) -> DataFrame:
@@ -94,7 +94,7 @@ SELECT id, ws AS window_start, ws + 15 AS window_end, count(*) AS count, avg(tem
 
 def session_window_count(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, sessions of readings closed by a gap of more than 60 s."""
-    return windows.session_window_count(reading_table(spark, base), 60)
+    return windows.session_window_count(reading_table(spark, base), 60, rows_at_most=line_count(spark, base))
 
 
 SESSION_WINDOW_COUNT_SQL = with_readings("""

@@ -110,17 +110,20 @@ def sliding_window_avg(readings: DataFrame, size: int = 15, slide: int = 5, key:
     return agg.select(key, "window_start", (F.col("window_start") + size).alias("window_end"), "count", "avg_temp")
 
 
-def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", rows_per_chunk=None) -> DataFrame:
+def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", rows_per_chunk=None,
+                         rows_at_most: int | None = None) -> DataFrame:
     """Per key, sessions of readings sorted by ts: a new session starts where
     ts exceeds the previous ts by more than ``gap`` seconds.
     Returns id, session_start (first ts), session_end (last ts + gap), count.
 
     Repeated timestamps are first collapsed to (key, ts, count), so the
     ordered scans run over distinct instants and never sort a key's rows.
+    ``rows_at_most`` (an upper bound of the readings) skips sizing the chunks
+    when everything fits in one.
     """
     instants = readings.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("_k"))
     # sized from the readings themselves: a scan without a shuffle
-    chunking = chunk_column(readings, "ts", rows_per_chunk)
+    chunking = chunk_column(readings, "ts", rows_per_chunk, rows_at_most)
     prev = ordered_scan(instants, [key], "ts", history={"_prev": History("ts", 1)}, chunking=chunking)
     starts = prev.withColumn(
         "_start_here", F.when((F.size("_prev") == 0) | (F.col("ts") - F.get("_prev", 0) > gap), F.col("ts")))

@@ -12,7 +12,9 @@ bounded whatever the skew:
 
 1. one shuffle by (key, chunk); inside it a window ordered by the order
    column computes the chunk-local prefix aggregates and the last values;
-2. the last row of every chunk gives that chunk's totals and tail;
+2. a per-chunk aggregate over the same exchange gives each chunk's totals
+   and last value (for longer lookbacks, the chunk's last row gives its
+   last values);
 3. a window over this small per-chunk summary, partitioned by key and
    ordered by chunk, gives each chunk's carry-in (the prefix of all earlier
    chunks, and the values just before the chunk);
@@ -62,16 +64,19 @@ def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def chunk_column(df: DataFrame, order, rows_per_chunk: int | None = None):
+def chunk_column(df: DataFrame, order, rows_per_chunk: int | None = None, rows_at_most: int | None = None):
     """Return ``(column, n_chunks)``: a chunk number that grows with ``order``
     (an integral column, by name or expression) and holds about
     ``rows_per_chunk`` rows of the whole table.
 
-    It runs one small aggregate (min, max and count of the order column).
-    Chunks are ranges of equal width; rows with equal order values always
-    share a chunk.
+    It runs one small aggregate (min, max and count of the order column),
+    unless ``rows_at_most``, a known upper bound of the row count, already
+    fits in one chunk.  Chunks are ranges of equal width; rows with equal
+    order values always share a chunk.
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    if rows_at_most is not None and rows_at_most <= rows_per_chunk:
+        return F.lit(0).cast("long"), 1
     value = _c(order).cast("long")
     stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
