@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import sys
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..plans.ordered import History, Prefix, ordered_scan
 
@@ -57,31 +60,71 @@ def rising_alerts(readings: DataFrame, interval_s: int = 10, clock: str = "arriv
 
     Plan: the previous value and the number of falls so far come from ordered
     scans; falls cut a key's readings into runs.  Inside a run only rises
-    matter: the deadlines are a chain (a rise later than the pending deadline
-    starts the next one), built by one native array fold per run.  All
-    deadlines of a run fire except a last one that the next fall reaches.
-    The clock must not decrease in arrival order within a key.
+    matter: the deadlines form a chain (a rise later than the pending deadline
+    starts the next one), and the fall that opens the next run decides the
+    last one.  Runs are shuffled by (key, run), sorted, and folded in one
+    streaming pass with constant state, so no run is gathered in memory and
+    the work is linear in its length.  The clock must not decrease in arrival
+    order within a key.
     """
-    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(interval_s))
     prev = ordered_scan(readings, [key], order, history={"_prev": History("temperature", 1)}, chunking=chunking)
     last = F.coalesce(F.get("_prev", 0), F.lit(initial))
     t = F.col("temperature")
     flagged = prev.select(key, order, clock, _ieee_gt(t, last).alias("_rise"), _ieee_gt(last, t).alias("_fall"))
     runs = ordered_scan(flagged, [key], order, prefix={"_run": Prefix("sum", F.col("_fall").cast("long"))},
                         chunking=chunking)
-    # the fall that opens run r + 1 closes run r
-    stops = runs.filter("_fall").select(key, (F.col("_run") - 1).alias("_run"), F.col(clock).alias("_stop"))
-    rises = runs.filter("_rise").groupBy(key, "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(clock).alias("c")))).alias("_r"))
-    empty = F.array().cast("array<timestamp>")
-    chain = F.aggregate(
-        F.col("_r"), empty,
-        lambda acc, r: F.when((F.size(acc) == 0) | (r["c"] > F.element_at(acc, -1)),
-                              F.concat(acc, F.array(r["c"] + step))).otherwise(acc))
-    deadlines = rises.select(key, "_run", chain.alias("_d")).join(stops, [key, "_run"], "left")
-    last_cancelled = F.col("_stop").isNotNull() & (F.element_at("_d", -1) >= F.col("_stop"))
-    kept = F.when(last_cancelled, F.slice("_d", 1, F.size("_d") - 1)).otherwise(F.col("_d"))
-    return deadlines.select(key, F.explode(kept).alias("alert_time"), F.lit(interval_s).alias("interval_s"))
+    # rises of each run, and the fall that opens run r + 1 as the closing event of run r
+    rises = runs.filter("_rise").select(key, "_run", order, F.lit(0).alias("_kind"), F.col(clock).alias("_at"))
+    stops = runs.filter("_fall").select(key, (F.col("_run") - 1).alias("_run"), order, F.lit(1).alias("_kind"),
+                                        F.col(clock).alias("_at"))
+    events = rises.unionByName(stops).repartition(key, "_run").sortWithinPartitions(key, "_run", order)
+    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("alert_time", T.TimestampType())])
+    out = events.select(key, "_run", "_kind", "_at").mapInArrow(_deadline_fold(interval_s * 1_000_000, schema),
+                                                                 schema=schema)
+    return out.withColumn("interval_s", F.lit(interval_s))
+
+
+def _deadline_fold(interval_us: int, schema: T.StructType):
+    """A streaming fold over events sorted by (key, run, order): every rise
+    later than the pending deadline (or with none pending) sets a new one; a
+    closing fall lets the pending deadline fire only if it is earlier."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def fold(batches):
+        current, pending = None, None
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            run_ids = batch.column(1).to_pylist()
+            kinds = batch.column(2).to_pylist()
+            times = batch.column(3).cast(pa.int64()).to_pylist()
+            fired_keys, fired = [], []
+            for k, run, kind, at in zip(keys, run_ids, kinds, times):
+                if (k, run) != current:
+                    if pending is not None:
+                        fired_keys.append(current[0])
+                        fired.append(pending)
+                    current, pending = (k, run), None
+                if kind == 0:
+                    if pending is None:
+                        pending = at + interval_us
+                    elif at > pending:
+                        fired_keys.append(k)
+                        fired.append(pending)
+                        pending = at + interval_us
+                else:
+                    if pending is not None and pending < at:
+                        fired_keys.append(k)
+                        fired.append(pending)
+                    pending = None
+            yield pa.RecordBatch.from_arrays([pa.array(fired_keys, type=arrow_schema.field(0).type),
+                                              pa.array(fired, type=pa.int64()).cast(arrow_schema.field(1).type)],
+                                             schema=arrow_schema)
+        if pending is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([current[0]], type=arrow_schema.field(0).type),
+                                              pa.array([pending], type=pa.int64()).cast(arrow_schema.field(1).type)],
+                                             schema=arrow_schema)
+
+    return fold
 
 
 def processing_timers(readings: DataFrame, delay_ms: int = 1000, clock: str = "arrived_at",
