@@ -1,0 +1 @@
+"""Structured Streaming jobs and stateful processors."""
