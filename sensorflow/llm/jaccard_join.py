@@ -33,6 +33,7 @@ SHINGLE_WORDS = 3
 PERCENT = 90  # the least Jaccard similarity of a link
 ONE_CHANGE = 19  # up to this size, linked sets differ by one element at most on each side
 SKETCH_CELLS = 1 << 18
+MOST_BROADCAST = 1_000_000  # ids; more are joined by a shuffle
 SEEN_SETS = 200_000  # per task, to keep the shingles of exact copies only once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,6 +68,19 @@ def _unpacked(content) -> np.ndarray:
     return (np.frombuffer(content, "<u4", n).astype(np.uint64) << np.uint64(8)) | np.frombuffer(content, "u1", n, 4 * n)
 
 
+def _parity(values: np.ndarray) -> bytes:
+    """One bit for each of about half as many cells as there are hashes: whether a cell holds an odd number."""
+    cells = 1 << max(6, (len(values) // 2).bit_length())
+    return np.packbits(np.bincount((values % np.uint64(cells)).astype(np.int64), minlength=cells) & 1).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """At least so many elements are in one of two sets only: each can turn one parity bit."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _similar(a: int, b: int, common: int) -> bool:
     return 100 * common >= PERCENT * (a + b - common)
 
@@ -78,22 +92,26 @@ def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [c for c in docs.columns if c != text]
     schema = (T.StructType().add("_row", docs.select(*[F.col(f"`{c}`") for c in kept]).schema)
-              .add("node", "long").add("n_shingles", "long").add("shingles", "binary"))
+              .add("node", "long").add("n_shingles", "long").add("shingles", "binary")
+              .add("parity", "binary"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            nodes, sizes, contents = [], [], []
+            nodes, sizes, contents, parities = [], [], [], []
             for value in batch.column(1):
                 found = shingles(value.as_py())
                 node = int(np.uint64(xxh3_64_intdigest(found.tobytes())).astype(np.int64)) if len(found) else None
                 nodes.append(node)
                 sizes.append(len(found))
-                contents.append(None if node is None or node in seen else _packed(found))
+                new = node is not None and node not in seen
+                contents.append(_packed(found) if new else None)
+                parities.append(_parity(found) if new else None)
                 if len(seen) < SEEN_SETS:
                     seen.add(node)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(contents, pa.binary())], ["_row", "node", "n_shingles", "shingles"])
+                                              pa.array(contents, pa.binary()), pa.array(parities, pa.binary())],
+                                             ["_row", "node", "n_shingles", "shingles", "parity"])
 
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), F.col(f"`{text}`").alias("text")) \
         .mapInArrow(sets, schema)
@@ -180,22 +198,39 @@ def _lists(rows: DataFrame) -> DataFrame:
     return rows.repartition("token").sortWithinPartitions("token", "size", "node")
 
 
-def pairs_with_heads(rows: DataFrame) -> DataFrame:
-    """Each set of a list with the first one of similar size; the list is read as a stream."""
+def shared_lists(rows: DataFrame) -> DataFrame:
+    """The postings whose token has another one, each with the first set of similar size as ``head``.
+
+    Lists are read as a stream: a long one takes time but no memory.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = head = size = None
-        for batch in batches:
-            a, b = [], []
-            for t, s, node in zip(*[c.to_pylist() for c in batch.columns]):
+        held = np.empty((3, 0), np.int64)  # the last row, until its successor is known
+        before = token = head = size = None
+
+        def result(part: np.ndarray, last: bool) -> pa.RecordBatch:
+            nonlocal before, token, head, size
+            tokens = part[0]
+            with_next = np.append(tokens[1:] == tokens[:-1], False)
+            with_last = np.insert(tokens[1:] == tokens[:-1], 0, before is not None and tokens[0] == before)
+            keep = (with_next | with_last)[:None if last else -1]
+            before = int(tokens[-1] if last else tokens[-2]) if len(tokens) > 1 or last else before
+            kept, heads = part[:, :len(keep)][:, keep], []
+            for t, s, node in zip(*kept.tolist()):
                 if t != token or 100 * size < PERCENT * s:
                     token, head, size = t, node, s
-                elif node != head:
-                    a.append(head)
-                    b.append(node)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                heads.append(head)
+            return pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(heads, pa.int64())], ["token", "size", "node", "head"])
+
+        for batch in batches:
+            part = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            if part.shape[1]:
+                held = part[:, -1:]
+                yield result(part, last=False)
+        if held.shape[1]:
+            yield result(held, last=True)
 
-    return _lists(rows).mapInArrow(scan, "a long, b long").distinct()
+    return _lists(rows).mapInArrow(scan, "token long, size long, node long, head long")
 
 
 def pairs_across(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -232,12 +267,27 @@ def pairs_across(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are similar."""
+    """The pairs (a, b) of nodes whose whole sets are similar.
+
+    Parity bits, a hundredth of the sets in size, first rule out nearly all pairs that are not.
+    """
     spark = pairs.sparkSession
     path = new_run_dir(spark, "pairs")
-    pairs.write.parquet(f"{path}/pairs")
+
+    @F.pandas_udf("boolean")
+    def possible(n: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        # of n elements in both sets together, similar sets share this many at least
+        shared = -(-PERCENT * n // (100 + PERCENT))
+        return pd.Series([_least_difference(x, y) for x, y in zip(a, b)], dtype="int64") <= n - 2 * shared
+
+    small = sets.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
+    joined = (pairs.join(small.toDF("_a", "n_a", "parity_a"), F.col("a") == F.col("_a"))
+              .join(small.toDF("_b", "n_b", "parity_b"), F.col("b") == F.col("_b")))
+    joined.filter(possible(F.col("n_a") + F.col("n_b"), "parity_a", "parity_b")).select("a", "b").write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("needed")).distinct()
+    if 2 * pairs.count() <= MOST_BROADCAST:
+        needed = F.broadcast(needed)
     (sets.join(needed, F.col("node") == F.col("needed"), "left_semi").select("node", "shingles")
      .dropDuplicates(["node"]).write.parquet(f"{path}/sets"))
     own = spark.read.parquet(f"{path}/sets")
@@ -271,8 +321,10 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets = rows.filter("shingles is not null")
 
     counts = frequencies(sets)
-    posted = postings(sets, counts, choose_boundary(sets, counts))
-    near = confirmed(pairs_with_heads(posted), sets)
+    shared_lists(postings(sets, counts, choose_boundary(sets, counts))).write.parquet(f"{path}-lists")
+    posted = spark.read.parquet(f"{path}-lists")
+    heads = posted.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    near = confirmed(heads, sets)
     first = components(near)
     across = confirmed(pairs_across(posted, first), sets)
     found = components(across.unionByName(first.toDF("a", "b")))
