@@ -9,7 +9,8 @@ enumeration ends is chosen by comparing its cost with that of the lists.
 No list is expanded into all its pairs.  A first scan proposes each set with
 the head of its size range in the list, and the links found join most copies
 into components.  A second scan proposes only pairs whose components still
-differ.  Every proposed pair is confirmed on the whole sets.
+differ, and only where the rarer shingles that a set
+has before a shared one leave room for enough others in common.  Every proposed pair is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ from .components import components
 SHINGLE_WORDS = 3
 PERCENT = 90  # the least Jaccard similarity of a link
 ONE_CHANGE = 19  # up to this size, linked sets differ by one element at most on each side
-SKETCH_CELLS = 1 << 18
+SKETCH_CELLS = 1 << 20
 MOST_BROADCAST = 1_000_000  # ids; more are joined by a shuffle
 SEEN_SETS = 200_000  # per task, to keep the shingles of exact copies only once
+LIST = ["token", "position", "size", "node"]
+LIST_DDL = "token long, position long, size long, node long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,23 +122,23 @@ def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def frequencies(sets: DataFrame) -> np.ndarray:
     """How many shingles of all sets fall in each of ``SKETCH_CELLS`` cells, an upper bound for each shingle."""
-    chunk = 1 << 12
+    chunk = 1 << 14
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH_CELLS, np.int64)
         for batch in batches:
             found = [_cells(_unpacked(value.as_buffer())) for value in batch.column(0)]
             total += np.bincount(np.concatenate(found), minlength=SKETCH_CELLS) if found else 0
-        parts = total.reshape(-1, chunk)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts.tolist(), pa.list_(pa.int64()))],
-                                         ["chunk", "counts"])
+        parts = [p.astype("<u8").tobytes() for p in total.reshape(-1, chunk)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["chunk", "counts"])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"chunk": frame["chunk"][:1], "counts": [np.sum(np.stack(frame["counts"].to_list()), axis=0)]})
+        total = np.sum([np.frombuffer(c, "<u8") for c in frame["counts"]], axis=0, dtype=np.uint64)
+        return pd.DataFrame({"chunk": frame["chunk"][:1], "counts": [total.tobytes()]})
 
-    parts = sets.select("shingles").mapInArrow(count, "chunk long, counts array<long>").groupBy("chunk") \
-        .applyInPandas(add, "chunk long, counts array<long>").collect()
-    return np.concatenate([np.array(r["counts"], np.int64) for r in sorted(parts)])
+    parts = sets.select("shingles").mapInArrow(count, "chunk long, counts binary").groupBy("chunk") \
+        .applyInPandas(add, "chunk long, counts binary").collect()
+    return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(parts)])
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
@@ -151,14 +154,15 @@ def _first_tenth(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def choose_boundary(sets: DataFrame, counts: np.ndarray) -> int:
     """The largest set size whose subsets are enumerated.
 
-    A subset costs one row.  A shingle in a list costs a row and a look at those that share it, of which
-    the sketch knows the most there can be.
+    A subset costs one row.  A shingle in a list costs a row and a look at the sets that share it, for which
+    stands what its cell holds beyond a usual one.
     """
+    usual = int(np.median(counts))
 
     @F.pandas_udf("double")
     def list_cost(column: pd.Series) -> pd.Series:
         found = [_unpacked(v) for v in column]
-        return pd.Series([float(np.log2(2 + counts[_cells(v)][_first_tenth(v, counts)]).sum()) for v in found])
+        return pd.Series([float(np.maximum(1, counts[_cells(v)][_first_tenth(v, counts)] - usual).sum()) for v in found])
 
     small = sets.filter(F.col("n_shingles") <= ONE_CHANGE)
     cost = {r[0]: (r[1], r[2]) for r in small.groupBy("n_shingles").agg(F.count(F.lit(1)), F.sum(list_cost("shingles"))).collect()}
@@ -172,55 +176,72 @@ def choose_boundary(sets: DataFrame, counts: np.ndarray) -> int:
 
 
 def postings(sets: DataFrame, counts: np.ndarray, boundary: int) -> DataFrame:
-    """Rows (token, size, node): every subset or list in which a set can meet a similar one."""
+    """Rows (token, position, size, node): every subset or list in which a set can meet a similar one.
+
+    ``position`` tells how many rarer shingles the set has.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, nodes = [], []
+            tokens, positions = [], []
             for value in batch.column(2):
                 found, own = _unpacked(value.as_buffer()), []
                 if 100 * len(found) >= PERCENT * (boundary + 1):
                     own.append(_mixed(found[_first_tenth(found, counts)]))
+                    positions.append(np.arange(len(own[0])))
                 if len(found) <= boundary:
                     parts = _mixed(found + np.uint64(1))
                     own.append(_mixed(parts.sum() - np.append(parts, np.uint64(0))))
+                    positions.append(np.zeros(len(parts) + 1, np.int64))
                 tokens.append(np.concatenate(own))
             lengths = [len(t) for t in tokens]
             rows = np.repeat(np.arange(batch.num_rows), lengths)
             if len(rows):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), batch.column(1).take(pa.array(rows)),
-                                                  batch.column(0).take(pa.array(rows))], ["token", "size", "node"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(positions)),
+                    batch.column(1).take(pa.array(rows)), batch.column(0).take(pa.array(rows))], LIST)
+
+    return sets.select("node", "n_shingles", "shingles").mapInArrow(post, LIST_DDL)
 
-    return sets.select("node", "n_shingles", "shingles").mapInArrow(post, "token long, size long, node long")
+
+def _can_link(size: int, position: int, other: int, other_position: int) -> bool:
+    """Whether two sets can be similar if the shingle at these positions is the first they share."""
+    shared = -(-PERCENT * (size + other) // (100 + PERCENT))
+    return size - position >= shared and other - other_position >= shared
 
 
 def _lists(rows: DataFrame) -> DataFrame:
-    return rows.repartition("token").sortWithinPartitions("token", "size", "node")
+    return rows.repartition("token").sortWithinPartitions(*LIST)
 
 
 def shared_lists(rows: DataFrame) -> DataFrame:
-    """The postings whose token has another one, each with the first set of similar size as ``head``.
+    """The postings whose token has another one, each with a ``head`` it may be similar to, or null.
 
-    Lists are read as a stream: a long one takes time but no memory.
+    A list is read as a stream.  Its first set is a head, and so is any whose size is far from all heads; they are
+    the sets with the fewest shingles of their own, in a group of copies those closest to all others.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((3, 0), np.int64)  # the last row, until its successor is known
-        before = token = head = size = None
+        held = np.empty((len(LIST), 0), np.int64)  # the last row, until its successor is known
+        before = token = None
+        heads: list[tuple[int, int, int]] = []
 
         def result(part: np.ndarray, last: bool) -> pa.RecordBatch:
-            nonlocal before, token, head, size
+            nonlocal before, token, heads
             tokens = part[0]
-            with_next = np.append(tokens[1:] == tokens[:-1], False)
-            with_last = np.insert(tokens[1:] == tokens[:-1], 0, before is not None and tokens[0] == before)
-            keep = (with_next | with_last)[:None if last else -1]
-            before = int(tokens[-1] if last else tokens[-2]) if len(tokens) > 1 or last else before
-            kept, heads = part[:, :len(keep)][:, keep], []
-            for t, s, node in zip(*kept.tolist()):
-                if t != token or 100 * size < PERCENT * s:
-                    token, head, size = t, node, s
-                heads.append(head)
-            return pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(heads, pa.int64())], ["token", "size", "node", "head"])
+            same = tokens[1:] == tokens[:-1]
+            keep = (np.append(same, False) | np.insert(same, 0, before is not None and tokens[0] == before))[:None if last else -1]
+            if len(keep):
+                before = int(tokens[len(keep) - 1])
+            kept, found = part[:, :len(keep)][:, keep], []
+            for t, position, size, node in zip(*kept.tolist()):
+                if t != token:
+                    token, heads = t, []
+                near = [h for h in heads if 100 * min(size, h[0]) >= PERCENT * max(size, h[0])]
+                if not near:
+                    heads.append((size, position, node))
+                found.append(next((h[2] for h in near if h[2] != node and _can_link(size, position, h[0], h[1])), None))
+            return pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(found, pa.int64())], [*LIST, "head"])
 
         for batch in batches:
             part = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
@@ -230,33 +251,33 @@ def shared_lists(rows: DataFrame) -> DataFrame:
         if held.shape[1]:
             yield result(held, last=True)
 
-    return _lists(rows).mapInArrow(scan, "token long, size long, node long, head long")
+    return _lists(rows).mapInArrow(scan, f"{LIST_DDL}, head long")
 
 
 def pairs_across(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs of similar size in a list whose components differ.
+    """The pairs in a list that can be similar and whose components differ.
 
     Lists of one component, such as those of large groups of copies, are left out before any list is read.
     """
     named = rows.join(labels.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select(
-        "token", "size", "node", F.coalesce("component", "node").alias("component"))
+        *LIST, F.coalesce("component", "node").alias("component"))
     mixed = named.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .filter("low != high").select(F.col("token").alias("_token"))
     named = named.join(mixed, F.col("token") == F.col("_token"), "left_semi")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token, by_component = None, {}
-
         def found() -> Iterator[tuple[int, int]]:
-            nonlocal token, by_component
+            token, places = None, {}
             for batch in batches:
-                for t, s, node, component in zip(*[c.to_pylist() for c in batch.columns]):
+                for t, position, size, node, component in zip(*[c.to_pylist() for c in batch.columns]):
                     if t != token:
-                        token, by_component = t, {}
-                    for other, members in by_component.items():
-                        if other != component:
-                            yield from ((m, node) for m, size in members.items() if 100 * size >= PERCENT * s)
-                    by_component.setdefault(component, {})[node] = s
+                        token, places = t, {}
+                    for (other, other_position), members in places.items():
+                        if _can_link(size, position, other, other_position):
+                            for own, nodes in members.items():
+                                if own != component:
+                                    yield from ((m, node) for m in nodes)
+                    places.setdefault((size, position), {}).setdefault(component, []).append(node)
 
         rows = found()
         while part := list(islice(rows, 100_000)):
@@ -323,7 +344,7 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     counts = frequencies(sets)
     shared_lists(postings(sets, counts, choose_boundary(sets, counts))).write.parquet(f"{path}-lists")
     posted = spark.read.parquet(f"{path}-lists")
-    heads = posted.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    heads = posted.filter("head is not null").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     near = confirmed(heads, sets)
     first = components(near)
     across = confirmed(pairs_across(posted, first), sets)

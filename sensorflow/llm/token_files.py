@@ -56,17 +56,27 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of ``docs`` (doc_id, text), each with ``end_id`` behind it, to ``path``.
 
     Documents are stored by ascending ``doc_id``, null first; rows that share one
-    stay side by side, in the order of their texts.  Null and empty texts have the end id alone.
+    stay side by side, in an order that depends on their ids alone.  Null and empty texts have the end id alone.
     """
     dictionary = train_dictionary(docs, tokenizer, end_id)
     name = hashlib.sha256(dictionary).hexdigest()
     spark = docs.sparkSession
     spark.createDataFrame([(name, dictionary)], "hash string, content binary").write.parquet(f"{path}/dictionary")
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(4, "little")
-        encode = encoder(tokenizer).encode
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
         compress = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary), write_checksum=True).compress
+        for batch in batches:
+            counts, frames = [], []
+            for text in batch.column("text"):
+                ids = encode(text.as_py()) + end
+                counts.append(len(ids) // 4)
+                frames.append(compress(ids))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(frames, pa.binary())],
+                                             ["doc_id", "n_tokens", "frame"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, at = TaskContext.get().partitionId(), 0
         ids, counts, frames, size, start = [], [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -75,23 +85,23 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCKS)], schema=BLOCKS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                tokens = encode(text.as_py()) + end
-                frame = compress(tokens)
+            for doc_id, n_tokens, frame in zip(*[c.to_pylist() for c in batch.columns]):
                 if frames and size + len(frame) > BLOCK_BYTES:
                     yield block()
                     ids, counts, frames, size, start = [], [], [], 0, at
                 ids.append(doc_id)
-                counts.append(len(tokens) // 4)
+                counts.append(n_tokens)
                 frames.append(frame)
                 size += len(frame)
-                at += len(tokens) // 4
+                at += n_tokens
         if frames:
             yield block()
 
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
-     .sortWithinPartitions("doc_id", "text").mapInArrow(blocks, BLOCKS_DDL)
-     .write.option("compression", "none").parquet(f"{path}/blocks"))
+    # written before they are sorted: finding the ranges of ids reads its input twice
+    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compressed, "doc_id long, n_tokens long, frame binary")
+     .write.option("compression", "none").parquet(f"{path}/unsorted"))
+    (spark.read.parquet(f"{path}/unsorted").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "frame")
+     .mapInArrow(blocks, BLOCKS_DDL).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
 def read_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
