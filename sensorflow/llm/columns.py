@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MOST_BROADCAST = 1_000_000  # rows of a few numbers; larger tables are joined by a shuffle
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -28,3 +29,8 @@ def words(text: Column) -> Column:
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and all other characters as they are."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def sized(small: DataFrame) -> DataFrame:
+    """``small``, marked for broadcast if it has few enough rows; they are counted first."""
+    return F.broadcast(small) if small.count() <= MOST_BROADCAST else small

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .columns import read
+from .columns import read, sized
 from .word_ids import default_tokenizer, encoder
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -122,7 +122,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, room: int = 2048) ->
         within, times = at - found[:, 1], found[:, 2]
         return pd.DataFrame({"sequence_id": found[:, 3] + within // times, "offset": found[:, 5] + within % times * size})
 
-    ranked = pieces.join(before, (F.col("length") == F.col("_length")) & (F.col("part") == F.col("_part")))
+    ranked = pieces.join(sized(before), (F.col("length") == F.col("_length")) & (F.col("part") == F.col("_part")))
     placed = ranked.withColumn("place", place("length", F.col("nth") + F.col("before")))
     return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .columns import read
+from .columns import read, sized
 from .word_ids import default_tokenizer, encoder
 
 BLOCK_BYTES = 1 << 20  # of compressed frames; a longer document has a block of its own
@@ -139,7 +139,7 @@ def read_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -
         blocks = blocks.filter(F.arrays_overlap("doc_ids", F.lit(list(wanted)).cast("array<long>")))
     read_back = blocks.select(*BLOCKS.names).mapInArrow(
         documents, "part long, doc_id long, start long, n_tokens long, ids binary")
-    return read_back.join(parts, F.col("part") == F.col("_part")).select(
+    return read_back.join(sized(parts), F.col("part") == F.col("_part")).select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
