@@ -13,18 +13,18 @@ from sensorflow.plans import tables
 from sensorflow.sinks.jdbc import upserted_table
 from sensorflow.jobs.sinks import latest_temp_entries
 
-T0 = 1547718000
+T0 = 1777852800  # midnight
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-# seven made-up readings of four sensors: (seq, id, ts, temperature)
+# readings made up for these tests: (seq, id, ts, temperature)
 SEVEN = [
-    (1, "sensor_1", T0 + 199, 35.8),
-    (2, "sensor_6", T0 + 201, 15.4),
-    (3, "sensor_7", T0 + 202, 6.7),
-    (4, "sensor_10", T0 + 205, 38.1),
-    (5, "sensor_1", T0 + 207, 36.3),
-    (6, "sensor_1", T0 + 209, 32.8),
-    (7, "sensor_1", T0 + 212, 37.1),
+    (1, "sensor_3", T0 + 2, 12.5),
+    (2, "sensor_1", T0 + 4, 41.0),
+    (3, "sensor_1", T0 + 9, 44.5),
+    (4, "sensor_12", T0 + 11, 29.0),
+    (5, "sensor_1", T0 + 13, 40.0),
+    (6, "sensor_1", T0 + 21, 46.5),
+    (7, "sensor_8", T0 + 22, 7.25),
 ]
 
 
@@ -45,20 +45,20 @@ def _lines(spark, rows):
 
 def test_line_level_operators(spark):
     lines = _lines(spark, SEVEN)
-    assert [r[1] for r in transforms.line_lengths(lines).orderBy("seq").collect()] == [24, 24, 23, 25, 24, 24, 24]
+    assert [r[1] for r in transforms.line_lengths(lines).orderBy("seq").collect()] == [24, 24, 24, 25, 24, 24, 24]
     assert transforms.split_fields(lines).count() == 21
-    assert [r[0] for r in transforms.filter_prefix(lines).orderBy("seq").collect()] == [1, 4, 5, 6, 7]
+    assert [r[0] for r in transforms.filter_prefix(lines).orderBy("seq").collect()] == [2, 3, 4, 5, 6]
 
 
 def test_selections_and_routing(spark, seven):
-    assert [r[0] for r in tables.select_where(seven, "sensor_1").orderBy("seq").collect()] == [1, 5, 6, 7]
+    assert [r[0] for r in tables.select_where(seven, "sensor_1").orderBy("seq").collect()] == [2, 3, 5, 6]
     tagged = routing.split_high_low(seven)
     high = sorted(r.seq for r in tagged.filter("label = 'high'").collect())
     low = sorted(r.seq for r in tagged.filter("label = 'low'").collect())
-    assert high == [1, 4, 5, 6, 7] and low == [2, 3] and tagged.filter("label = 'all'").count() == 7
+    assert high == [2, 3, 5, 6] and low == [1, 4, 7] and tagged.filter("label = 'all'").count() == 7
     assert routing.union_high_low(seven).count() == 14
     warn = {r.seq: (r.temperature, r.status) for r in routing.connect_warnings(seven).collect()}
-    assert warn[2] == (None, "normal") and warn[1] == (35.8, "high temp warning")
+    assert warn[1] == (None, "normal") and warn[2] == (41.0, "high temp warning")
 
 
 def test_thirty_and_nan_are_low(spark):
@@ -69,9 +69,9 @@ def test_thirty_and_nan_are_low(spark):
 
 def test_rolling_aggregates(spark, seven):
     rmax = {r.seq: (r.max_ts - T0, r.max_temperature) for r in aggregates.rolling_max_reading(seven).collect()}
-    assert [rmax[s] for s in (1, 5, 6, 7)] == [(199, 35.8), (207, 36.3), (207, 36.3), (212, 37.1)]
+    assert [rmax[s] for s in (2, 3, 5, 6)] == [(4, 41.0), (9, 44.5), (9, 44.5), (21, 46.5)]
     red = {r.seq: (r.ts - T0, r.max_temperature) for r in aggregates.rolling_reduce_reading(seven).collect()}
-    assert [red[s] for s in (1, 5, 6, 7)] == [(199, 35.8), (207, 36.3), (209, 36.3), (212, 37.1)]
+    assert [red[s] for s in (2, 3, 5, 6)] == [(4, 41.0), (9, 44.5), (13, 44.5), (21, 46.5)]
 
 
 def test_equal_extremes_keep_lower_seq(spark):
@@ -92,33 +92,33 @@ def test_nan_ranks_above_numbers(spark):
 
 def test_counts_and_changelog(spark, seven):
     counts = {r.id: (r["count"], r.avgTemp) for r in tables.table_count_avg(seven).collect()}
-    assert counts["sensor_1"][0] == 4 and math.isclose(counts["sensor_1"][1], 35.5)
+    assert counts["sensor_1"][0] == 4 and math.isclose(counts["sensor_1"][1], 43.0)
     log = aggregates.count_avg_changelog(seven).collect()
     assert len(log) == 10 and sum(r.is_add for r in log) == 7
     n = {r.seq: r.n for r in state.keyed_running_count(seven).collect()}
-    assert [n[s] for s in range(1, 8)] == [1, 1, 1, 1, 2, 3, 4]
+    assert [n[s] for s in range(1, 8)] == [1, 1, 2, 1, 3, 4, 1]
     assert [r.n for r in state.bucket_running_count(seven).orderBy("seq").collect()] == list(range(1, 8))
 
 
 def test_processing_windows(spark, seven):
     w = {(r.id, r.window_start): (r["count"],) for r in windows.window_counts(seven).collect()}
-    start1 = EPOCH + timedelta(seconds=T0 + 195)
+    start1 = EPOCH + timedelta(seconds=T0)
     assert w[("sensor_1", start1.replace(tzinfo=None))] == (3,) or w.get(("sensor_1", start1)) == (3,)
     sums = {r.id + str(r.seq): r.temperature for r in windows.window_sum_first(seven).collect()}
-    assert math.isclose(sums["sensor_11"], 104.9) and math.isclose(sums["sensor_17"], 37.1)
+    assert math.isclose(sums["sensor_12"], 125.5) and math.isclose(sums["sensor_16"], 46.5)
     ends = sorted((r.window_end_ms, r["count"]) for r in windows.window_end_counts(seven).collect()
                   if r.id == "sensor_1")
-    assert ends == [((T0 + 210) * 1000, 3), ((T0 + 225) * 1000, 1)]
+    assert ends == [((T0 + 15) * 1000, 3), ((T0 + 30) * 1000, 1)]
 
 
 def test_coldest_per_window(spark, seven):
     got = sorted((r.window_start - T0, r.seq) for r in windows.coldest_per_window(seven, 15).collect())
-    assert got == [(195, 2), (195, 3), (195, 4), (195, 6), (210, 7)]
+    assert got == [(0, 1), (0, 4), (0, 5), (15, 6), (15, 7)]
 
 
 def test_count_windows(spark, seven):
     avg = [r.avg_temp for r in windows.count_window_average(seven).orderBy("n").collect()]
-    assert len(avg) == 2 and math.isclose(avg[0], 36.05) and math.isclose(avg[1], 35.5)
+    assert len(avg) == 2 and math.isclose(avg[0], 42.75) and math.isclose(avg[1], 43.0)
     ramp = _readings(spark, [(i, "a", i, float(i)) for i in range(1, 14)])
     got = [r.avg_temp for r in windows.count_window_average(ramp).orderBy("n").collect()]
     assert got == [1.5, 2.5, 3.5, 4.5, 5.5, 7.5]
@@ -140,8 +140,8 @@ def test_sliding_windows(spark):
 
 def test_jump_alerts(spark, seven):
     assert alerts.jump_alerts(seven, 10.0).count() == 0
-    four = [(r.id, r.last_temp, r.temp) for r in alerts.jump_alerts(seven, 4.0).collect()]
-    assert four == [("sensor_1", 32.8, 37.1)]
+    four = [(r.id, r.last_temp, r.temp) for r in alerts.jump_alerts(seven, 5.0).collect()]
+    assert four == [("sensor_1", 40.0, 46.5)]
     df = _readings(spark, [(1, "a", 0, 20.0), (2, "a", 1, 30.0), (3, "b", 0, 6.4), (4, "b", 1, 16.4),
                            (5, "c", 0, float("nan")), (6, "c", 1, 50.0)])
     assert [r.seq for r in alerts.jump_alerts(df, 10.0).collect()] == [2]
@@ -149,7 +149,7 @@ def test_jump_alerts(spark, seven):
 
 def test_rising_alerts_on_seven(spark, seven):
     got = sorted((r.id, int(r.alert_time.timestamp()) - T0) for r in alerts.rising_alerts(seven, 10).collect())
-    assert got == [("sensor_1", 222), ("sensor_10", 215), ("sensor_6", 211), ("sensor_7", 212)]
+    assert got == [("sensor_1", 31), ("sensor_12", 21), ("sensor_3", 12), ("sensor_8", 32)]
 
 
 def test_rising_alert_cases(spark):
@@ -218,7 +218,7 @@ def test_reduce_with_reset(spark):
 
 def test_latest_values_follow_arrival(spark, seven):
     got = {r.field: r.value for r in latest_temp_entries(seven).collect()}
-    assert got == {"sensor_1": "37.1", "sensor_6": "15.4", "sensor_7": "6.7", "sensor_10": "38.1"}
+    assert got == {"sensor_1": "46.5", "sensor_3": "12.5", "sensor_12": "29.0", "sensor_8": "7.25"}
     late = _readings(spark, [(1, "a", 100, 1.0), (2, "a", 50, 2.0)])
     assert latest_temp_entries(late).first().value == "2.0"
 

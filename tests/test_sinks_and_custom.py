@@ -156,7 +156,7 @@ def test_keyed_process_timers(spark):
 def test_collections(spark):
     df = from_collection(spark, [("a", 1, 2.0), ("a", 1, 2.0), ("b", 3, 4.0)])
     assert [tuple(r) for r in df.orderBy("seq").collect()] == [(1, "a", 1, 2.0), (2, "a", 1, 2.0), (3, "b", 3, 4.0)]
-    assert [r.value for r in from_collection(spark, [1, 2, 4, 67, 189]).orderBy("seq").collect()] == [1, 2, 4, 67, 189]
+    assert [r.value for r in from_collection(spark, [8, 3, 3, 50]).orderBy("seq").collect()] == [8, 3, 3, 50]
     assert from_collection(spark, []).count() == 0
     for bad in ([("a", None, 1.0)], [None]):
         try:
@@ -197,9 +197,9 @@ def test_text_and_csv_sources(spark, scratch):
     assert [r.value for r in read_text_file(spark, text).collect()] == ["hello world", "hello  you", ""]
     csv = os.path.join(scratch, "sensor.csv")
     with open(csv, "w") as f:
-        f.write("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n")
+        f.write("sensor_4,1777852900,21.5\nsensor_9,1777852907,-3.0\n")
     table = read_csv_table(spark, csv, view="sensor_csv")
-    assert spark.sql("SELECT temp FROM sensor_csv WHERE id = 'sensor_6'").first().temp == 15.4
+    assert spark.sql("SELECT temp FROM sensor_csv WHERE id = 'sensor_9'").first().temp == -3.0
     assert table.count() == 2
     stream = read_line_stream(spark, os.path.dirname(text))
     assert stream.isStreaming and stream.columns == ["value"]

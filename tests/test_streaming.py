@@ -239,6 +239,8 @@ def test_late_rows_stream_one_reading_per_batch(spark, scratch):
         pq.write_table(pa.table({"seq": [i + 1], "arrived_at": pa.array([epoch + timedelta(seconds=2000 + i)],
                                                                         type=pa.timestamp("us", tz="UTC")),
                                  "line": [f"k,{t},{temp}"]}), os.path.join(src, f"part-{i:03d}.parquet"))
+        # streams take files by modification time
+        os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
     stream = jobs.reading_stream(spark, src, max_files_per_trigger=1)
     out = os.path.join(scratch, "out")
     q = jobs.late_rows_stream(stream).writeStream.format("parquet") \
