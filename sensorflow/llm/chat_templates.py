@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<turn>", "</turn>"
+BATCH_CHARS = 1 << 20  # of formatted text that a task holds before it passes it on
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 TURNS = (
     "{% for m in messages %}<turn>{{ m.role | name }}\n"
     "{% if m.role == 'assistant' %}{% generation %}{{ m.text | escape }}{% endgeneration %}"
@@ -198,11 +200,23 @@ def format_conversations(messages: DataFrame, template: str = TURNS) -> DataFram
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*[c.to_pylist() for c in b.columns]))
+        ids, texts, marks, size = [], [], [], 0
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(marks, SPANS)],
+                                              ["conv_id", "formatted", "generated"])
+
         for conv_id, own in groupby(rows, operator.itemgetter(0)):
             text, spans = render({"messages": [{"role": r or "", "text": t or ""} for _, _, r, t in own]})
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([conv_id], pa.int64()), pa.array([text]), pa.array([[{"start": a, "end": b} for a, b in spans]],
-                 pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["conv_id", "formatted", "generated"])
+            ids.append(conv_id)
+            texts.append(text)
+            marks.append([{"start": a, "end": b} for a, b in spans])
+            size += len(text)
+            if size >= BATCH_CHARS:
+                yield batch()
+                ids, texts, marks, size = [], [], [], 0
+        if ids:
+            yield batch()
 
     return (messages.select(F.col("conv_id").cast("long"), "turn", "role", "text").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text")
