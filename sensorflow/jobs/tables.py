@@ -64,7 +64,7 @@ STREAM_COUNT_AVG_SQL = TABLE_COUNT_AVG_SQL
 
 def table_rowtime(spark: SparkSession, base: str) -> DataFrame:
     """seq, id, ts, temp and rt, the event time of ts, with a 2 s watermark."""
-    return tables.table_rowtime(reading_table(spark, base), print_schema=False)
+    return tables.table_rowtime(reading_table(spark, base))
 
 
 TABLE_ROWTIME_SQL = with_readings("""

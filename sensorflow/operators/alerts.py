@@ -137,5 +137,7 @@ def processing_timers(readings: DataFrame, delay_ms: int = 1000, clock: str = "a
 
 def event_timers(readings: DataFrame, delay_s: int = 10, key: str = "id") -> DataFrame:
     """Every distinct (id, fire_ms): each reading registers an event-time timer
-    at (ts + delay_s) * 1000; all fire once the watermark passes or input ends."""
-    return readings.select(key, ((F.col("ts") + delay_s) * 1000).alias("fire_ms")).distinct()
+    at (ts + delay_s) * 1000; all fire once the watermark passes or input ends.
+    ``fire_ms`` is null where 64 bits cannot hold it."""
+    fire_ms = F.try_multiply(F.try_add(F.col("ts"), F.lit(delay_s)), F.lit(1000))
+    return readings.select(key, fire_ms.alias("fire_ms")).distinct()

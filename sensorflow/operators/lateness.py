@@ -16,34 +16,38 @@ the small chunk table, then a join back), never in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.ordered import Prefix, ordered_scan
-from .windows import coldest_key, window_start
+from .windows import coldest_key, window_end, window_start
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
+def to_ms(ts: str | Column) -> Column:
+    """Epoch seconds in milliseconds, as a decimal that holds any 64-bit number of seconds."""
+    return (F.col(ts) if isinstance(ts, str) else ts).cast("decimal(20,0)") * F.lit(1000)
+
+
 def with_watermark_ms(readings: DataFrame, delay_ms: int = 2000, order: str = "seq", chunking=None) -> DataFrame:
-    """Add ``wm_ms``: the greatest event time (ts * 1000) among all earlier
-    readings, minus ``delay_ms``; null for the first reading."""
+    """Add ``wm_ms``, a decimal: the greatest event time (ts * 1000) among all
+    earlier readings, minus ``delay_ms``; null for the first reading."""
     scanned = ordered_scan(readings, [], order, prefix={
-        "_max_before": Prefix("max", F.col("ts") * 1000, inclusive=False)}, chunking=chunking)
-    return scanned.withColumn("wm_ms", F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
+        "_max_before": Prefix("max", "ts", inclusive=False)}, chunking=chunking)
+    return scanned.withColumn("wm_ms", to_ms("_max_before") - F.lit(delay_ms)).drop("_max_before")
 
 
 def classify_lateness(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000,
                       order: str = "seq", chunking=None) -> DataFrame:
     """Add window_start, wm_ms and ``class`` (on_time, late, too_late) to every reading."""
     marked = with_watermark_ms(readings, delay_ms, order, chunking)
-    start = window_start("ts", size)
-    last = (start + size) * 1000 - 1
+    last = to_ms("ts") + (F.lit(size) - F.pmod("ts", F.lit(size))) * 1000 - 1
     wm = F.col("wm_ms")
     cls = (F.when(wm.isNull() | (wm < last), F.lit(ON_TIME))
            .when(wm < last + lateness_ms, F.lit(LATE))
            .otherwise(F.lit(TOO_LATE)))
-    return marked.withColumn("window_start", start).withColumn("class", cls)
+    return marked.withColumn("window_start", window_start("ts", size)).withColumn("class", cls)
 
 
 def lateness_classes(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000,
@@ -82,7 +86,7 @@ def coldest_with_lateness(readings: DataFrame, size: int = 15, delay_ms: int = 2
                              F.least(F.col("_on"), F.col("_run")).alias("_c"))
     first = on_time.select(key, "window_start", F.lit(0).alias("emission"), "_c")
     out = first.unionByName(late_out)
-    return out.select(key, "window_start", (F.col("window_start") + size).alias("window_end"), "emission",
+    return out.select(key, "window_start", window_end(size), "emission",
                       "_c.seq", "_c.ts", "_c.temperature")
 
 
@@ -93,14 +97,15 @@ def coldest_final(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lat
     classed = classify_lateness(readings, size, delay_ms, lateness_ms, chunking=chunking)
     kept = classed.filter(F.col("class") != TOO_LATE)
     agg = kept.groupBy(key, "window_start").agg(F.min(coldest_key()).alias("_c"))
-    return agg.select(key, "window_start", (F.col("window_start") + size).alias("window_end"),
+    return agg.select(key, "window_start", window_end(size),
                       "_c.seq", "_c.ts", "_c.temperature")
 
 
 def watermark_ascending(readings: DataFrame, order: str = "seq", chunking=None) -> DataFrame:
     """For input expected in event-time order: the watermark is the greatest
     earlier event time minus 1 ms, and a reading is behind it when its own
-    event time is not above it.  Returns seq, id, wm_ms, behind."""
+    event time is not above it.  Returns seq, id, wm_ms (null if 64 bits cannot
+    hold it), behind."""
     marked = with_watermark_ms(readings, 1, order, chunking)
-    behind = F.col("wm_ms").isNotNull() & (F.col("ts") * 1000 <= F.col("wm_ms"))
-    return marked.select(order, "id", "wm_ms", behind.alias("behind"))
+    behind = F.col("wm_ms").isNotNull() & (to_ms("ts") <= F.col("wm_ms"))
+    return marked.select(order, "id", F.col("wm_ms").try_cast("long").alias("wm_ms"), behind.alias("behind"))

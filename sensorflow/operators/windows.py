@@ -17,9 +17,14 @@ from ..plans.ordered import History, Prefix, chunk_column, ordered_scan
 
 
 def window_start(ts: str | Column, size: int) -> Column:
-    """Start of the ``size``-second window holding ``ts`` (epoch seconds)."""
+    """Start of the ``size``-second window holding ``ts`` (epoch seconds); null if 64 bits cannot hold it."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return ts - F.pmod(ts, F.lit(size))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size)))
+
+
+def window_end(size: int) -> Column:
+    """End of the ``size``-second window at column window_start; null if 64 bits cannot hold it."""
+    return F.try_add(F.col("window_start"), F.lit(size)).alias("window_end")
 
 
 def coldest_key(temp: str = "temperature", seq: str = "seq", ts: str = "ts") -> Column:
@@ -35,7 +40,7 @@ def coldest_per_window(readings: DataFrame, size: int = 15, key: str = "id") ->
     """
     start = window_start("ts", size)
     agg = readings.groupBy(F.col(key), start.alias("window_start")).agg(F.min(coldest_key()).alias("_c"))
-    return agg.select(key, "window_start", (F.col("window_start") + size).alias("window_end"),
+    return agg.select(key, "window_start", window_end(size),
                       "_c.seq", "_c.ts", "_c.temperature")
 
 
@@ -107,7 +112,7 @@ def sliding_window_avg(readings: DataFrame, size: int = 15, slide: int = 5, key:
     exploded = readings.select(key, "temperature", F.explode(starts).alias("window_start"))
     agg = exploded.groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("count"),
                                                     F.avg("temperature").alias("avg_temp"))
-    return agg.select(key, "window_start", (F.col("window_start") + size).alias("window_end"), "count", "avg_temp")
+    return agg.select(key, "window_start", window_end(size), "count", "avg_temp")
 
 
 def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", rows_per_chunk=None,

@@ -60,6 +60,9 @@ class History:
     k: int
 
 
+FARTHEST = 10**15  # chunk numbers end here on either side
+
+
 def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
@@ -69,26 +72,25 @@ def chunk_column(df: DataFrame, order, rows_per_chunk: int | None = None, rows_a
     (an integral column, by name or expression) and holds about
     ``rows_per_chunk`` rows of the whole table.
 
-    It runs one small aggregate (min, max and count of the order column),
-    unless ``rows_at_most``, a known upper bound of the row count, already
-    fits in one chunk.  Chunks are ranges of equal width; rows with equal
-    order values always share a chunk.
+    It runs one small aggregate over the order column, unless
+    ``rows_at_most``, a known upper bound of the row count, already fits in
+    one chunk.  Chunks are ranges of equal width; rows with equal order values
+    always share a chunk.  The width follows from where the middle 98% of the
+    rows lie, so a few odd values add chunks of their own and widen no other.
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
     if rows_at_most is not None and rows_at_most <= rows_per_chunk:
         return F.lit(0).cast("long"), 1
     value = _c(order).cast("long")
-    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if not n or lo is None:
+    stats = df.agg(F.percentile_approx(value, [0.01, 0.99]).alias("middle"), F.count(value).alias("n")).first()
+    n_chunks = -(-stats["n"] // rows_per_chunk)
+    if n_chunks <= 1:
         return F.lit(0).cast("long"), 1
-    n_chunks = max(1, -(-n // rows_per_chunk))
-    span = int(hi) - int(lo) + 1
-    width = max(1, -(-span // n_chunks))
-    # decimal arithmetic: the offset from the minimum may exceed 64 bits
-    offset = value.cast("decimal(21,0)") - F.lit(int(lo)).cast("decimal(21,0)")
-    expr = F.floor(offset / F.lit(width)).cast("long")
-    return expr, int(-(-span // width))
+    low, high = stats["middle"]
+    width = max(1, 100 * (high - low) // (98 * n_chunks))
+    # decimal arithmetic: the offset may exceed 64 bits
+    offset = F.floor((value.cast("decimal(21,0)") - F.lit(low).cast("decimal(21,0)")) / F.lit(width))
+    return F.greatest(F.least(offset, F.lit(FARTHEST)), F.lit(-FARTHEST)).cast("long"), n_chunks
 
 
 _AGG = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}

@@ -14,6 +14,11 @@ class UpdatingResultError(ValueError):
     """Raised when an updating (non append-only) result is sent to an append-only sink."""
 
 
+def is_update(err: AnalysisException) -> bool:
+    """Whether Spark refused a stream because its result changes rows it already gave."""
+    return (err.getCondition() or "").startswith("STREAMING_OUTPUT_MODE")
+
+
 def csv_line(columns: list[str], doubles: tuple[str, ...] = ()) -> F.Column:
     """One CSV text line of ``columns``; ``doubles`` are printed as the JVM prints doubles."""
     parts = [java_double_text(c) if c in doubles else F.col(c).cast("string") for c in columns]
@@ -39,6 +44,8 @@ def write_csv_lines(df: DataFrame, path: str, columns: list[str], doubles: tuple
         return lines.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint) \
             .start(path)
     except AnalysisException as err:
+        if not is_update(err):
+            raise
         raise UpdatingResultError(f"this sink accepts only append-only results: {err}") from err
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from .files import UpdatingResultError
+from .files import UpdatingResultError, is_update
 
 
 def write_topic(payload: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None,
@@ -33,6 +33,8 @@ def write_topic(payload: DataFrame, bootstrap_servers: str, topic: str, checkpoi
         return out.writeStream.format("kafka").outputMode("append").options(**opts) \
             .option("checkpointLocation", checkpoint).start()
     except AnalysisException as err:
+        if not is_update(err):
+            raise
         raise UpdatingResultError(f"a topic accepts only append-only results: {err}") from err
 
 

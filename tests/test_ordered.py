@@ -88,3 +88,10 @@ def test_multi_chunk_plan_shuffles_by_key_and_chunk(spark):
     scanned = ordered_scan(df, ["id"], "seq", prefix={"n": Prefix("count")}, rows_per_chunk=10)
     plan = plan_text(scanned)
     assert "_chunk" in plan and not runs_python(plan)
+
+
+def test_one_odd_value_leaves_chunks_bounded(spark):
+    df = spark.range(0, 1000).selectExpr("if(id = 7, 9223372036854775807, id) as seq")
+    expr, n = chunk_column(df, "seq", 100)
+    sizes = [r[1] for r in df.groupBy(expr.alias("c")).count().collect()]
+    assert n == 10 and max(sizes) <= 101 and sum(sizes) == 1000

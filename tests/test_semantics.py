@@ -237,3 +237,15 @@ def test_rowtime_range(spark):
     df = df.withColumn("ts", F.when(F.col("seq") == 2, F.lit(253402300800)).otherwise(F.col("ts")))
     got = {r.seq: r.rt for r in tables.table_rowtime(df, print_schema=False).collect()}
     assert got[2] is None and got[1] is not None
+
+
+def test_event_times_beyond_milliseconds_in_64_bits(spark):
+    # made-up readings, one at the largest 64-bit second
+    far = 2**63 - 1
+    r = spark.createDataFrame([(1, "a", 100, 1.0), (2, "a", far, 2.0), (3, "a", 105, 3.0)],
+                              "seq long, id string, ts long, temperature double")
+    assert [x["class"] for x in lateness.lateness_classes(r).orderBy("seq").collect()] == ["on_time", "on_time", "too_late"]
+    assert [tuple(x) for x in lateness.watermark_ascending(r).orderBy("seq").collect()] == [
+        (1, "a", None, False), (2, "a", 99_999, False), (3, "a", None, True)]
+    assert {x.fire_ms for x in alerts.event_timers(r).collect()} == {110_000, None, 115_000}
+    assert {x.window_end for x in windows.coldest_per_window(r).collect()} == {105, 120, None}
