@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import custom, routing
 from .common import reading_table, with_readings
 
-# number of tasks of the repartition jobs
-DEFAULT_TASKS = 8
+log = logging.getLogger(__name__)
 
 _HIGH = "(temperature > 30 AND NOT isnan(temperature))"
 
@@ -61,14 +63,18 @@ def _reading_cols(spark, base):
     return reading_table(spark, base).select("seq", "id", "ts", "temperature")
 
 
-def repartition_random(spark: SparkSession, base: str, n: int = DEFAULT_TASKS) -> DataFrame:
-    """Readings spread evenly over n tasks, with the task index as part."""
-    return routing.repartition_random(_reading_cols(spark, base), n)
+def _task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
+def repartition_random(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+    """Readings spread evenly over n tasks, by default as many as the session shuffles to; part is the task index."""
+    return routing.repartition_random(_reading_cols(spark, base), n or _task_count(spark))
 
-def repartition_by_key(spark: SparkSession, base: str, n: int = DEFAULT_TASKS) -> DataFrame:
-    """Readings hash-partitioned by id over n tasks, with the task index as part."""
-    return routing.repartition_by_key(_reading_cols(spark, base), n)
+
+def repartition_by_key(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+    """Readings hash-partitioned by id over n tasks, by default as many as the session shuffles to; part is the task index."""
+    return routing.repartition_by_key(_reading_cols(spark, base), n or _task_count(spark))
 
 
 def repartition_single(spark: SparkSession, base: str) -> DataFrame:
@@ -79,6 +85,14 @@ def repartition_single(spark: SparkSession, base: str) -> DataFrame:
 REPARTITION_SINGLE_SQL = with_readings("SELECT seq, id, ts, temperature, 0 AS part FROM readings")
 
 
+def _start_clock(task: int) -> float:
+    return time.monotonic()
+
+
+def _log_duration(started: float, task: int) -> None:
+    log.info("Task %d mapped its readings in %.1f s.", task, time.monotonic() - started)
+
+
 def rich_map_task_index(spark: SparkSession, base: str) -> DataFrame:
     """seq, id and the index of the task that mapped each reading."""
-    return custom.task_index_map(reading_table(spark, base))
+    return custom.task_index_map(reading_table(spark, base), _start_clock, _log_duration)

@@ -13,7 +13,7 @@ from ..plans.tables import as_sensor_table
 from ..session import new_run_dir
 from ..sinks.files import read_csv_lines, write_csv_lines
 from ..sinks.jdbc import upserted_table
-from ..sources.tables import load
+from ..sources.tables import load, table_path
 from .common import java_double_sql, reading_table, topic_table, with_readings, with_topic_readings
 
 
@@ -25,9 +25,17 @@ def sensor_6_rows(readings: DataFrame) -> DataFrame:
 
 def export_sensor_6_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write sensor_6's (id, temperature) as headerless CSV into ``out`` (a
-    fresh folder under the shared folder by default) and read the lines back."""
+    fresh folder under the shared folder by default) and read the lines back.
+
+    The readings are a stream that ends with its input, so a result that
+    changes rows it already gave is refused.  A later run into the same folder
+    adds only what is new.
+    """
+    from ..streaming.jobs import reading_stream
     out = out or new_run_dir(spark, "export_sensor_6_csv")
-    write_csv_lines(sensor_6_rows(reading_table(spark, base)), out, ["id", "temperature"], doubles=("temperature",))
+    rows = sensor_6_rows(reading_stream(spark, table_path(base, "reading_lines")))
+    write_csv_lines(rows, out, ["id", "temperature"], doubles=("temperature",), checkpoint=f"{out}-checkpoint",
+                    available_now=True).awaitTermination()
     return read_csv_lines(spark, out, "id string, temperature double")
 
 

@@ -26,13 +26,14 @@ def csv_line(columns: list[str], doubles: tuple[str, ...] = ()) -> F.Column:
 
 
 def write_csv_lines(df: DataFrame, path: str, columns: list[str], doubles: tuple[str, ...] = (),
-                    checkpoint: str | None = None, mode: str = "append") -> StreamingQuery | None:
+                    checkpoint: str | None = None, mode: str = "append", available_now: bool = False) -> StreamingQuery | None:
     """Write ``columns`` of ``df`` as headerless CSV text files into folder ``path``.
 
     A batch frame is written at once.  A streaming frame is written in
     append mode (exactly once, through the file sink's log); a streaming
     aggregate without a watermark is an updating result and is rejected with
-    ``UpdatingResultError``.  Returns the started streaming query, if any.
+    ``UpdatingResultError``; with ``available_now`` it ends once it has written
+    what there is.  Returns the started streaming query, if any.
     """
     lines = df.select(csv_line(columns, doubles).alias("value"))
     if not df.isStreaming:
@@ -41,8 +42,8 @@ def write_csv_lines(df: DataFrame, path: str, columns: list[str], doubles: tuple
     if checkpoint is None:
         raise ValueError("a streaming CSV sink needs a checkpoint location")
     try:
-        return lines.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint) \
-            .start(path)
+        writer = lines.writeStream.format("text").outputMode("append").option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer).start(path)
     except AnalysisException as err:
         if not is_update(err):
             raise

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 def upserted_table(current: DataFrame, latest: DataFrame, key: str = "id", value: str = "temp") -> DataFrame:
     """Rows of ``current`` with ``value`` replaced where ``latest`` has the key
     (every matching row, duplicates included), plus ``latest`` rows whose key
-    is missing.  Nothing is deleted."""
-    new = latest.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
-    updated = current.join(new, current[key] == new["_k"], "left").select(
-        key, F.when(F.col("_k").isNotNull(), F.col("_v")).otherwise(F.col(value)).alias(value))
-    inserted = latest.join(current.select(key), key, "left_anti").select(key, value)
-    return updated.unionByName(inserted)
+    is missing.  Nothing is deleted.  One outer join reads each side once."""
+    new = latest.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(True).alias("_new"))
+    return current.join(new, F.col(key) == F.col("_k"), "full").select(
+        F.coalesce(key, "_k").alias(key), F.when(F.col("_new"), F.col("_v")).otherwise(F.col(value)).alias(value))
 
 
 def upsert_statements(table: str, staging: str, key: str = "id", value: str = "temp") -> list[str]:
