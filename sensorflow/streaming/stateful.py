@@ -55,18 +55,22 @@ class RunningCount(StatefulProcessor):
 
 class JumpAlert(StatefulProcessor):
     """Alert when a key's temperature differs from its previous one by at
-    least ``threshold``; the key's last temperature is the state."""
+    least ``threshold``; the key's last temperature and its place in ``order``
+    are the state.  Rows that arrive behind that place stop the stream, as they
+    would give false alerts and hide others."""
 
     def __init__(self, threshold: float = 10.0, order: str = "seq", keep: tuple[str, ...] = ("seq",)):
         self.threshold, self.order, self.keep = threshold, order, keep
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "temperature double")
+        self.last = handle.getValueState("last", "temperature double, place long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = _gather(rows, [self.order])
         temps = frame["temperature"].to_numpy(dtype="float64")
         stored = self.last.get()
+        if stored and frame[self.order].iloc[0] < stored[1]:
+            raise ValueError(f"Readings of {key[0]} arrived out of order: {self.order} {frame[self.order].iloc[0]} after {stored[1]}.")
         prev = np.empty(len(temps))
         prev[0] = stored[0] if stored else np.nan
         prev[1:] = temps[:-1]
@@ -75,7 +79,7 @@ class JumpAlert(StatefulProcessor):
         with np.errstate(invalid="ignore"):
             diff = np.abs(temps - prev)
             alert = has_prev & ~np.isnan(diff) & (diff >= self.threshold)
-        self.last.update((float(temps[-1]),))
+        self.last.update((float(temps[-1]), int(frame[self.order].iloc[-1])))
         out = frame.loc[alert, list(self.keep)].copy()
         out["id"] = key[0]
         out["last_temp"] = prev[alert]

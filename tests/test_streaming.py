@@ -267,3 +267,20 @@ def test_settings_map_stream(spark, base, scratch):
     emitted = spark.read.schema("id string, seq long, settings map<string,double>").parquet(out)
     latest = emitted.groupBy("id").agg(F.max_by("settings", "seq").alias("settings"))
     _same(latest, state.keyed_map_state(load(spark, base, "sensor_settings")))
+
+
+def test_jump_alert_stops_on_older_rows(spark, scratch):
+    import pyarrow as pa
+    from datetime import datetime, timezone
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for i, seq in enumerate([2, 1]):  # made-up readings of one sensor, the newer one first
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(pa.table({"seq": [seq], "line": [f"k,{seq},{seq}.5"],
+                                 "arrived_at": pa.array([datetime(2026, 1, 1, tzinfo=timezone.utc)])}), path)
+        os.utime(path, (1000 + i, 1000 + i))
+    q = jobs.start_resumable_jump_alert(spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
+                                        max_files_per_trigger=1)
+    with pytest.raises(Exception, match="out of order"):
+        q.awaitTermination()
