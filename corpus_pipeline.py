@@ -21,11 +21,18 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows without an id stay."""
-    linked = jaccard_join.link_documents(docs.select("doc_id", "text"))
-    kept = linked.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    first = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.filter("doc_id is null")).select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Near copies share 80% of their five-word shingles.  Different texts under one id are different documents,
+    and those without an id come last in their group.  Texts without words stay, repeated rows once.
+    """
+    whole = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
+    rows = docs.withColumn("_digest", F.md5(whole))
+    linked = jaccard_join.link_documents(rows.select("doc_id", "_digest", "text"), width=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_digest")
+    alone = F.when(F.col("component").isNull(), F.col("_digest"))
+    kept = linked.groupBy("component", alone).agg(F.min(order)["_digest"].alias("_digest"))
+    return rows.join(kept, "_digest", "left_semi").dropDuplicates(["_digest"]).select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Exact join of documents whose word shingles have a Jaccard similarity of 0.9 or more.
-
-The join treats sets by size.  Small sets that reach the threshold differ by one element
-at most on each side, so all their subsets with one element less are enumerated, and equal
-subsets meet.  Large sets meet in inverted lists: with all shingles in one
-order, rare ones first, two similar sets share one of their first tenth.  Where
-enumeration ends is chosen by comparing its cost with that of the lists.
-
-No list is expanded into all its pairs.  A first scan proposes each set with
-the head of its size range in the list, and the links found join most copies
-into components.  A second scan proposes only pairs whose components still
-differ, and only where the rarer shingles that a set
-has before a shared one leave room for enough others in common.  Every proposed pair is confirmed on the whole sets.
+"""Exact join of documents by the Jaccard similarity of their word shingles.
+
+The join treats sets by size.  Small sets that reach the threshold differ by one
+element at most on each side, so all their subsets with one element less are
+enumerated, and equal subsets meet.  Large sets meet in inverted lists: with all
+shingles in one order, rare ones first, two sets of a similarity of 0.9 share one of
+their first tenth, and so on for other thresholds.  Where enumeration ends is chosen
+by comparing its cost with that of the lists.
+
+No list is expanded into all its pairs.  A first scan proposes each set with the head
+of its size range in the list, and the links found join most copies into components.
+A second scan proposes only pairs whose components still differ, and only where the
+rarer shingles that a set has before a shared one leave room for enough others in
+common.  Every proposed pair is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ from .columns import read
 from .components import components
 
 SHINGLE_WORDS = 3
-PERCENT = 90  # the least Jaccard similarity of a link
-ONE_CHANGE = 19  # up to this size, linked sets differ by one element at most on each side
+PERCENT = 90  # the least Jaccard similarity of a link, unless the caller gives another
 SKETCH_CELLS = 1 << 20
 MOST_BROADCAST = 1_000_000  # ids; more are joined by a shuffle
 SEEN_SETS = 200_000  # per task, to keep the shingles of exact copies only once
@@ -84,11 +84,17 @@ def _least_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _similar(a: int, b: int, common: int) -> bool:
-    return 100 * common >= PERCENT * (a + b - common)
+def one_change(percent: int) -> int:
+    """The largest size up to which similar sets differ by one element at most on each side."""
+    return -(-2 * percent // (100 - percent)) + 1
 
 
-def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
+def _least_shared(total, percent: int):
+    """How many elements similar sets share at least, if they have ``total`` together."""
+    return -(-percent * total // (100 + percent))
+
+
+def shingle_sets(docs: DataFrame, text: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
     """Each row of ``docs`` without its text, the hash ``node`` of its shingle set (null if empty), and the set.
 
     Copies of a set in one task carry its shingles once.
@@ -103,7 +109,7 @@ def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             nodes, sizes, contents, parities = [], [], [], []
             for value in batch.column(1):
-                found = shingles(value.as_py())
+                found = shingles(value.as_py(), width)
                 node = int(np.uint64(xxh3_64_intdigest(found.tobytes())).astype(np.int64)) if len(found) else None
                 nodes.append(node)
                 sizes.append(len(found))
@@ -145,13 +151,13 @@ def _cells(values: np.ndarray) -> np.ndarray:
     return (values % np.uint64(SKETCH_CELLS)).astype(np.int64)
 
 
-def _first_tenth(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _rarest(values: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The shingles that any similar set shares one of: the rarest, with ties by value."""
-    length = len(values) - -(-PERCENT * len(values) // 100) + 1
+    length = len(values) - -(-percent * len(values) // 100) + 1
     return np.lexsort((values, counts[_cells(values)]))[:length]
 
 
-def choose_boundary(sets: DataFrame, counts: np.ndarray) -> int:
+def choose_boundary(sets: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> int:
     """The largest set size whose subsets are enumerated.
 
     A subset costs one row.  A shingle in a list costs a row and a look at the sets that share it, for which
@@ -162,20 +168,20 @@ def choose_boundary(sets: DataFrame, counts: np.ndarray) -> int:
     @F.pandas_udf("double")
     def list_cost(column: pd.Series) -> pd.Series:
         found = [_unpacked(v) for v in column]
-        return pd.Series([float(np.maximum(1, counts[_cells(v)][_first_tenth(v, counts)] - usual).sum()) for v in found])
+        return pd.Series([float(np.maximum(1, counts[_cells(v)][_rarest(v, counts, percent)] - usual).sum()) for v in found])
 
-    small = sets.filter(F.col("n_shingles") <= ONE_CHANGE)
+    small = sets.filter(F.col("n_shingles") <= one_change(percent))
     cost = {r[0]: (r[1], r[2]) for r in small.groupBy("n_shingles").agg(F.count(F.lit(1)), F.sum(list_cost("shingles"))).collect()}
 
     def total(boundary: int) -> float:
         # sets near the boundary need both, to meet those beyond it
-        return sum(n * (size + 1) * (size <= boundary) + lists * (100 * size >= PERCENT * (boundary + 1))
+        return sum(n * (size + 1) * (size <= boundary) + lists * (100 * size >= percent * (boundary + 1))
                    for size, (n, lists) in cost.items())
 
-    return min(range(ONE_CHANGE + 1), key=total)
+    return min(range(one_change(percent) + 1), key=total)
 
 
-def postings(sets: DataFrame, counts: np.ndarray, boundary: int) -> DataFrame:
+def postings(sets: DataFrame, counts: np.ndarray, boundary: int, percent: int = PERCENT) -> DataFrame:
     """Rows (token, position, size, node): every subset or list in which a set can meet a similar one.
 
     ``position`` tells how many rarer shingles the set has.
@@ -186,8 +192,8 @@ def postings(sets: DataFrame, counts: np.ndarray, boundary: int) -> DataFrame:
             tokens, positions = [], []
             for value in batch.column(2):
                 found, own = _unpacked(value.as_buffer()), []
-                if 100 * len(found) >= PERCENT * (boundary + 1):
-                    own.append(_mixed(found[_first_tenth(found, counts)]))
+                if 100 * len(found) >= percent * (boundary + 1):
+                    own.append(_mixed(found[_rarest(found, counts, percent)]))
                     positions.append(np.arange(len(own[0])))
                 if len(found) <= boundary:
                     parts = _mixed(found + np.uint64(1))
@@ -204,9 +210,9 @@ def postings(sets: DataFrame, counts: np.ndarray, boundary: int) -> DataFrame:
     return sets.select("node", "n_shingles", "shingles").mapInArrow(post, LIST_DDL)
 
 
-def _can_link(size: int, position: int, other: int, other_position: int) -> bool:
+def _can_link(size: int, position: int, other: int, other_position: int, percent: int) -> bool:
     """Whether two sets can be similar if the shingle at these positions is the first they share."""
-    shared = -(-PERCENT * (size + other) // (100 + PERCENT))
+    shared = _least_shared(size + other, percent)
     return size - position >= shared and other - other_position >= shared
 
 
@@ -214,7 +220,7 @@ def _lists(rows: DataFrame) -> DataFrame:
     return rows.repartition("token").sortWithinPartitions(*LIST)
 
 
-def shared_lists(rows: DataFrame) -> DataFrame:
+def shared_lists(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The postings whose token has another one, each with a ``head`` it may be similar to, or null.
 
     A list is read as a stream.  Its first set is a head, and so is any whose size is far from all heads; they are
@@ -237,10 +243,10 @@ def shared_lists(rows: DataFrame) -> DataFrame:
             for t, position, size, node in zip(*kept.tolist()):
                 if t != token:
                     token, heads = t, []
-                near = [h for h in heads if 100 * min(size, h[0]) >= PERCENT * max(size, h[0])]
+                near = [h for h in heads if 100 * min(size, h[0]) >= percent * max(size, h[0])]
                 if not near:
                     heads.append((size, position, node))
-                found.append(next((h[2] for h in near if h[2] != node and _can_link(size, position, h[0], h[1])), None))
+                found.append(next((h[2] for h in near if h[2] != node and _can_link(size, position, h[0], h[1], percent)), None))
             return pa.RecordBatch.from_arrays([*map(pa.array, kept), pa.array(found, pa.int64())], [*LIST, "head"])
 
         for batch in batches:
@@ -254,7 +260,7 @@ def shared_lists(rows: DataFrame) -> DataFrame:
     return _lists(rows).mapInArrow(scan, f"{LIST_DDL}, head long")
 
 
-def pairs_across(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def pairs_across(rows: DataFrame, labels: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs in a list that can be similar and whose components differ.
 
     Lists of one component, such as those of large groups of copies, are left out before any list is read.
@@ -273,7 +279,7 @@ def pairs_across(rows: DataFrame, labels: DataFrame) -> DataFrame:
                     if t != token:
                         token, places = t, {}
                     for (other, other_position), members in places.items():
-                        if _can_link(size, position, other, other_position):
+                        if _can_link(size, position, other, other_position, percent):
                             for own, nodes in members.items():
                                 if own != component:
                                     yield from ((m, node) for m in nodes)
@@ -287,7 +293,7 @@ def pairs_across(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return _lists(named).mapInArrow(scan, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets are similar.
 
     Parity bits, a hundredth of the sets in size, first rule out nearly all pairs that are not.
@@ -297,9 +303,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def possible(n: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-        # of n elements in both sets together, similar sets share this many at least
-        shared = -(-PERCENT * n // (100 + PERCENT))
-        return pd.Series([_least_difference(x, y) for x, y in zip(a, b)], dtype="int64") <= n - 2 * shared
+        least = pd.Series([_least_difference(x, y) for x, y in zip(a, b)], dtype="int64")
+        return least <= n - 2 * _least_shared(n, percent)
 
     small = sets.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
     joined = (pairs.join(small.toDF("_a", "n_a", "parity_a"), F.col("a") == F.col("_a"))
@@ -319,7 +324,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for x, y in zip(a, b):
             x, y = _unpacked(x), _unpacked(y)
             both = np.sort(np.concatenate([x, y]), kind="stable")
-            result.append(_similar(len(x), len(y), int((both[1:] == both[:-1]).sum())))
+            result.append(int((both[1:] == both[:-1]).sum()) >= _least_shared(len(both), percent))
         return pd.Series(result, dtype=bool)
 
     left, right = own.toDF("_a", "set_a"), own.toDF("_b", "set_b")
@@ -327,27 +332,33 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.filter(similar("set_a", "set_b")).select("a", "b")
 
 
-def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row of ``docs`` without its text, with ``n_shingles`` and ``component_id`` (columns of these names are replaced).
+def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
+                   percent: int = PERCENT) -> DataFrame:
+    """Each row of ``docs`` without its text, with ``n_shingles``, ``component_id`` and ``component`` (columns of these names are replaced).
 
-    ``component_id`` is the smallest ``doc_id`` among all rows that links lead to.  Words are compared with
+    Rows link whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` (1 to 99) or more.
+    ``component_id`` is the smallest ``doc_id`` among all rows that links lead to; ``component`` is the same
+    number for exactly these rows, also where different rows share an id, and null without words.  Words are compared with
     A-Z in lower case.  Null, empty and blank texts have no shingles and link with nothing, not even each other.
     Rows without a ``doc_id`` link like others; a component of such rows alone has a null id.
     """
+    if not 0 < percent < 100:
+        raise ValueError(f"The similarity must be between 1 and 99 percent, not {percent}.")
     spark = docs.sparkSession
-    docs = docs.drop("n_shingles", "component_id")
+    docs = docs.drop("n_shingles", "component_id", "component")
     path = new_run_dir(spark, "shingle-sets")
-    shingle_sets(docs, text).write.parquet(path)
+    shingle_sets(docs, text, width).write.parquet(path)
     rows = spark.read.parquet(path)
     sets = rows.filter("shingles is not null")
 
     counts = frequencies(sets)
-    shared_lists(postings(sets, counts, choose_boundary(sets, counts))).write.parquet(f"{path}-lists")
+    boundary = choose_boundary(sets, counts, percent)
+    shared_lists(postings(sets, counts, boundary, percent), percent).write.parquet(f"{path}-lists")
     posted = spark.read.parquet(f"{path}-lists")
     heads = posted.filter("head is not null").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    near = confirmed(heads, sets)
+    near = confirmed(heads, sets, percent)
     first = components(near)
-    across = confirmed(pairs_across(posted, first), sets)
+    across = confirmed(pairs_across(posted, first, percent), sets, percent)
     found = components(across.unionByName(first.toDF("a", "b")))
 
     named = rows.select("_row", "node", "n_shingles").join(found.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left") \
@@ -356,9 +367,10 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .agg(F.min(F.col("_row")[doc_id]).alias("_smallest"))
     joined = named.join(smallest, F.col("_component") == F.col("_c"), "left")
     own = F.when(F.col("_component").isNull(), F.col("_row")[doc_id]).otherwise(F.col("_smallest"))
-    return joined.select("_row.*", "n_shingles", own.alias("component_id"))
+    return joined.select("_row.*", "n_shingles", own.alias("component_id"), F.col("_component").alias("component"))
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Shingle count and component of every document."""
-    return link_documents(read(spark, base, "documents").select("doc_id", "text"))
+    linked = link_documents(read(spark, base, "documents").select("doc_id", "text"))
+    return linked.select("doc_id", "n_shingles", "component_id")

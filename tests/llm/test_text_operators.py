@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorflow.llm import (chat_templates, decontamination, jaccard_join, language_id, main_text, packing, private_data,
                             quality_rules, token_files, url_filters)
 from sensorflow.llm.word_ids import WordEncoder, default_tokenizer
@@ -88,6 +89,48 @@ def test_near_copies(docs):
     assert got == Counter([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 7), (7, 7), (None, None), (8, 8), (9, 9), (10, 10)])
 
 
+def linked_by_pairs(texts: list[str], width: int, percent: int) -> list[int]:
+    """The smallest index each text is linked to, from all pairs."""
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))})
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= percent * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 50)])
+def test_near_copies_equal_all_pairs(spark, width, percent):
+    # made up: texts of all lengths, with few changed words and cut ends, from few words so that shingles repeat
+    random, texts = np.random.default_rng(5), []
+    for length in [1, 2, 3, 5, 8, 11, 12, 20, 21, 22, 23, 30, 45, 60, 90, 200]:
+        first = [f"w{i}" for i in random.integers(0, 400, length)]
+        for changes in (0, 1, 1, 2, 3, 5):
+            own = list(first)
+            for at in random.integers(0, length, changes):
+                own[at] = f"w{random.integers(0, 400)}"
+            texts.append(" ".join(own[random.integers(0, 2):] or own))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows, width=width, percent=percent).collect()}
+    assert [got[i] for i in range(len(texts))] == linked_by_pairs(texts, width, percent)
+
+
+def test_pipeline_keeps_one_of_each_group(spark):
+    # made up: one word in 50 changed, an id used twice, and rows without an id
+    words = [f"w{i}" for i in range(50)]
+    near, other = " ".join(words[:20] + ["new"] + words[21:]), " ".join(reversed(words))
+    rows = [(1, " ".join(words)), (2, near), (2, other), (None, near), (None, "quite another text"), (5, None), (5, None), (6, " ")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, component string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(
+        [rows[0], rows[2], rows[4], (5, None), (6, " ")])
+
+
 def test_benchmark_passages_allow_changed_words(spark, docs):
     words = BASE.split()
     words[4], words[9] = "new", "moves"
