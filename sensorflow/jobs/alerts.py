@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts
+from ..sources.tables import load
 from .common import READINGS_SQL, reading_table, seq_chunking, topic_table, with_readings, with_topic_readings
 
 
@@ -107,3 +108,17 @@ def event_timer(spark: SparkSession, base: str) -> DataFrame:
 
 
 EVENT_TIMER_SQL = with_readings("SELECT DISTINCT id, (ts + 10) * 1000 AS fire_ms FROM readings")
+
+
+def alarm_limit_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every reading above the alarm limit that its sensor had when it arrived: seq, id, temperature, limit."""
+    return alerts.limit_alerts(reading_table(spark, base), load(spark, base, "sensor_settings"))
+
+
+ALARM_LIMIT_ALERTS_SQL = with_readings("""
+SELECT * FROM (
+  SELECT seq, id, temperature, coalesce((
+    SELECT arg_max({'v': CASE WHEN s.op = 'put' THEN s.value END}, s.seq) FROM sensor_settings s
+    WHERE s.id = r.id AND s.name = 'alarm_high' AND s.op IN ('put', 'remove') AND s.set_at <= r.arrived_at).v, 30.0) AS "limit"
+  FROM readings r) AS l
+WHERE NOT isnan(temperature) AND NOT isnan("limit") AND temperature > "limit" """)

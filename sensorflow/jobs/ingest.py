@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from ..sources.collection import number_in_order
 from ..sources.readings import quarantine, topic_quarantine as bad_messages
 from ..sources.tables import load
@@ -59,3 +61,23 @@ TOPIC_QUARANTINE_SQL = f"""
 SELECT "partition", "offset", value FROM sensor_messages m
 WHERE topic = 'sensor' AND NOT EXISTS (
   SELECT 1 FROM ({TOPIC_READINGS_SQL}) AS r WHERE r."partition" = m."partition" AND r."offset" = m."offset")"""
+
+
+def archive(readings: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every distinct reading (id, ts, temperature) of both feeds once, with the number of its deliveries."""
+    columns = ["id", "ts", "temperature"]
+    return readings.select(columns).unionByName(messages.select(columns)).groupBy(columns).agg(F.count(F.lit(1)).alias("deliveries"))
+
+
+def reading_archive(spark: SparkSession, base: str) -> DataFrame:
+    """One typed table of all readings from the line feed and the topic, however often each was delivered."""
+    path = new_run_dir(spark, "reading_archive")
+    archive(reading_table(spark, base), topic_table(spark, base)).write.parquet(path)
+    return spark.read.schema("id string, ts long, temperature double, deliveries long").parquet(path)
+
+
+READING_ARCHIVE_SQL = f"""
+SELECT id, ts, temperature + 0.0 AS temperature, count(*) AS deliveries
+FROM (SELECT id, ts, temperature FROM ({READINGS_SQL}) AS r
+      UNION ALL SELECT id, ts, temperature FROM ({TOPIC_READINGS_SQL}) AS m) AS u
+GROUP BY id, ts, temperature + 0.0"""

@@ -141,3 +141,21 @@ def event_timers(readings: DataFrame, delay_s: int = 10, key: str = "id") -> Dat
     ``fire_ms`` is null where 64 bits cannot hold it."""
     fire_ms = F.try_multiply(F.try_add(F.col("ts"), F.lit(delay_s)), F.lit(1000))
     return readings.select(key, fire_ms.alias("fire_ms")).distinct()
+
+
+def limit_alerts(readings: DataFrame, settings: DataFrame, name: str = "alarm_high", default: float = 30.0) -> DataFrame:
+    """Readings above their sensor's own limit as the settings log had it when they arrived: seq, id, temperature, limit.
+
+    Of the changes of setting ``name`` up to a reading's arrival, the one with the highest seq decides.  Removed, null
+    and missing limits are ``default``.  Both tables are put in one order of time, changes first, and scanned once.
+    """
+    put = F.when(F.col("op") == "put", F.col("value"))
+    changes = settings.filter((F.col("name") == name) & F.col("op").isin("put", "remove") & F.col("set_at").isNotNull()
+                              & F.col("id").isNotNull())
+    changes = changes.select("id", (2 * F.unix_micros("set_at")).alias("_at"), F.struct("seq", put.alias("value")).alias("_change"))
+    timed = readings.select("id", (2 * F.unix_micros("arrived_at") + 1).alias("_at"), "seq", "temperature")
+    both = timed.unionByName(changes, allowMissingColumns=True)
+    scanned = ordered_scan(both, ["id"], "_at", prefix={"_newest": Prefix("max", "_change")})
+    limit = F.coalesce("_newest.value", F.lit(default))
+    above = ~F.isnan("temperature") & ~F.isnan("limit") & (F.col("temperature") > F.col("limit"))
+    return scanned.filter("_change is null").select("seq", "id", "temperature", limit.alias("limit")).filter(above)

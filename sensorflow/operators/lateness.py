@@ -30,18 +30,21 @@ def to_ms(ts: str | Column) -> Column:
     return (F.col(ts) if isinstance(ts, str) else ts).cast("decimal(20,0)") * F.lit(1000)
 
 
-def with_watermark_ms(readings: DataFrame, delay_ms: int = 2000, order: str = "seq", chunking=None) -> DataFrame:
+def with_watermark_ms(readings: DataFrame, delay_ms: int = 2000, order: str = "seq", chunking=None,
+                      earlier: int | None = None) -> DataFrame:
     """Add ``wm_ms``, a decimal: the greatest event time (ts * 1000) among all
-    earlier readings, minus ``delay_ms``; null for the first reading."""
+    earlier readings, minus ``delay_ms``; null for the first reading.
+    ``earlier`` is the greatest ts of readings that came before the table."""
     scanned = ordered_scan(readings, [], order, prefix={
         "_max_before": Prefix("max", "ts", inclusive=False)}, chunking=chunking)
-    return scanned.withColumn("wm_ms", to_ms("_max_before") - F.lit(delay_ms)).drop("_max_before")
+    greatest = F.greatest("_max_before", F.lit(earlier).cast("long"))
+    return scanned.withColumn("wm_ms", to_ms(greatest) - F.lit(delay_ms)).drop("_max_before")
 
 
 def classify_lateness(readings: DataFrame, size: int = 15, delay_ms: int = 2000, lateness_ms: int = 60000,
-                      order: str = "seq", chunking=None) -> DataFrame:
+                      order: str = "seq", chunking=None, earlier: int | None = None) -> DataFrame:
     """Add window_start, wm_ms and ``class`` (on_time, late, too_late) to every reading."""
-    marked = with_watermark_ms(readings, delay_ms, order, chunking)
+    marked = with_watermark_ms(readings, delay_ms, order, chunking, earlier)
     last = to_ms("ts") + (F.lit(size) - F.pmod("ts", F.lit(size))) * 1000 - 1
     wm = F.col("wm_ms")
     cls = (F.when(wm.isNull() | (wm < last), F.lit(ON_TIME))

@@ -12,6 +12,8 @@ session's shared folder and return the output read back as a table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,45 +251,6 @@ def keyed_process_stream(stream: DataFrame, key: str, order: str, clock: str, ma
         KeyedProcessRunner(make_process, key, order, clock, names), schema, "Append", "EventTime")
 
 
-LATE_ROW_SCHEMA = "seq long, arrived_at timestamp, id string, ts long, temperature double, _nan boolean"
-
-
-def late_rows_stream(stream: DataFrame, size: int = 15, delay: str = "2 seconds",
-                     lateness_ms: int = 60000) -> DataFrame:
-    """Readings of a stream that come too late for their event-time window,
-    unchanged: the window's last millisecond plus the allowed lateness is
-    already behind the watermark (the greatest event time of earlier
-    micro-batches minus ``delay``).
-
-    With one reading per micro-batch this is exactly the per-reading rule of
-    ``lateness.late_rows``; with larger micro-batches the watermark moves per
-    batch, as Structured Streaming defines it.
-    """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    marked = stream.select("seq", "arrived_at", "id", "ts", "temperature",
-                           F.timestamp_seconds("ts").alias("_event_time")).withWatermark("_event_time", delay)
-
-    def too_late(key, frames, state):
-        wm = state.getCurrentWatermarkMs()
-        for frame in frames:
-            start = frame["ts"] - frame["ts"] % size
-            last = (start + size) * 1000 - 1
-            late = frame[wm >= last + lateness_ms]
-            if len(late):
-                out = late[["seq", "arrived_at", "id", "ts", "temperature"]].copy()
-                # NaN would turn into null on the way back; it travels as a flag
-                out["_nan"] = out["temperature"].isna()
-                yield out
-        yield pd.DataFrame(columns=["seq", "arrived_at", "id", "ts", "temperature", "_nan"])
-
-    rows = marked.groupBy("id").applyInPandasWithState(too_late, LATE_ROW_SCHEMA, "unused int", "append",
-                                                       GroupStateTimeout.NoTimeout)
-    return rows.select("seq", "arrived_at", "id", "ts",
-                       F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("temperature")).alias("temperature"))
-
-
 def settings_map_stream(log: DataFrame) -> DataFrame:
     """(id, seq, settings) after every micro-batch of a settings log stream;
     the row with the greatest seq per id is its current map."""
@@ -295,3 +258,60 @@ def settings_map_stream(log: DataFrame) -> DataFrame:
 
     return log.select("seq", "id", "op", "name", "value").groupBy("id").transformWithState(
         SettingsMap(), "id string, seq long, settings map<string,double>", "Append", "None")
+
+
+# --------------------------------------------------------------------------
+# streams whose last results wait for the clock
+
+
+END_MARK = datetime(2200, 1, 1, tzinfo=timezone.utc)
+READING = "seq long, arrived_at timestamp, id string, ts long, temperature double"
+
+
+def run_to_close(spark: SparkSession, name: str, stream: DataFrame, build: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Append ``build(stream)`` to a table until the input ends, then close what still waits for the arrival clock.
+
+    A stop only pauses such a stream.  The end of the input is a reading without an id, far in the future, that
+    arrives by a source of its own: it moves the clock past every open window and pending deadline.
+    """
+    run = new_run_dir(spark, name)
+    marks = f"{run}/marks"
+    spark.createDataFrame([], READING).write.parquet(marks)
+    both = stream.select("seq", "arrived_at", "id", "ts", "temperature").unionByName(spark.readStream.schema(READING).parquet(marks))
+    for ended in (False, True):
+        if ended:
+            mark = spark.createDataFrame([(None, END_MARK, None, None, float("nan"))], READING)
+            mark.coalesce(1).write.mode("append").parquet(marks)
+        _run_to_end(build(both).writeStream.format("parquet").outputMode("append")
+                    .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/out"))
+    return spark.read.schema(schema).parquet(f"{run}/out").filter("id is not null")
+
+
+def window_totals_stream(stream: DataFrame, size: str = "15 seconds") -> DataFrame:
+    """(id, window_end_ms, count, temperature): readings and their sum per window of the arrival clock, once it is over."""
+    timed = stream.withWatermark("arrived_at", "0 seconds")
+    totals = timed.groupBy("id", F.window("arrived_at", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("temperature").alias("temperature"))
+    return totals.select("id", F.unix_millis("w.end").alias("window_end_ms"), "count", "temperature")
+
+
+STATUS = "id string, count long, avgTemp double, last_ts long, last_temp double"
+
+
+def start_sensor_status(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count, mean and latest reading per sensor of parsed topic messages; every micro-batch writes the rows it changed."""
+    latest = F.max_by(F.struct("ts", "temperature"), F.struct("kafka_ts", "partition", "offset"))
+    status = messages.groupBy("id").agg(F.count(F.lit(1)).alias("count"), F.avg("temperature").alias("avgTemp"), latest.alias("r"))
+    rows = status.select("id", "count", "avgTemp", F.col("r.ts").alias("last_ts"), F.col("r.temperature").alias("last_temp"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", _require(checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def current_status(spark: SparkSession, out: str) -> DataFrame:
+    """Each sensor's row of the last micro-batch that changed it."""
+    changes = spark.read.schema(f"{STATUS}, batch long").parquet(out)
+    return changes.groupBy("id").agg(F.max_by(F.struct("count", "avgTemp", "last_ts", "last_temp"), "batch").alias("r")).select("id", "r.*")

@@ -228,8 +228,8 @@ def _micros(ts: datetime) -> int:
 
 
 def _timer_ms(deadline_us: int) -> int:
-    # the first millisecond at or after the deadline
-    return -(-deadline_us // 1000)
+    # the first millisecond after the deadline, as a row that arrives right at it still counts
+    return deadline_us // 1000 + 1
 
 
 class KeyedProcessRunner(StatefulProcessor):
@@ -289,7 +289,7 @@ class KeyedProcessRunner(StatefulProcessor):
         ctx = self._context(key)
         before = set(ctx._registered)
         proc = self.make_process()
-        limit = EPOCH + timedelta(milliseconds=expiredTimerInfo.getExpiryTimeInMs() + 1)
+        limit = EPOCH + timedelta(milliseconds=expiredTimerInfo.getExpiryTimeInMs())
         for when in ctx._due(limit):
             ctx.time = when
             yield from self._emit(proc.on_timer(when, ctx))

@@ -224,32 +224,36 @@ def test_keyed_process_stream_equals_batch(spark, base, scratch):
     _same(got, want)
 
 
-def test_late_rows_stream_one_reading_per_batch(spark, scratch):
+@pytest.mark.parametrize("files", [9, 4, 1])
+def test_event_time_streams_whatever_the_batches(spark, scratch, files):
     import pyarrow as pa
 
     from datetime import datetime, timezone
     from sensorflow.operators import lateness
+    from sensorflow.streaming import event_time
 
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    times = [1000, 1006, 1003, 1007, 1001, 1066, 1004, 1067, 1002]
-    src = os.path.join(scratch, "in")
+    # made-up readings: one late twice for its window, one too late, windows of another sensor, one far ahead at the end
+    times = [("k", 1000), ("j", 1006), ("k", 1003), ("k", 1022), ("k", 1001), ("k", 1002), ("k", 1090), ("j", 1004), ("k", 1091)]
+    lines = pa.table({"seq": range(1, 10), "line": [f"{s},{t},{'NaN' if i == 8 else 20.5 - i}" for i, (s, t) in enumerate(times)],
+                      "arrived_at": pa.array([epoch + timedelta(seconds=2000 + i) for i in range(9)], type=pa.timestamp("us", tz="UTC"))})
+    src, out, size = os.path.join(scratch, "in"), os.path.join(scratch, "out"), -(-9 // files)
     os.makedirs(src)
-    for i, t in enumerate(times):  # made-up readings of one sensor, one file each
-        temp = "NaN" if i == 8 else f"{i}.5"
-        pq.write_table(pa.table({"seq": [i + 1], "arrived_at": pa.array([epoch + timedelta(seconds=2000 + i)],
-                                                                        type=pa.timestamp("us", tz="UTC")),
-                                 "line": [f"k,{t},{temp}"]}), os.path.join(src, f"part-{i:03d}.parquet"))
-        # streams take files by modification time
-        os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
-    stream = jobs.reading_stream(spark, src, max_files_per_trigger=1)
-    out = os.path.join(scratch, "out")
-    q = jobs.late_rows_stream(stream).writeStream.format("parquet") \
-        .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start(out)
-    q.awaitTermination()
-    got = spark.read.schema("seq long, arrived_at timestamp, id string, ts long, temperature double").parquet(out)
-    batch = readings(spark.read.schema("seq long, arrived_at timestamp, line string").parquet(src))
-    _same(got, lateness.late_rows(batch))
-    assert [r.seq for r in got.collect()] == [9]
+    for i in range(files):
+        path = os.path.join(src, f"part-{i:03d}.parquet")
+        pq.write_table(lines.slice(i * size, size), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))  # streams take files by modification time
+        if i % 2 or i == files - 1:  # stops and starts again
+            stream = jobs.reading_stream(spark, src, max_files_per_trigger=1)
+            event_time.start_coldest_windows(stream, out, os.path.join(scratch, "ckpt")).awaitTermination()
+            event_time.start_late_rows(stream, out + "2", os.path.join(scratch, "ckpt2")).awaitTermination()
+    batch = readings(spark.read.schema("seq long, arrived_at timestamp, line string").parquet(src)).persist()
+    for folder in (out, out + "2"):
+        _same(event_time.late_rows(spark, folder).drop("window_start"), lateness.late_rows(batch))
+    assert [r.seq for r in event_time.late_rows(spark, out).collect()] == [8]
+    _same(event_time.final_windows(spark, out), lateness.coldest_final(batch).drop("window_end"))
+    open_windows = "window_start = 1080"  # fires only at the end of the input
+    _same(event_time.emissions(spark, out), lateness.coldest_with_lateness(batch).drop("window_end").filter(f"not {open_windows}"))
 
 
 def test_settings_map_stream(spark, base, scratch):
