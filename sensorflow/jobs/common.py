@@ -26,17 +26,9 @@ def reading_table(spark: SparkSession, base: str) -> DataFrame:
     return readings(lines(spark, base))
 
 
-def line_count(spark: SparkSession, base: str) -> int:
-    """Number of raw lines, an upper bound of the readings (answered from Parquet footers)."""
-    return lines(spark, base).count()
-
-
 def seq_chunking(spark: SparkSession, base: str, rows_per_chunk: int | None = None):
-    """Chunking of arrival order, sized from the raw lines: a count from the
-    Parquet footers, then, only if more than one chunk is needed, a scan of
-    the seq column for its range."""
-    raw = lines(spark, base)
-    return chunk_column(raw, "seq", rows_per_chunk, rows_at_most=raw.count())
+    """Chunking of arrival order, sized from the seq column of the raw lines."""
+    return chunk_column(lines(spark, base), "seq", rows_per_chunk)
 
 
 def topic_table(spark: SparkSession, base: str, topic: str = "sensor") -> DataFrame:

@@ -275,10 +275,7 @@ def reduce_with(df: DataFrame, key: str, order: str, value_cols: list[str],
     local fold)``.  Otherwise each key is folded in one task.
     """
     value_fields = [df.schema[c] for c in value_cols]
-    if associative:
-        chunk_expr, n_chunks = chunking or chunk_column(df, order, rows_per_chunk)
-    else:
-        chunk_expr, n_chunks = F.lit(0).cast("long"), 1
+    chunk_expr = (chunking or chunk_column(df, order, rows_per_chunk))[0] if associative else F.lit(0).cast("long")
     d = df.select(order, key, *value_cols).withColumn(CHUNK, chunk_expr)
     d = d.repartition(key, CHUNK).sortWithinPartitions(key, CHUNK, order)
     local_schema = T.StructType([df.schema[order], df.schema[key], T.StructField(CHUNK, T.LongType()),
@@ -309,7 +306,7 @@ def reduce_with(df: DataFrame, key: str, order: str, value_cols: list[str],
             yield _batch([pending], local_arrow)
 
     local = d.mapInArrow(local_fold, schema=local_schema)
-    if n_chunks == 1:
+    if not associative:
         return local.select(order, key, *value_cols)
 
     carry_schema = T.StructType([df.schema[key], T.StructField(CHUNK, T.LongType()),

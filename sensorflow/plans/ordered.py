@@ -23,8 +23,8 @@ bounded whatever the skew:
    summary moves.
 
 The prefix aggregates are associative (count, sum, max, min, also on
-structs), so the combined values are the exact running values.  When the
-whole table fits in one chunk, steps 2 to 4 are skipped.
+structs), so the combined values are the exact running values.  The plan is the
+same at every size; a small table has one chunk and nothing to carry in.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ CHUNK = "_chunk"
 
 # Upper bound of rows per chunk of the whole table; a key's share of a chunk
 # is never more than this, so it bounds the work of every window task.
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
+DEFAULT_ROWS_PER_CHUNK = 250_000
 
 
 @dataclass(frozen=True)
@@ -67,26 +67,20 @@ def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def chunk_column(df: DataFrame, order, rows_per_chunk: int | None = None, rows_at_most: int | None = None):
+def chunk_column(df: DataFrame, order, rows_per_chunk: int | None = None):
     """Return ``(column, n_chunks)``: a chunk number that grows with ``order``
     (an integral column, by name or expression) and holds about
     ``rows_per_chunk`` rows of the whole table.
 
-    It runs one small aggregate over the order column, unless
-    ``rows_at_most``, a known upper bound of the row count, already fits in
-    one chunk.  Chunks are ranges of equal width; rows with equal order values
+    It runs one small aggregate over the order column.  Chunks are ranges of equal width; rows with equal order values
     always share a chunk.  The width follows from where the middle 98% of the
     rows lie, so a few odd values add chunks of their own and widen no other.
     """
     rows_per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    if rows_at_most is not None and rows_at_most <= rows_per_chunk:
-        return F.lit(0).cast("long"), 1
     value = _c(order).cast("long")
     stats = df.agg(F.percentile_approx(value, [0.01, 0.99]).alias("middle"), F.count(value).alias("n")).first()
-    n_chunks = -(-stats["n"] // rows_per_chunk)
-    if n_chunks <= 1:
-        return F.lit(0).cast("long"), 1
-    low, high = stats["middle"]
+    n_chunks = max(1, -(-stats["n"] // rows_per_chunk))
+    low, high = stats["middle"] or (0, 0)
     width = max(1, 100 * (high - low) // (98 * n_chunks))
     # decimal arithmetic: the offset may exceed 64 bits
     offset = F.floor((value.cast("decimal(21,0)") - F.lit(low).cast("decimal(21,0)")) / F.lit(width))
@@ -125,13 +119,11 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
     prefix = prefix or {}
     history = history or {}
     order = [order] if isinstance(order, str) else list(order)
-    chunk_expr, n_chunks = chunking or chunk_column(df, chunk_on if chunk_on is not None else order[0],
+    chunk_expr, _ = chunking or chunk_column(df, chunk_on if chunk_on is not None else order[0],
                                                     rows_per_chunk)
     part = list(keys) + [CHUNK]
-    d = df.withColumn(CHUNK, chunk_expr)
-    if n_chunks > 1:
-        # one explicit exchange that the local window and the chunk summary share
-        d = d.repartition(*[F.col(c) for c in part])
+    # one explicit exchange that the local window and the chunk summary share
+    d = df.withColumn(CHUNK, chunk_expr).repartition(*[F.col(c) for c in part])
     base = d
     # with no lookback beyond one row, chunk totals and tails are plain
     # aggregates over the shared exchange (no second sort of the chunk)
@@ -151,24 +143,12 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
             d = d.withColumn(tmp[name][1], agg(value).over(before))
     for name, spec in history.items():
         d = d.withColumn(f"_hist_{name}", F.collect_list(_c(spec.value)).over(w.rowsBetween(-spec.k, -1)))
-        if n_chunks > 1 and not aggregate_summary:
+        if not aggregate_summary:
             d = d.withColumn(f"_tail_{name}",
                              F.collect_list(_c(spec.value)).over(w.rowsBetween(-(spec.k - 1), 0)))
-    if n_chunks > 1 and not aggregate_summary:
+    if not aggregate_summary:
         d = d.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
 
-    if n_chunks == 1:
-        out = d
-        for name, spec in prefix.items():
-            src = tmp[name][0] if spec.inclusive else tmp[name][1]
-            col = F.col(src)
-            if spec.kind == "count":
-                col = F.coalesce(col, F.lit(0)).cast("long")
-            out = out.withColumn(name, col)
-        for name in history:
-            out = out.withColumn(name, F.col(f"_hist_{name}"))
-        return _drop_scratch(out, df, prefix, history)
-
     # per-chunk summary: totals and tails (the chunk's last values)
     if aggregate_summary:
         last_by = F.struct(*[F.col(o) for o in order])
