@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import History, Prefix, chunk_column, ordered_scan
+from ..plans.ordered import History, Prefix, ordered_scan
 
 
 def window_start(ts: str | Column, size: int) -> Column:
@@ -115,7 +115,7 @@ def sliding_window_avg(readings: DataFrame, size: int = 15, slide: int = 5, key:
     return agg.select(key, "window_start", window_end(size), "count", "avg_temp")
 
 
-def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", rows_per_chunk=None) -> DataFrame:
+def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", slice_s: int = 250_000) -> DataFrame:
     """Per key, sessions of readings sorted by ts: a new session starts where
     ts exceeds the previous ts by more than ``gap`` seconds.
     Returns id, session_start (first ts), session_end (last ts + gap), count.
@@ -124,8 +124,8 @@ def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", ro
     ordered scans run over distinct instants and never sort a key's rows.
     """
     instants = readings.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("_k"))
-    # sized from the readings themselves: a scan without a shuffle
-    chunking = chunk_column(readings, "ts", rows_per_chunk)
+    # one row per key and second, so slices of time bound the rows of a chunk
+    chunking = F.expr(f"ts div {slice_s}"), None
     prev = ordered_scan(instants, [key], "ts", history={"_prev": History("ts", 1)}, chunking=chunking)
     starts = prev.withColumn(
         "_start_here", F.when((F.size("_prev") == 0) | (F.col("ts") - F.get("_prev", 0) > gap), F.col("ts")))
