@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from .columns import let, read, words
 
-# Insults; a text that uses one counts as abusive.
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+# Abusive words by language, whole or as word beginnings; learned from labelled texts.
+INSULTS = {"en": ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]}
+INSULT_BEGINNINGS = {"de": ["achkeit", "achlich"], "es": ["boco", "bomente"], "fr": ["réeux", "réê"]}
+LETTER = r"[\p{L}\p{M}]"
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,10 @@ RULES = (
     Rule("duplicate_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
     Rule("capitals", lambda m: 2 * m("n_capitals") > m("word_chars")),
     Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 30 * m("n_words"))),
-    Rule("insults", lambda m: m("n_insults") > 0),
+    Rule("insults", lambda m: (m("n_insults") > 0) & (100 * m("n_insults") >= m("n_letter_words"))),
 )
 BASE = Policy("base", ("few_words", "repeated_words"))
-STANDARD = Policy("standard-1", tuple(r.name for r in RULES))
+STANDARD = Policy("standard-2", tuple(r.name for r in RULES))
 
 
 def mask(policy: Policy, rules: tuple[Rule, ...] = RULES) -> int:
@@ -105,8 +107,10 @@ def measurements(text: Column) -> dict[str, Column]:
 
     def insults(lower: Column) -> Column:
         # plain searches first: few texts need the regular expression
-        present = reduce(lambda a, b: a | b, [F.contains(lower, F.lit(w)) for w in INSULTS])
-        return F.when(present, F.regexp_count(lower, F.lit(rf"\b(?:{'|'.join(INSULTS)})\b"))).otherwise(0)
+        whole, begin = sum(INSULTS.values(), []), sum(INSULT_BEGINNINGS.values(), [])
+        present = reduce(lambda a, b: a | b, [F.contains(lower, F.lit(w)) for w in whole + begin])
+        pattern = rf"(?<!{LETTER})(?:(?:{'|'.join(whole)})(?!{LETTER})|{'|'.join(begin)})"
+        return F.when(present, F.regexp_count(lower, F.lit(pattern))).otherwise(0)
 
     return {
         "words": let(words(text), of_words),
@@ -114,6 +118,7 @@ def measurements(text: Column) -> dict[str, Column]:
         "n_symbols": of_class("[#*$%&|<>]+"),
         "n_capitals": of_class(r"\p{Lu}+"),
         "n_insults": let(F.lower(text), insults),
+        "n_letter_words": F.regexp_count(text, F.lit(f"{LETTER}++")),
     }
 
 
@@ -130,7 +135,8 @@ def ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
         x["n_symbols"].cast("long").alias("n_symbols"),
         (x["lines"]["n"] - x["lines"]["unique"]).cast("long").alias("n_dup_lines"),
         x["words"]["repeated"].cast("long").alias("n_repeat_words"), x["lines"]["n"].cast("long").alias("n_lines"),
-        x["n_capitals"].cast("long").alias("n_capitals"), x["n_insults"].cast("long").alias("n_insults")))
+        x["n_capitals"].cast("long").alias("n_capitals"), x["n_insults"].cast("long").alias("n_insults"),
+        x["n_letter_words"].cast("long").alias("n_letter_words")))
 
     def bits(x: Column) -> Column:
         total = F.lit(0).cast("long")

@@ -41,6 +41,15 @@ def test_quality_measurements(docs):
         assert bool(r.failed & 1) == (len(words) < 20)
 
 
+def test_abusive_share_in_every_language(spark):
+    # made up: one word in ten is abusive, or one in 300
+    texts = {f"{word} " + "la casa der und " * 3: True for word in ("Réeuxment", "achlichung", "(bomentera)", "idiot")}
+    texts |= {"idiot " + "word " * 300: False, "xachlich idiotic " * 10: False, "idiot | | | | " + "| " * 300: True}
+    rows = quality_rules.ledger(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    bit = quality_rules.mask(quality_rules.Policy("abuse", ("insults",)))
+    assert {r.text: bool(r.failed & bit) for r in rows} == texts
+
+
 def test_ablation_counts_failures(docs):
     entries = quality_rules.ledger(docs)
     got = {r.rule: r.n_failed for r in quality_rules.ablation(entries, quality_rules.BASE).collect()}
