@@ -21,7 +21,8 @@ LONGEST_WORD = 64  # longer ones are encoded each time
 PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
 MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#%&*$]*)")
 # Texts without these keep their ids if put in lower case here and if marks are set apart from words.
-UNUSUAL = re.compile(r"[^\x00-\xff]|[^\w\s][^\w\s]")
+# The tokenizer takes underscores and the separators 1C to 1F for marks.
+UNUSUAL = re.compile(r"[^\x00-\xff]|(?:[^\w\s]|[_\x1c-\x1f]){2}")
 
 
 def default_tokenizer() -> str:

@@ -72,6 +72,14 @@ def test_word_encoder_equals_tokenizer():
         assert list(np.frombuffer(own.encode(text), "<u4")) == whole
 
 
+def test_word_encoder_equals_tokenizer_on_marks():
+    # made up: a cloze question, code, and random strings of all Latin-1 characters
+    own, random = WordEncoder(default_tokenizer()), np.random.default_rng(7)
+    letters = [chr(i) for i in range(256)] + list("_,. ") * 60
+    texts = ["The capital is ____. Yes", "foo_, then", *("".join(random.choice(letters, 8)) for _ in range(20_000))]
+    assert [t for t in texts if own.encode(t) != np.array(own.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()] == []
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     token_files.write_ids(docs.select("doc_id", "text"), scratch + "/ids", default_tokenizer(), 2)
     rows = sorted(token_files.read_ids(spark, scratch + "/ids").collect(), key=lambda r: r.start)
