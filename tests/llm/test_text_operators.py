@@ -185,6 +185,20 @@ def test_main_text(spark):
     assert {r.url[-1]: r.text for r in rows} == {"1": "T&x\na b c", "2": "first words", "3": "other words", "4": ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><p>a</p><div class="sidebar x">b</div>', ["a"]),
+    ('<body class=sidebar><p>a', ["a"]),
+    ('<article><div class="content share-enabled">a</div><div id=ad>b</div>c</article>', ["a", "c"]),
+    ('<div><p class="promo">x<p>a</p><p>b</p></div>', ["a", "b"]),
+    ('<ul><li class="ad">x<ul><li>y</ul>z<li>a</ul>b', ["a", "b"]),
+    ('<table><tr><td class="ad">x<td>a<tr><td class="ad">y</table>b', ["a", "b"]),
+    ('<div><p class="promo">x</div>a', ["a"]),
+    ('<head><meta name=x><body><p>a <span class="ad">x <span>y</span> z</span>b', ["a", "b"]),
+    ('<div class="ad"><div>x</div><p>y</p></i>z</div>a', ["a"])])
+def test_only_furniture_is_left_out(page, text):
+    assert main_text.blocks(page)[1] == text
+
+
 def test_language_on_held_out_documents(spark, test_data):
     rows = language_id.document_languages(spark, test_data + "/sf0.01").collect()
     known = {r.doc_id: r.lang for r in spark.read.parquet(test_data + "/sf0.01/documents.parquet").collect()}
