@@ -185,6 +185,18 @@ def test_main_text(spark):
     assert {r.url[-1]: r.text for r in rows} == {"1": "T&x\na b c", "2": "first words", "3": "other words", "4": ""}
 
 
+def test_articles_under_several_addresses_stay(spark):
+    # made up: one article as a page, with a tracking parameter and to print, and a quote of it in another
+    menu = "<div>" + " ".join(f"item{i}" for i in range(12)) + "</div>"
+    quote = "nine boys fish from the low stone bridge until dusk falls on"
+    bodies = {"a": f"<p>{BASE} on us.", "a?from=x": f"<p>{BASE} on us.", "a/print": f"<p>{BASE} on us.<p>To print",
+              "b": f"<p>They say that {quote} the river, and we agree.", "c": "<p>Quite another text about the weather of the last week.",
+              "d": "<p>And a fourth one, which is about nothing at all but itself."}
+    pages = [(f"http://h/{k}", ("" if "print" in k else menu) + v) for k, v in bodies.items()]
+    rows = main_text.extract(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {r.url[9:]: r.text for r in rows} == {k: v[3:].replace("<p>", "\n") for k, v in bodies.items()}
+
+
 @pytest.mark.parametrize("page, text", [
     ('<body class="has-sidebar"><p>a</p><div class="sidebar x">b</div>', ["a"]),
     ('<body class=sidebar><p>a', ["a"]),
