@@ -8,7 +8,8 @@ hit the two texts are compared word by word.
 A passage counts as found if, of some ``WINDOW`` consecutive words of the benchmark
 text (of all its words, if it has fewer), at least 80% stand in the document
 in the same places.  Two changed words in twelve always leave a seed intact,
-so the seeds miss no such passage.
+so the seeds miss no such passage.  Texts of fewer than ``SHORTEST`` words are
+found only word for word: their one seed is the whole text.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from .columns import read
 
 MASKS = ("1111", "11011")
 WINDOW = 12
-SHORTEST = 8  # benchmark texts with fewer words are too short to tell a leak from chance
+SHORTEST = 8  # in benchmark texts with fewer words, one changed word makes another text
 BLOCK_CHARS = 20_000_000  # of benchmark text that one pass over the documents looks for
 
-WORD = re.compile(r"\w+")
+# Scripts without spaces between words (Han, kana, Thai, Lao, Burmese, Khmer): each character counts as a word.
+UNSPACED = (r"\u3005-\u3007\u3041-\u3096\u309D-\u309F\u30A1-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+            r"\U00020000-\U0003FFFF\u0E01-\u0E3A\u0E40-\u0E4E\u0E50-\u0E59\u0E81-\u0EDF\u1000-\u1049\u1050-\u109F\u1780-\u17D3\u17E0-\u17E9")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 FOUND = "item_id long, start_word long, end_word long, n_matched long"
 
 
@@ -40,6 +44,7 @@ class Seeds:
     item_ids: list[int]
     words: np.ndarray
     first: np.ndarray  # of each text in ``words``
+    masks: list[str]
     keys: list[np.ndarray]  # per mask, sorted
     places: list[np.ndarray]  # in ``words``
 
@@ -63,7 +68,7 @@ def index(items: list[tuple[int, str]]) -> Seeds:
     by_text: dict[tuple[str, ...], int] = {}
     for item_id, text in sorted(items):
         tokens = tuple(WORD.findall(text.lower()))
-        if len(tokens) >= SHORTEST:
+        if tokens:
             by_text.setdefault(tokens, item_id)
     vocabulary: dict[str, int] = {}
     numbers, first = [0], []
@@ -71,14 +76,18 @@ def index(items: list[tuple[int, str]]) -> Seeds:
         first.append(len(numbers))
         numbers += [vocabulary.setdefault(w, len(vocabulary) + 1) for w in tokens] + [0]  # no seed spans two texts
     words, keys, places = np.array(numbers, np.int64), [], []
-    for mask in MASKS:
+    lengths = np.array([len(tokens) for tokens in by_text], np.int64)
+    masks = [*MASKS, *("1" * n for n in sorted({*lengths[lengths < SHORTEST].tolist()}))]
+    for i, mask in enumerate(masks):
         key, at = _keys(words, mask)
         # a seed may skip the gap between two texts: both ends must lie in one
         same = np.searchsorted(first, at, "right") == np.searchsorted(first, at + len(mask) - 1, "right")
+        own = lengths[np.searchsorted(first, at, "right") - 1]
+        same &= own >= SHORTEST if i < len(MASKS) else own == len(mask)
         order = np.argsort(key[same], kind="stable")
         keys.append(key[same][order])
         places.append(at[same][order])
-    return Seeds(vocabulary, list(by_text.values()), words, np.array(first, np.int64), keys, places)
+    return Seeds(vocabulary, list(by_text.values()), words, np.array(first, np.int64), masks, keys, places)
 
 
 def passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int, int]]:
@@ -87,7 +96,7 @@ def passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int, int]]:
     get = seeds.vocabulary.get
     words = np.fromiter(map(get, tokens, repeat(0)), np.int64, len(tokens))
     hits = []
-    for mask, keys, places in zip(MASKS, seeds.keys, seeds.places):
+    for i, (mask, keys, places) in enumerate(zip(seeds.masks, seeds.keys, seeds.places)):
         key, at = _keys(words, mask)
         low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
         n = high - low
@@ -95,7 +104,9 @@ def passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int, int]]:
             rank = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             place = places[np.repeat(low, n) + rank]
             item = np.searchsorted(seeds.first, place, "right") - 1
-            hits.append(np.stack([item, np.repeat(at, n) - (place - seeds.first[item])], 1))
+            found = np.stack([item, np.repeat(at, n) - (place - seeds.first[item])], 1)
+            # all places of a short text are alike, and the first stands for them
+            hits.append(found if i < len(MASKS) else found[np.unique(item, return_index=True)[1]])
     best: dict[int, tuple[int, int, int, int]] = {}
     for item, shift in np.unique(np.concatenate(hits), axis=0) if hits else ():
         begin = seeds.first[item]
@@ -104,7 +115,7 @@ def passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int, int]]:
         same = np.zeros(len(own) + 1, np.int64)
         same[low + 1:high + 1] = own[low:high] == words[low + shift:high + shift]
         total, width = np.cumsum(same), min(WINDOW, len(own))
-        good = np.flatnonzero(5 * (total[width:] - total[:-width]) >= 4 * width)
+        good = np.flatnonzero(5 * (total[width:] - total[:-width]) >= (4 if width >= SHORTEST else 5) * width)
         if len(good):
             start, end = good[0], good[-1] + width
             found = (int(total[end] - total[start]), int(max(0, start + shift)), int(min(len(words), end + shift)))
@@ -118,7 +129,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each row of ``docs`` (text and any other columns) with ``found``, an array of its benchmark passages.
 
     An entry has the item's id, the first word, the one behind the last, and how many words match.  Words are
-    runs of letters and digits, compared in lower case.  Null and empty texts on either side match nothing.
+    runs of letters and digits, or single characters in scripts without spaces, compared in lower case.  Null and empty texts on either side match nothing.
     The benchmark (item_id, text) is searched in blocks of bounded size, one pass over ``docs`` for each.
     """
     usable = benchmark.filter(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")

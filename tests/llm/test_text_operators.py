@@ -156,6 +156,15 @@ def test_benchmark_passages_allow_changed_words(spark, docs):
     assert {r.doc_id for r in found} == {1, 2, 3, 8}
 
 
+def test_short_and_unspaced_benchmark_texts():
+    # made up: questions of few words, and of scripts without spaces
+    seeds = decontamination.index([(1, "Who wrote Hamlet?"), (2, "中国的首都是哪个城市?"), (3, "日本の首都はどこですか"), (4, "one two three four five"), (5, "?")])
+    for text, items in {"Quiz: who wrote Hamlet? Who wrote hamlet": {1}, "who never wrote Hamlet": set(), "问题:中国的首都是哪个城市?北京": {2},
+                        "では、日本の首都はどこですか。": {3}, "one two three four six": set(), "zero one two three four five": {4}, "": set()}.items():
+        assert {p[0] for p in decontamination.passages(text, seeds)} == items
+    assert decontamination.passages("Quiz: who wrote Hamlet?", seeds) == [(1, 1, 4, 3)]
+
+
 def test_private_spans_and_masks(spark):
     # made-up addresses and numbers
     text = "é a@b.c_d@e.f 1.2.3.4.5 999.1.1.1 x 4111 1111 1111 1111 +1 (017) 555-0100"
