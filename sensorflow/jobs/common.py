@@ -10,8 +10,9 @@ that tests compare the job with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..plans.ordered import chunk_column
+from ..plans.ordered import Chunks, chunks
 from ..sources.readings import readings, topic_readings
 from ..sources.tables import load
 
@@ -26,9 +27,14 @@ def reading_table(spark: SparkSession, base: str) -> DataFrame:
     return readings(lines(spark, base))
 
 
-def seq_chunking(spark: SparkSession, base: str, rows_per_chunk: int | None = None):
-    """Chunking of arrival order, sized from the seq column of the raw lines."""
-    return chunk_column(lines(spark, base), "seq", rows_per_chunk)
+def seq_chunking(spark: SparkSession, base: str, order: str = "seq") -> Chunks:
+    """Chunks of arrival order, or of ``ts``, and the hot sensors.
+
+    Sizes need no exact values, so fields are cut from the raw lines without the checks of a reading.
+    """
+    fields = F.split("line", ",", 3)
+    raw = lines(spark, base).select("seq", fields[0].alias("id"), F.get(fields, 1).try_cast("long").alias("ts"))
+    return chunks(raw, order, "id")
 
 
 def topic_table(spark: SparkSession, base: str, topic: str = "sensor") -> DataFrame:

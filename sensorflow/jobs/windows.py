@@ -94,7 +94,7 @@ SELECT id, ws AS window_start, ws + 15 AS window_end, count(*) AS count, avg(tem
 
 def session_window_count(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, sessions of readings closed by a gap of more than 60 s."""
-    return windows.session_window_count(reading_table(spark, base), 60)
+    return windows.session_window_count(reading_table(spark, base), 60, chunking=seq_chunking(spark, base, "ts"))
 
 
 SESSION_WINDOW_COUNT_SQL = with_readings("""

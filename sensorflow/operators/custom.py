@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ..plans.ordered import CHUNK, chunk_column
+from ..plans.ordered import CHUNK, Chunks, chunks
 
 
 def _schema(schema) -> T.StructType:
@@ -265,7 +265,7 @@ def apply_to_windows(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.Dat
 
 def reduce_with(df: DataFrame, key: str, order: str, value_cols: list[str],
                 fn: Callable[[tuple, tuple], tuple], associative: bool = True,
-                rows_per_chunk: int | None = None, chunking=None) -> DataFrame:
+                rows_per_chunk: int | None = None, chunking: Chunks | None = None) -> DataFrame:
     """Fold each key's rows in ``order`` with ``fn(folded, current) -> folded``
     over the tuple of ``value_cols``; emit (order, key, *value_cols) holding the
     folded value after every row.
@@ -275,7 +275,10 @@ def reduce_with(df: DataFrame, key: str, order: str, value_cols: list[str],
     local fold)``.  Otherwise each key is folded in one task.
     """
     value_fields = [df.schema[c] for c in value_cols]
-    chunk_expr = (chunking or chunk_column(df, order, rows_per_chunk))[0] if associative else F.lit(0).cast("long")
+    chunk_expr = F.lit(0).cast("long")
+    if associative:
+        cut = chunking or chunks(df, order, key, rows_per_chunk)
+        chunk_expr = F.when(cut.hot_rows([key]), cut.number).otherwise(chunk_expr)
     d = df.select(order, key, *value_cols).withColumn(CHUNK, chunk_expr)
     d = d.repartition(key, CHUNK).sortWithinPartitions(key, CHUNK, order)
     local_schema = T.StructType([df.schema[order], df.schema[key], T.StructField(CHUNK, T.LongType()),

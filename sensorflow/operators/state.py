@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import History, Prefix, ordered_scan
+from ..plans.ordered import History, Prefix, chunks, ordered_scan, segment_scan
 
 
 def keyed_running_count(readings: DataFrame, key: str = "id", order: str = "seq", chunking=None) -> DataFrame:
@@ -74,15 +74,12 @@ def keyed_reduce_reset(readings: DataFrame, gap: int = 60, key: str = "id", orde
 
     A reading starts a segment when it is the key's first or its ts differs
     from the previous reading's by more than ``gap`` seconds either way.
-    Returns seq, id, segment (1, 2, ...) and seg_max.  The segment maximum is
-    the running maximum of (segment, temperature) pairs: the current segment
-    is always the greatest so far, so the pair's temperature is the maximum
-    within it.
+    Returns seq, id, segment (1, 2, ...) and seg_max.
     """
-    prev = ordered_scan(readings, [key], order, history={"_prev_ts": History("ts", 1)}, chunking=chunking)
-    flagged = prev.withColumn("_reset", (F.size("_prev_ts") == 0) | (F.abs(F.col("ts") - F.get("_prev_ts", 0)) > gap))
-    seg = ordered_scan(flagged, [key], order, prefix={"segment": Prefix("sum", F.col("_reset").cast("long"))},
-                       chunking=chunking)
-    pair = F.struct(F.col("segment").alias("s"), F.col("temperature").alias("t"))
-    run = ordered_scan(seg, [key], order, prefix={"_best": Prefix("max", pair)}, chunking=chunking)
-    return run.select(order, key, "segment", F.col("_best.t").alias("seg_max"))
+    def apart(before: Column, ts: Column) -> Column:
+        # a difference beyond 64 bits is null
+        return F.coalesce(~F.try_subtract(ts, before).between(-gap, gap), F.lit(True))
+
+    cut = chunking or chunks(readings, order, key)
+    return segment_scan(readings, key, order, "ts", apart, cut, best="temperature").select(
+        order, key, "segment", F.col("segment_best").alias("seg_max"))

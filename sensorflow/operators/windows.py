@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import History, Prefix, ordered_scan
+from ..plans.ordered import Chunks, History, Prefix, chunks, ordered_scan, segment_scan
 
 
 def window_start(ts: str | Column, size: int) -> Column:
@@ -107,29 +107,26 @@ def sliding_window_avg(readings: DataFrame, size: int = 15, slide: int = 5, key:
     """Count and mean temperature per key in overlapping event-time windows
     of ``size`` seconds starting every ``slide`` seconds.
     Returns id, window_start, window_end, count, avg_temp."""
+    # a start that 64 bits cannot hold is null
     last = window_start("ts", slide)
-    starts = F.sequence(last - F.lit(size - slide), last, F.lit(slide))
+    starts = F.array_distinct(F.array(*[F.try_subtract(last, F.lit(back)) for back in range(0, size, slide)]))
     exploded = readings.select(key, "temperature", F.explode(starts).alias("window_start"))
     agg = exploded.groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("count"),
                                                     F.avg("temperature").alias("avg_temp"))
     return agg.select(key, "window_start", window_end(size), "count", "avg_temp")
 
 
-def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", slice_s: int = 250_000) -> DataFrame:
+def session_window_count(readings: DataFrame, gap: int = 60, key: str = "id", chunking: Chunks | None = None) -> DataFrame:
     """Per key, sessions of readings sorted by ts: a new session starts where
     ts exceeds the previous ts by more than ``gap`` seconds.
-    Returns id, session_start (first ts), session_end (last ts + gap), count.
-
-    Repeated timestamps are first collapsed to (key, ts, count), so the
-    ordered scans run over distinct instants and never sort a key's rows.
+    Returns id, session_start (first ts), session_end (last ts + gap; null if 64 bits cannot hold it), count.
+    ``chunking`` follows ts.
     """
-    instants = readings.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("_k"))
-    # one row per key and second, so slices of time bound the rows of a chunk
-    chunking = F.expr(f"ts div {slice_s}"), None
-    prev = ordered_scan(instants, [key], "ts", history={"_prev": History("ts", 1)}, chunking=chunking)
-    starts = prev.withColumn(
-        "_start_here", F.when((F.size("_prev") == 0) | (F.col("ts") - F.get("_prev", 0) > gap), F.col("ts")))
-    tagged = ordered_scan(starts, [key], "ts", prefix={"session_start": Prefix("max", "_start_here")},
-                          chunking=chunking)
-    agg = tagged.groupBy(key, "session_start").agg(F.max("ts").alias("_last"), F.sum("_k").alias("count"))
-    return agg.select(key, "session_start", (F.col("_last") + gap).alias("session_end"), "count")
+    def apart(before: Column, ts: Column) -> Column:
+        # a difference beyond 64 bits is null
+        return F.coalesce(F.try_subtract(ts, before) > gap, F.lit(True))
+
+    tagged = segment_scan(readings.select(key, "ts"), key, "ts", "ts", apart, chunking or chunks(readings, "ts", key))
+    agg = tagged.groupBy(key, "segment").agg(F.min("ts").alias("session_start"), F.max("ts").alias("_last"),
+                                             F.count(F.lit(1)).alias("count"))
+    return agg.select(key, "session_start", F.try_add("_last", F.lit(gap)).alias("session_end"), "count")

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import Prefix, ordered_scan
+from ..plans.ordered import Chunks, Prefix, ordered_scan
 
 TWO_POW_53 = float(2 ** 53)
 # ticks of one sensor generated by one task
@@ -48,7 +48,7 @@ def generate_readings(sensors: DataFrame, ticks: int, t0_ms: int, seed: int = 0,
     hi = F.least(F.lit(ticks), (F.col("_r") + 1) * width)
     rows = ranges.select("id", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))).alias("tick"))
     steps = rows.withColumn("_step", hashed_normal(seed, F.col("id"), F.col("tick")))
-    chunk = (F.floor((F.col("tick") - 1) / width).cast("long"), n_ranges)
+    chunk = Chunks(F.floor((F.col("tick") - 1) / width).cast("long"))
     walked = ordered_scan(steps, ["id"], "tick", prefix={"_walk": Prefix("sum", "_step")}, chunking=chunk)
     start = F.lit(start_mean) + F.lit(start_sd) * hashed_normal(seed, F.col("id"), F.lit(0).cast("long"))
     return walked.select("id", "tick", (F.lit(t0_ms) + (F.col("tick") - 1) * 1000).alias("ts"),

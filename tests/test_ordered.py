@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frames import plan_text, runs_python
 
-from sensorflow.plans.ordered import History, Prefix, chunk_column, ordered_scan
+from sensorflow.plans.ordered import History, Prefix, chunks, ordered_scan, segment_scan
 
 
 def _sequential(rows, k):
@@ -77,9 +77,8 @@ def test_global_scan_without_keys(spark):
 
 def test_chunking_bounds_rows_per_chunk(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "seq")
-    expr, n = chunk_column(df, "seq", 100)
-    sizes = [r[1] for r in df.groupBy(expr.alias("c")).count().collect()]
-    assert n == 10 and max(sizes) <= 100 and sum(sizes) == 1000
+    sizes = [r[1] for r in df.groupBy(chunks(df, "seq", rows_per_chunk=100).number.alias("c")).count().collect()]
+    assert len(sizes) in (10, 11) and max(sizes) <= 100 and sum(sizes) == 1000
 
 
 def test_multi_chunk_plan_shuffles_by_key_and_chunk(spark):
@@ -92,6 +91,38 @@ def test_multi_chunk_plan_shuffles_by_key_and_chunk(spark):
 
 def test_one_odd_value_leaves_chunks_bounded(spark):
     df = spark.range(0, 1000).selectExpr("if(id = 7, 9223372036854775807, id) as seq")
-    expr, n = chunk_column(df, "seq", 100)
-    sizes = [r[1] for r in df.groupBy(expr.alias("c")).count().collect()]
-    assert n == 10 and max(sizes) <= 101 and sum(sizes) == 1000
+    sizes = [r[1] for r in df.groupBy(chunks(df, "seq", rows_per_chunk=100).number.alias("c")).count().collect()]
+    assert len(sizes) <= 12 and max(sizes) <= 101 and sum(sizes) == 1000
+
+
+def test_only_hot_keys_are_cut(spark):
+    # 100,000 keys with one row each beside one with a third of all rows
+    df = spark.range(0, 150_000).selectExpr("id as seq", "if(id % 3 = 0, 'hot', concat('k', id)) as id")
+    cut = chunks(df, "seq", "id")
+    assert cut.hot == ("hot",)
+    summary = df.filter(cut.hot_rows(["id"])).groupBy("id", cut.number).count().collect()
+    assert 8 <= len(summary) <= 20 and max(r["count"] for r in summary) <= 150_000 // 16
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1, 4, 1000])
+def test_segments_match_a_sequential_fold(spark, rows_per_chunk):
+    # made-up values: far apart now and then, the ends of 64 bits among them
+    rng = random.Random(11)
+    far = [-2**63, 2**63 - 1]
+    rows = [(i, rng.choice("aaab"), rng.choice(far) if rng.random() < 0.1 else rng.randint(0, 90),
+             rng.choice([1.0, 2.0, 3.5, float("nan")] if i % 40 > 35 else [1.0, 2.0, 3.5])) for i in range(200)]
+    want, state = [], {}
+    for seq, key, v, t in rows:
+        before, segment, top = state.get(key, (None, 0, None))
+        if before is None or abs(v - before) > 60:
+            segment, top = segment + 1, t
+        top = top if math.isnan(top) or t <= top else t
+        state[key] = (v, segment, top)
+        want.append((seq, segment, repr(top)))
+    df = spark.createDataFrame(rows, "seq long, id string, v long, t double")
+
+    def apart(a, b):
+        return F.coalesce(~F.try_subtract(b, a).between(-60, 60), F.lit(True))
+
+    got = segment_scan(df, "id", "seq", "v", apart, chunks(df, "seq", "id", rows_per_chunk), best="t")
+    assert sorted((r.seq, r.segment, repr(r.segment_best)) for r in got.collect()) == want

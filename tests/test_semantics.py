@@ -249,3 +249,14 @@ def test_event_times_beyond_milliseconds_in_64_bits(spark):
         (1, "a", None, False), (2, "a", 99_999, False), (3, "a", None, True)]
     assert {x.fire_ms for x in alerts.event_timers(r).collect()} == {110_000, None, 115_000}
     assert {x.window_end for x in windows.coldest_per_window(r).collect()} == {105, 120, None}
+
+
+def test_timestamps_at_both_ends_of_64_bits(spark):
+    low, high = -2**63, 2**63 - 1
+    r = _readings(spark, [(i, "a", ts, 1.0 + i) for i, ts in enumerate([low, high, 0, 30, high, low])], clock_is_ts=False)
+    segments = state.keyed_reduce_reset(r).orderBy("seq").collect()
+    assert [(x.segment, x.seg_max) for x in segments] == [(1, 1.0), (2, 2.0), (3, 3.0), (3, 4.0), (4, 5.0), (5, 6.0)]
+    sessions = {(x.session_start, x.session_end, x["count"]) for x in windows.session_window_count(r).collect()}
+    assert sessions == {(low, low + 60, 2), (0, 90, 2), (high, None, 2)}
+    sliding = windows.sliding_window_avg(r).collect()
+    assert sum(x["count"] for x in sliding if x.window_start is None) == 2 and sum(x["count"] for x in sliding) == 14
