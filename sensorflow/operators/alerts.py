@@ -14,14 +14,14 @@ own ordering puts NaN above every number, so it is guarded explicitly).
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from ..plans.ordered import History, Prefix, ordered_scan
+from ..plans.ordered import CHUNK, History, Prefix, chunks, ordered_scan
 
 # The smallest positive double: the "last value" a key starts from in the
 # rising alert, so a first reading above zero counts as a rise.
@@ -58,73 +58,78 @@ def rising_alerts(readings: DataFrame, interval_s: int = 10, clock: str = "arriv
     interval, a strict fall cancels the pending deadline; then last = value.
     At the end every pending deadline fires.  Returns id, alert_time, interval_s.
 
-    Plan: the previous value and the number of falls so far come from ordered
-    scans; falls cut a key's readings into runs.  Inside a run only rises
-    matter: the deadlines form a chain (a rise later than the pending deadline
-    starts the next one), and the fall that opens the next run decides the
-    last one.  Runs are shuffled by (key, run), sorted, and folded in one
-    streaming pass with constant state, so no run is gathered in memory and
-    the work is linear in its length.  The clock must not decrease in arrival
-    order within a key.
+    Plan: one ordered scan gives the previous value, hence the rises and falls of each chunk of a key, which are folded where
+    they lie.  Ordinary keys have one chunk.  Between the chunks of a hot key only the pending deadline
+    passes, so for each chunk ``_passed_on`` first tells which deadline leaves it for every one that may enter, and
+    a walk along these small tables gives each chunk its own.  A sensor that never falls is thus spread over tasks like any other.
+    The clock must not decrease in arrival order within a key.
     """
-    prev = ordered_scan(readings, [key], order, history={"_prev": History("temperature", 1)}, chunking=chunking)
-    last = F.coalesce(F.get("_prev", 0), F.lit(initial))
-    t = F.col("temperature")
-    flagged = prev.select(key, order, clock, _ieee_gt(t, last).alias("_rise"), _ieee_gt(last, t).alias("_fall"))
-    runs = ordered_scan(flagged, [key], order, prefix={"_run": Prefix("sum", F.col("_fall").cast("long"))},
-                        chunking=chunking)
-    # rises of each run, and the fall that opens run r + 1 as the closing event of run r
-    rises = runs.filter("_rise").select(key, "_run", order, F.lit(0).alias("_kind"), F.col(clock).alias("_at"))
-    stops = runs.filter("_fall").select(key, (F.col("_run") - 1).alias("_run"), order, F.lit(1).alias("_kind"),
-                                        F.col(clock).alias("_at"))
-    events = rises.unionByName(stops).repartition(key, "_run").sortWithinPartitions(key, "_run", order)
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("alert_time", T.TimestampType())])
-    out = events.select(key, "_run", "_kind", "_at").mapInArrow(_deadline_fold(interval_s * 1_000_000, schema),
-                                                                 schema=schema)
-    return out.withColumn("interval_s", F.lit(interval_s))
-
-
-def _deadline_fold(interval_us: int, schema: T.StructType):
-    """A streaming fold over events sorted by (key, run, order): every rise
-    later than the pending deadline (or with none pending) sets a new one; a
-    closing fall lets the pending deadline fire only if it is earlier."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def fold(batches):
-        current, pending = None, None
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            run_ids = batch.column(1).to_pylist()
-            kinds = batch.column(2).to_pylist()
-            times = batch.column(3).cast(pa.int64()).to_pylist()
-            fired_keys, fired = [], []
-            for k, run, kind, at in zip(keys, run_ids, kinds, times):
-                if (k, run) != current:
-                    if pending is not None:
-                        fired_keys.append(current[0])
-                        fired.append(pending)
-                    current, pending = (k, run), None
-                if kind == 0:
-                    if pending is None:
-                        pending = at + interval_us
-                    elif at > pending:
-                        fired_keys.append(k)
-                        fired.append(pending)
-                        pending = at + interval_us
-                else:
-                    if pending is not None and pending < at:
-                        fired_keys.append(k)
-                        fired.append(pending)
-                    pending = None
-            yield pa.RecordBatch.from_arrays([pa.array(fired_keys, type=arrow_schema.field(0).type),
-                                              pa.array(fired, type=pa.int64()).cast(arrow_schema.field(1).type)],
-                                             schema=arrow_schema)
-        if pending is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([current[0]], type=arrow_schema.field(0).type),
-                                              pa.array([pending], type=pa.int64()).cast(arrow_schema.field(1).type)],
-                                             schema=arrow_schema)
-
-    return fold
+    cut, interval = chunking or chunks(readings, order, key), interval_s * 1_000_000
+    prev = ordered_scan(readings, [key], order, history={"_prev": History("temperature", 1)}, chunking=cut, keep_chunk=True)
+    last, t = F.coalesce(F.get("_prev", 0), F.lit(initial)), F.col("temperature")
+    event = F.struct(F.col(order).alias("place"), F.unix_micros(clock).alias("at"), _ieee_gt(last, t).alias("fall"))
+    changed = prev.filter(_ieee_gt(t, last) | _ieee_gt(last, t))
+    # already partitioned by key and chunk: the events of a chunk gather without a shuffle
+    events = changed.groupBy(key, CHUNK).agg(F.sort_array(F.collect_list(event)).alias("_events"))
+
+    times = F.transform("_events", lambda e: e["at"]), F.transform("_events", lambda e: e["fall"])
+    passed = events.filter(cut.hot_rows([key])).select(key, F.col(CHUNK).alias("chunk"), _passed_on(interval)(*times).alias("p"))
+    walk = F.udf(_entering, "array<struct<chunk:long,entering:long,last:boolean>>", useArrow=True)
+    walked = passed.groupBy(key).agg(walk(F.sort_array(F.collect_list(F.struct("chunk", "p.fell", "p.starts", "p.leaves")))).alias("w"))
+    entering = walked.select(F.col(key).alias("_key"), F.inline("w"))
+    joined = events.join(entering, (F.col(key) == F.col("_key")) & (F.col(CHUNK) == F.col("chunk")), "left")
+    fired = F.explode(_fired("_events", F.col("entering"), F.coalesce("last", F.lit(True)), interval))
+    return joined.select(key, fired.alias("_at")).select(key, F.timestamp_micros("_at").alias("alert_time"), F.lit(interval_s).alias("interval_s"))
+
+
+def _fired(events: str, entering: Column, ends: Column, interval: int) -> Column:
+    """The deadlines that fire among sorted ``events``, given the one pending before them; one still pending fires if
+    the key ``ends`` with them."""
+    def step(state: Column, event: Column) -> Column:
+        pending, at = state["pending"], event["at"]
+        fires = F.coalesce(pending < at, F.lit(False))
+        after = F.when(event["fall"], F.lit(None)).when(pending.isNull() | fires, at + interval).otherwise(pending)
+        return F.struct(after.cast("long").alias("pending"),
+                        F.when(fires, F.array_append(state["fired"], pending)).otherwise(state["fired"]).alias("fired"))
+
+    start = F.struct(entering.cast("long").alias("pending"), F.array().cast("array<long>").alias("fired"))
+    return F.aggregate(events, start, step, lambda s: F.when(ends & s["pending"].isNotNull(), F.array_append(s["fired"], s["pending"]))
+                       .otherwise(s["fired"]))
+
+
+def _passed_on(interval: int):
+    """Which deadline leaves a chunk, for each that may enter it.
+
+    After a fall none is left of what entered.  In a chunk that only rises, the first rise after the entering deadline starts the next
+    one, so the result depends on which rise that is: one within an interval of the first, or the one behind them.
+    """
+    @F.pandas_udf("fell boolean, starts array<long>, leaves array<long>")
+    def passed_on(times: pd.Series, falls: pd.Series) -> pd.DataFrame:
+        rows = []
+        for at, fall in zip(times, falls):
+            fallen = np.flatnonzero(np.asarray(fall, bool))
+            rises = np.asarray(at, np.int64)[fallen[-1] + 1 if len(fallen) else 0:]
+            following, leaves = np.searchsorted(rises, rises + interval, side="right"), rises + interval
+            for i in range(len(rises) - 1, -1, -1):
+                if following[i] < len(rises):
+                    leaves[i] = leaves[following[i]]
+            kept = slice(0, 1 if len(fallen) or not len(rises) else following[0] + 1)
+            rows.append((bool(len(fallen)), rises[kept], leaves[kept]))
+        return pd.DataFrame(rows, columns=["fell", "starts", "leaves"])
+
+    return passed_on
+
+
+def _entering(passed: list[dict]) -> list[tuple[int, int | None, bool]]:
+    """The deadline that enters each chunk of a key, walking along what its chunks pass on."""
+    pending, found = None, []
+    for i, chunk in enumerate(passed):
+        found.append((chunk["chunk"], pending, i == len(passed) - 1))
+        if chunk["fell"] or pending is None:
+            pending = chunk["leaves"][0] if len(chunk["leaves"]) else None
+        elif (start := bisect_right(chunk["starts"], pending)) < len(chunk["starts"]):
+            pending = chunk["leaves"][start]
+    return found
 
 
 def processing_timers(readings: DataFrame, delay_ms: int = 1000, clock: str = "arrived_at",

@@ -123,7 +123,7 @@ def _carried(rows: DataFrame, carry: DataFrame, part: list[str]) -> DataFrame:
 
 def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix] | None = None,
                  history: dict[str, History] | None = None, rows_per_chunk: int | None = None,
-                 chunking: Chunks | None = None, chunk_on=None) -> DataFrame:
+                 chunking: Chunks | None = None, chunk_on=None, keep_chunk: bool = False) -> DataFrame:
     """Add running aggregates and previous-value lists per key in ``order``.
 
     ``keys`` may be empty for a scan over the whole table; key values must not
@@ -133,7 +133,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
     from ``chunks`` to size them once for several scans.
     ``prefix`` maps new column names to ``Prefix`` specs, ``history`` maps new
     column names to ``History`` specs.  Counts come back as long, an empty
-    history as an empty array.
+    history as an empty array.  With ``keep_chunk`` the rows keep their column ``_chunk``, by which and the keys they are
+    partitioned.
     """
     prefix, history = prefix or {}, history or {}
     order = [order] if isinstance(order, str) else list(order)
@@ -191,7 +192,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order, prefix: dict[str, Prefix
         carry_in, local = F.col(f"_carry_{name}"), F.col(f"_hist_{name}")
         both = F.when(carry_in.isNull(), local).otherwise(F.concat(carry_in, local))
         out = out.withColumn(name, _last_k(both, spec.k))
-    return _drop_scratch(out, [*df.columns, *prefix, *history])
+    return _drop_scratch(out, [*df.columns, *prefix, *history, *([CHUNK] if keep_chunk else [])])
 
 
 def segment_scan(df: DataFrame, key: str, order: str, value: str, apart: Callable[[Column, Column], Column], chunking: Chunks,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, lateness, routing, state, transforms, windows
 from sensorflow.plans import tables
+from sensorflow.plans.ordered import chunks
 from sensorflow.sinks.jdbc import upserted_table
 from sensorflow.jobs.sinks import latest_temp_entries
 
@@ -260,3 +262,33 @@ def test_timestamps_at_both_ends_of_64_bits(spark):
     assert sessions == {(low, low + 60, 2), (0, 90, 2), (high, None, 2)}
     sliding = windows.sliding_window_avg(r).collect()
     assert sum(x["count"] for x in sliding if x.window_start is None) == 2 and sum(x["count"] for x in sliding) == 14
+
+
+@pytest.mark.parametrize("falls", [0.0, 0.02, 0.4])
+def test_rising_alerts_of_one_hot_sensor_in_many_chunks(spark, falls):
+    # made-up readings: one sensor with nearly all rows, which falls rarely or never
+    rng, rows, clock = random.Random(4), [], 0
+    temps = {"hot": 0.0, "x": 0.0}
+    for seq in range(2000):
+        clock += rng.choice([0, 0, 1, 1, 2, 5, 11, 40])
+        key = "x" if rng.random() < 0.03 else "hot"
+        temps[key] += -1.0 if rng.random() < falls else rng.choice([0.0, 1.0])
+        rows.append((seq, key, clock, temps[key]))
+    want, state_of = [], {}
+    for _, key, at, t in rows:
+        last, pending = state_of.get(key, (5e-324, None))
+        if pending is not None and pending < at:
+            want.append((key, pending))
+            pending = None
+        if t > last and pending is None:
+            pending = at + 10
+        elif t < last:
+            pending = None
+        state_of[key] = (t, pending)
+    want += [(key, pending) for key, (_, pending) in state_of.items() if pending is not None]
+    r = _readings(spark, rows)
+    for rows_per_chunk in (40, 400):
+        cut = chunks(r, "seq", "id", rows_per_chunk)
+        assert "hot" in cut.hot and r.filter(cut.hot_rows(["id"])).select(cut.number).distinct().count() > 4
+        got = alerts.rising_alerts(r, 10, chunking=cut).collect()
+        assert sorted((x.id, int(x.alert_time.timestamp())) for x in got) == sorted(want)
