@@ -17,11 +17,11 @@ import json
 
 from pyspark.sql import DataFrame
 
-from .jobs import alerts, custom, ingest, lateness, lines, outputs, rolling, routing, sinks, tables, windows
+from .jobs import alerts, custom, ingest, lateness, lines, outputs, rolling, routing, sinks, streams as stream_jobs, tables, windows
 from .session import get_session
 from .streaming import jobs as streams
 
-JOB_MODULES = [alerts, custom, ingest, lateness, lines, rolling, routing, sinks, tables, windows]
+JOB_MODULES = [alerts, custom, ingest, lateness, lines, rolling, routing, sinks, stream_jobs, tables, windows]
 
 
 def batch_job(name: str):
@@ -99,6 +99,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--staging", default="sensor_temp_staging")
     p.add_argument("--properties", default="{}", help="JSON object of JDBC properties")
 
+    p = sub.add_parser("upsert-stream", help="restartable stream of each sensor's latest temperature into a database table")
+    for a in ("--lines", "--url", "--executor", "--checkpoint"):
+        p.add_argument(a, required=True)
+    p.add_argument("--table", default="sensor_temp")
+    p.add_argument("--staging", default="sensor_temp_staging")
+    p.add_argument("--ledger", default="applied_batches")
+    p.add_argument("--properties", default="{}", help="JSON object of JDBC properties")
+    p.add_argument("--continuous", action="store_true")
+
     for name, helptext in (("relay-text", "topic readings as text to another topic"),
                            ("relay-csv", "one sensor's topic readings as CSV to another topic"),
                            ("ingest-topic", "topic readings into a table and a quarantine"),
@@ -107,6 +116,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--bootstrap-servers", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--source-topic", default="sensor")
+        p.add_argument("--starting-offsets", default="latest", help="where a new query begins: latest or earliest")
         p.add_argument("--sink-topic", default="sinktest")
         p.add_argument("--sensor", default="sensor_6")
         p.add_argument("--out")
@@ -145,18 +155,22 @@ def main(argv: list[str] | None = None) -> None:
     elif cmd == "upsert":
         outputs.upsert_latest(spark, args.lines, args.url, args.executor, args.table, args.staging,
                               json.loads(args.properties))
+    elif cmd == "upsert-stream":
+        outputs.upsert_stream(spark, args.lines, args.url, args.executor, args.checkpoint, args.table, args.staging, args.ledger,
+                              json.loads(args.properties), available_now=not args.continuous).awaitTermination()
     elif cmd == "relay-text":
         outputs.relay_text(spark, args.bootstrap_servers, args.checkpoint, args.source_topic,
-                           args.sink_topic).awaitTermination()
+                           args.sink_topic, args.starting_offsets).awaitTermination()
     elif cmd == "relay-csv":
         outputs.relay_csv(spark, args.bootstrap_servers, args.checkpoint, args.sensor, args.source_topic,
-                          args.sink_topic).awaitTermination()
+                          args.sink_topic, args.starting_offsets).awaitTermination()
     elif cmd == "ingest-topic":
         outputs.ingest_topic(spark, args.bootstrap_servers, args.out, args.quarantine, args.checkpoint,
-                             args.source_topic).awaitTermination()
+                             args.source_topic, args.starting_offsets).awaitTermination()
     elif cmd == "topic-upsert":
         outputs.topic_upsert(spark, args.bootstrap_servers, args.url, args.executor, args.checkpoint, args.table,
-                             args.staging, args.source_topic, json.loads(args.properties)).awaitTermination()
+                             args.staging, args.source_topic, json.loads(args.properties),
+                             starting_offsets=args.starting_offsets).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -19,11 +19,11 @@ from ..functions.text import java_double_text
 from ..operators import aggregates, lateness, routing, windows
 from ..operators.transforms import reading_text
 from ..sinks.files import write_csv_lines
-from ..sinks.jdbc import upsert_jdbc
+from ..sinks.jdbc import stage_jdbc, start_upserts, upsert_jdbc
 from ..sinks.stores import write_documents, write_hash
 from ..sinks.topic import read_topic, write_topic
 from ..sources.readings import readings, topic_readings, topic_quarantine
-from ..sources.tables import read_table
+from ..sources.tables import read_stream_table, read_table
 from . import sinks
 
 
@@ -93,27 +93,28 @@ def upsert_latest(spark: SparkSession, lines_path: str, url: str, executor: str,
                 properties)
 
 
-def relay_text(spark: SparkSession, servers: str, checkpoint: str, source: str = "sensor", sink: str = "sinktest"):
+def relay_text(spark: SparkSession, servers: str, checkpoint: str, source: str = "sensor", sink: str = "sinktest",
+               starting_offsets: str = "latest"):
     """Stream topic ``source``, parse each value and send its text form to ``sink``."""
-    msgs = topic_readings(read_topic(spark, servers, source), source)
+    msgs = topic_readings(read_topic(spark, servers, source, starting_offsets), source)
     payload = msgs.select(reading_text().alias("value"))
     return write_topic(payload, servers, sink, checkpoint)
 
 
 def relay_csv(spark: SparkSession, servers: str, checkpoint: str, sensor_id: str = "sensor_6",
-              source: str = "sensor", sink: str = "sinktest"):
+              source: str = "sensor", sink: str = "sinktest", starting_offsets: str = "latest"):
     """Stream topic ``source`` and send 'id,temp' of one sensor's readings to ``sink``."""
-    msgs = topic_readings(read_topic(spark, servers, source), source)
+    msgs = topic_readings(read_topic(spark, servers, source, starting_offsets), source)
     kept = msgs.where(F.col("id") == sensor_id)
     payload = kept.select(F.concat_ws(",", "id", java_double_text("temperature")).alias("value"))
     return write_topic(payload, servers, sink, checkpoint)
 
 
 def ingest_topic(spark: SparkSession, servers: str, out: str, quarantine_out: str, checkpoint: str,
-                 topic: str = "sensor"):
+                 topic: str = "sensor", starting_offsets: str = "latest"):
     """Stream topic ``topic`` into a readings table and a quarantine, per
     micro-batch, each batch written as a whole under ``batch=<id>``."""
-    raw = read_topic(spark, servers, topic)
+    raw = read_topic(spark, servers, topic, starting_offsets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -127,25 +128,25 @@ def ingest_topic(spark: SparkSession, servers: str, out: str, quarantine_out: st
     return raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
 
+def upsert_stream(spark: SparkSession, lines_path: str, url: str, executor: str, checkpoint: str, table: str = "sensor_temp",
+                  staging: str = "sensor_temp_staging", ledger: str = "applied_batches", properties: dict | None = None,
+                  available_now: bool = True):
+    """Stream reading lines into database table ``table``: each sensor's last arrived temperature, every micro-batch applied once."""
+    arrived = readings(read_stream_table(spark, lines_path, "reading_lines"))
+    latest = arrived.groupBy("id").agg(F.max_by("temperature", "seq").alias("temp"))
+    return start_upserts(latest, stage_jdbc(url, properties), load_callable(executor), checkpoint, "reading_lines", table, staging,
+                         ledger, available_now)
+
+
 def topic_upsert(spark: SparkSession, servers: str, url: str, executor: str, checkpoint: str,
                  table: str = "sensor_temp", staging: str = "sensor_temp_staging", topic: str = "sensor",
-                 properties: dict | None = None):
+                 properties: dict | None = None, ledger: str = "applied_batches", starting_offsets: str = "latest"):
     """Stream topic ``topic`` into database table ``table``.
 
     A streaming aggregate keeps, per sensor, the temperature of the message
-    with the greatest (kafka_ts, partition, offset) seen so far; in update
-    mode every micro-batch hands the changed sensors to one transactional
-    upsert.  Late-arriving older messages therefore never overwrite newer
-    values, and a retried batch writes the same values again.
+    with the greatest (kafka_ts, partition, offset) seen so far, so late-arriving older messages never overwrite newer
+    values.  Every micro-batch is applied once.
     """
-    run = load_callable(executor)
-    msgs = topic_readings(read_topic(spark, servers, topic), topic)
-    latest = msgs.groupBy("id").agg(F.max_by("temperature", F.struct("kafka_ts", "partition", "offset"))
-                                    .alias("temp"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_jdbc(batch, url, table, staging, run, properties)
-
-    return latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint) \
-        .start()
-
+    msgs = topic_readings(read_topic(spark, servers, topic, starting_offsets), topic)
+    latest = msgs.groupBy("id").agg(F.max_by("temperature", F.struct("kafka_ts", "partition", "offset")).alias("temp"))
+    return start_upserts(latest, stage_jdbc(url, properties), load_callable(executor), checkpoint, f"topic {topic}", table, staging, ledger)

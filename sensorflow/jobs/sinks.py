@@ -13,7 +13,9 @@ from ..plans.tables import as_sensor_table
 from ..session import new_run_dir
 from ..sinks.files import read_csv_lines, write_csv_lines
 from ..sinks.jdbc import upserted_table
-from ..sources.tables import load, table_path
+from ..sources.readings import topic_readings
+from ..sources.tables import load, read_stream_table, table_path
+from ..streaming import jobs
 from .common import java_double_sql, reading_table, topic_table, with_readings, with_topic_readings
 
 
@@ -31,9 +33,8 @@ def export_sensor_6_csv(spark: SparkSession, base: str, out: str | None = None)
     changes rows it already gave is refused.  A later run into the same folder
     adds only what is new.
     """
-    from ..streaming.jobs import reading_stream
     out = out or new_run_dir(spark, "export_sensor_6_csv")
-    rows = sensor_6_rows(reading_stream(spark, table_path(base, "reading_lines")))
+    rows = sensor_6_rows(jobs.reading_stream(spark, table_path(base, "reading_lines")))
     write_csv_lines(rows, out, ["id", "temperature"], doubles=("temperature",), checkpoint=f"{out}-checkpoint",
                     available_now=True).awaitTermination()
     return read_csv_lines(spark, out, "id string, temperature double")
@@ -125,8 +126,11 @@ RELAY_SENSOR_6_CSV_SQL = with_topic_readings(
 
 
 def topic_count_avg(spark: SparkSession, base: str) -> DataFrame:
-    """Per sensor, count and avgTemp of its parsed topic messages."""
-    return aggregates.count_avg(topic_table(spark, base))
+    """Per sensor, count and avgTemp of its parsed topic messages, kept up to date by a stream that ran to the end of the topic."""
+    run = new_run_dir(spark, "topic_count_avg")
+    messages = topic_readings(read_stream_table(spark, table_path(base, "sensor_messages"), "sensor_messages"))
+    jobs.start_count_avg(spark, messages, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return jobs.latest_counts(spark, f"{run}/out")
 
 
 TOPIC_COUNT_AVG_SQL = with_topic_readings(

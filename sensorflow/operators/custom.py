@@ -5,9 +5,8 @@ Spark in charge of partitioning and shuffles:
 
 * ``map_with_setup``: per-task set-up and tear-down around a batch mapper.
 * ``aggregate_with``: an accumulator (create, add, merge, result).  Each task
-  pre-aggregates its own rows per key, then the partial accumulators (at
-  most one per key and task) are merged per key, so a hot key is never
-  gathered in one place.
+  pre-aggregates its own rows per key in bounded memory, then the partial accumulators
+  are sorted and merged per key, so a hot key is never gathered in one place.
 * ``apply_to_windows``: all rows of each (key, window) handed to caller code.
 * ``reduce_with``: an ordered fold per key emitting every step.  For an
   associative function the key's sequence is cut into bounded chunks folded
@@ -26,6 +25,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
+from functools import reduce
+from itertools import groupby
 from typing import Any, Protocol
 
 import pandas as pd
@@ -126,12 +127,16 @@ class Accumulator(Protocol):
     def result(self, acc: Any) -> tuple: ...
 
 
-def aggregate_with(df: DataFrame, keys: list[str], accumulator: Accumulator, result_schema) -> DataFrame:
+# partial accumulators that a task holds before it passes them on, and merged ones
+MOST_PARTIALS = 50_000
+
+
+def aggregate_with(df: DataFrame, keys: list[str], accumulator: Accumulator, result_schema, most_partials: int = MOST_PARTIALS) -> DataFrame:
     """Per key, fold rows into ``accumulator`` and emit the keys and its result.
 
-    Partial accumulators are built inside each task (no shuffle of rows),
-    serialised and shuffled by key; each task then merges the partials of
-    its keys.  A key's merge sees at most one partial per input task.
+    Partial accumulators are built inside each task, without a shuffle of rows.  A task that holds ``most_partials``
+    of them passes them on and starts anew, so its memory does not grow with the number of keys.
+    Partials are shuffled by key and sorted, and merged one key after another.
     """
     result_schema = _schema(result_schema)
     key_fields = [df.schema[k] for k in keys]
@@ -142,40 +147,46 @@ def aggregate_with(df: DataFrame, keys: list[str], accumulator: Accumulator, res
     add_frame = getattr(accumulator, "add_frame", None)
     batch_partials = getattr(accumulator, "partials", None)
 
+    def folded(batch: pa.RecordBatch, accs: dict) -> None:
+        """Add the rows of ``batch`` to the accumulators of their keys."""
+        if batch_partials is not None:
+            for k, part in batch_partials(batch.to_pandas(), keys):
+                accs[k] = accumulator.merge(accs[k], part) if k in accs else part
+        elif add_frame is not None:
+            for k, group in batch.to_pandas().groupby(keys, sort=False, dropna=False):
+                k = k if isinstance(k, tuple) else (k,)
+                accs[k] = add_frame(accs[k] if k in accs else accumulator.create(), group)
+        else:
+            for row in batch.to_pylist():
+                k = tuple(row[c] for c in keys)
+                accs[k] = accumulator.add(accs[k] if k in accs else accumulator.create(), row)
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            if batch_partials is not None:
-                for k, part in batch_partials(batch.to_pandas(), keys):
-                    acc = accs.get(k)
-                    accs[k] = part if acc is None else accumulator.merge(acc, part)
-                continue
-            if add_frame is not None:
-                frame = batch.to_pandas()
-                for k, group in frame.groupby(keys, sort=False, dropna=False):
-                    k = k if isinstance(k, tuple) else (k,)
-                    acc = accs.get(k)
-                    accs[k] = add_frame(accumulator.create() if acc is None else acc, group)
-                continue
-            for row in batch.to_pylist():
-                k = tuple(row[c] for c in keys)
-                acc = accs.get(k)
-                accs[k] = accumulator.add(accumulator.create() if acc is None else acc, row)
+            folded(batch, accs)
+            if len(accs) >= most_partials:
+                yield _batch([(*k, pickle.dumps(a)) for k, a in accs.items()], partial_arrow)
+                accs = {}
         if accs:
             yield _batch([(*k, pickle.dumps(a)) for k, a in accs.items()], partial_arrow)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        accs: dict = {}
-        for batch in batches:
-            for row in _rows(batch, [*keys, "_acc"]):
-                k, part = row[:-1], pickle.loads(row[-1])
-                acc = accs.get(k)
-                accs[k] = part if acc is None else accumulator.merge(acc, part)
-        if accs:
-            yield _batch([(*k, *accumulator.result(a)) for k, a in accs.items()], out_arrow)
+        rows = (row for batch in batches for row in _rows(batch, [*keys, "_acc"]))
+        done: list = []
+        # a NaN differs from itself, so keys are told apart by their text
+        for _, own in groupby(rows, key=lambda row: repr(row[:-1])):
+            first = next(own)
+            acc = reduce(accumulator.merge, (pickle.loads(row[-1]) for row in own), pickle.loads(first[-1]))
+            done.append((*first[:-1], *accumulator.result(acc)))
+            if len(done) >= most_partials:
+                yield _batch(done, out_arrow)
+                done = []
+        if done:
+            yield _batch(done, out_arrow)
 
     partials = df.mapInArrow(partial, schema=partial_schema)
-    return partials.repartition(*keys).mapInArrow(merge, schema=out_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, schema=out_schema)
 
 
 class MeanAccumulator:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from .files import UpdatingResultError, is_update
+from .files import UpdatingResultError, is_update, require_insert_only
 
 
 def write_topic(payload: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None,
@@ -19,12 +19,13 @@ def write_topic(payload: DataFrame, bootstrap_servers: str, topic: str, checkpoi
     """Send the ``value`` column (and ``key`` if present) of ``payload`` to ``topic``.
 
     Batch frames are written at once; streaming frames in append mode.  An
-    updating streaming result is rejected with ``UpdatingResultError``.
+    updating result, streaming or not, is rejected with ``UpdatingResultError``.
     """
     cols = ["value"] + (["key"] if "key" in payload.columns else [])
     out = payload.select(*cols)
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **(options or {})}
     if not payload.isStreaming:
+        require_insert_only(payload)
         out.write.format("kafka").options(**opts).save()
         return None
     if checkpoint is None:
@@ -38,9 +39,12 @@ def write_topic(payload: DataFrame, bootstrap_servers: str, topic: str, checkpoi
         raise UpdatingResultError(f"a topic accepts only append-only results: {err}") from err
 
 
-def read_topic(spark, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+def read_topic(spark, bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
                options: dict | None = None):
-    """Subscribe to ``topic`` as a stream (columns of the Kafka source)."""
+    """Subscribe to ``topic`` as a stream (columns of the Kafka source).
+
+    A new query begins with messages sent from then on, or with ``earliest`` at the first one kept; a restarted one goes on where it stopped.
+    """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers) \
         .option("subscribe", topic).option("startingOffsets", starting_offsets)
     for k, v in (options or {}).items():

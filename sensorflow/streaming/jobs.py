@@ -24,7 +24,8 @@ from ..plans.tables import SELECT_WHERE_SQL, register_view
 from ..session import configure, new_run_dir
 from ..sources.readings import readings, tag_lines, split_tagged
 from ..sources.tables import read_stream_table, table_path
-from .stateful import CountAvgChangelog, CountWindowAverage, JumpAlert, KeyedHistory, RisingAlert, RunningCount
+from .stateful import (PIECES, CountAvgChangelog, CountWindowAverage, JumpAlert, KeyedHistory, NumberRanges, RisingAlert,
+                       RunningCount, counted_words, jump_pieces)
 
 JUMP_ALERT_SCHEMA = "seq long, id string, last_temp double, temp double"
 
@@ -86,10 +87,14 @@ def start_ingest_lines(spark: SparkSession, lines_path: str, readings_out: str,
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
     """(word, n) for every word occurrence of a text-line stream, n the
-    running count of the word."""
-    tokens = tokenize_words(lines, keep=("line_id",)).select("word")
-    proc = RunningCount("word", ["word"])
-    return tokens.groupBy("word").transformWithStateInPandas(proc, "word string, n long", "Append", "None")
+    running count of the word.
+
+    Tasks count the words they read before anything is shuffled; each count then gets a range of numbers after
+    the word's total so far, which is written out elsewhere.  No task holds the occurrences of a word.
+    """
+    counted = tokenize_words(lines).select("word").mapInArrow(counted_words, "word string, k long")
+    ranges = counted.groupBy("word").transformWithState(NumberRanges(), "word string, first long, last long", "Append", "None")
+    return ranges.repartition("word", "first").select("word", F.explode(F.sequence("first", "last")).alias("n"))
 
 
 def start_word_count(spark: SparkSession, text_path: str, out: str, checkpoint: str,
@@ -179,8 +184,9 @@ def start_resumable_jump_alert(spark: SparkSession, lines_path: str, out: str, c
     _require(checkpoint)
     configure(spark)
     stream = reading_stream(spark, lines_path, max_files_per_trigger).select("seq", "id", "temperature")
-    alerts = stream.groupBy("id").transformWithStateInPandas(JumpAlert(threshold), JUMP_ALERT_SCHEMA,
-                                                             "Append", "None")
+    # each task takes a range of the arrival order, whatever the sensor; of a sensor's readings only the ends of ranges meet
+    pieces = stream.repartitionByRange("seq").mapInArrow(jump_pieces(threshold), PIECES)
+    alerts = pieces.groupBy("id").transformWithStateInPandas(JumpAlert(threshold), JUMP_ALERT_SCHEMA, "Append", "None")
     writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(out)

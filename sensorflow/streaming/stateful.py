@@ -16,6 +16,7 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -53,38 +54,91 @@ class RunningCount(StatefulProcessor):
         pass
 
 
+def counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, k): the words of each Arrow batch and how often it holds them."""
+    for batch in batches:
+        counts = batch.column("word").value_counts()
+        yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1).cast(pa.int64())], ["word", "k"])
+
+
+class NumberRanges(StatefulProcessor):
+    """Hands out the next numbers of a key to rows that stand for ``k`` occurrences each, as (word, first, last).
+
+    The state is the last number given.  A key has few rows, as occurrences were counted before the shuffle.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.given = handle.getValueState("given", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        stored = self.given.get()
+        given = stored[0] if stored else 0
+        for row in rows:
+            yield Row(word=key[0], first=given + 1, last=given + row["k"])
+            given += row["k"]
+        self.given.update((given,))
+
+    def close(self) -> None:
+        pass
+
+
+# what a task tells of a sensor: the jumps inside its range of readings, and the first and last reading of the range
+PIECES = "id string, inside boolean, seq long, last_temp double, temp double, end long, end_temp double"
+
+
+def jump_pieces(threshold: float):
+    """A function from a task's readings (seq, id, temperature), a range of the arrival order, to ``PIECES``."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if batch.num_rows]
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by([("id", "ascending"), ("seq", "ascending")])
+        ids, seq, temps = table["id"].combine_chunks(), table["seq"].to_numpy(), table["temperature"].to_numpy()
+        codes = ids.dictionary_encode().indices.to_numpy()
+        begins = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        before = np.append(np.nan, temps[:-1])
+        before[begins] = np.nan
+        jumps = np.flatnonzero(np.abs(temps - before) >= threshold)
+        ends = np.append(begins[1:], len(codes)) - 1
+        rows, last = np.append(jumps, begins), np.append(jumps, ends)
+        yield pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(rows)), pa.array(np.arange(len(rows)) < len(jumps)), pa.array(seq[rows]), pa.array(before[rows]),
+             pa.array(temps[rows]), pa.array(seq[last]), pa.array(temps[last])],
+            ["id", "inside", "seq", "last_temp", "temp", "end", "end_temp"])
+
+    return pieces
+
+
 class JumpAlert(StatefulProcessor):
-    """Alert when a key's temperature differs from its previous one by at
-    least ``threshold``; the key's last temperature and its place in ``order``
-    are the state.  Rows that arrive behind that place stop the stream, as they
-    would give false alerts and hide others."""
+    """Alert when a key's temperature differs from its previous one by at least ``threshold``.
+
+    Jumps inside a range of readings come ready from ``jump_pieces``; here only the first and last reading of each range are compared with
+    their neighbours.  The key's last temperature and its place are the state.  Readings that arrive behind that
+    place stop the stream, as they would give false alerts and hide others.
+    """
 
-    def __init__(self, threshold: float = 10.0, order: str = "seq", keep: tuple[str, ...] = ("seq",)):
-        self.threshold, self.order, self.keep = threshold, order, keep
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "temperature double, place long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = _gather(rows, [self.order])
-        temps = frame["temperature"].to_numpy(dtype="float64")
-        stored = self.last.get()
-        if stored and frame[self.order].iloc[0] < stored[1]:
-            raise ValueError(f"Readings of {key[0]} arrived out of order: {self.order} {frame[self.order].iloc[0]} after {stored[1]}.")
-        prev = np.empty(len(temps))
-        prev[0] = stored[0] if stored else np.nan
-        prev[1:] = temps[:-1]
-        has_prev = np.ones(len(temps), dtype=bool)
-        has_prev[0] = stored is not None
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(temps - prev)
-            alert = has_prev & ~np.isnan(diff) & (diff >= self.threshold)
-        self.last.update((float(temps[-1]), int(frame[self.order].iloc[-1])))
-        out = frame.loc[alert, list(self.keep)].copy()
-        out["id"] = key[0]
-        out["last_temp"] = prev[alert]
-        out["temp"] = temps[alert]
-        yield out[[*self.keep, "id", "last_temp", "temp"]]
+        ranges = []
+        for frame in rows:
+            frame = frame.assign(id=key[0])
+            ranges.append(frame[~frame["inside"]])
+            yield frame.loc[frame["inside"], ["seq", "id", "last_temp", "temp"]]
+        stored, alerts = self.last.get(), []
+        for r in pd.concat(ranges).sort_values("seq").itertuples():
+            if stored and r.seq < stored[1]:
+                raise ValueError(f"Readings of {key[0]} arrived out of order: seq {r.seq} after {stored[1]}.")
+            if stored and abs(r.temp - stored[0]) >= self.threshold:
+                alerts.append((r.seq, key[0], stored[0], r.temp))
+            stored = (float(r.end_temp), int(r.end))
+        self.last.update(stored)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["seq", "id", "last_temp", "temp"])
 
     def close(self) -> None:
         pass

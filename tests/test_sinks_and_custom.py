@@ -7,14 +7,17 @@ import os
 import statistics
 from datetime import datetime, timedelta, timezone
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from frames import same_multiset, spark_rows
 from sensorflow.jobs.sinks import documents, latest_temp_entries
 from sensorflow.operators import aggregates, custom, windows
-from sensorflow.sinks.files import read_csv_lines, write_csv_lines
-from sensorflow.sinks.jdbc import upsert_statements
+from sensorflow.sinks.files import UpdatingResultError, read_csv_lines, write_csv_lines
+from sensorflow.sinks.jdbc import start_upserts, upsert_statements
 from sensorflow.sinks.stores import write_documents, write_hash
+from sensorflow.sinks.topic import write_topic
 from sensorflow.sources.collection import from_collection, number_in_order
 from sensorflow.sources.generator import generate_readings
 from sensorflow.sources.readings import readings
@@ -213,3 +216,66 @@ def test_topic_csv_table(spark):
                                  "value binary")
     row = topic_csv_table(msgs).first()
     assert (row.id, row.timestamp, row.temp, row.offset) == ("sensor_6", 12, 15.4, 5)
+
+
+def test_accumulators_flush_when_full(spark):
+    # made-up readings: more keys than a task may hold, NaN and null among them
+    nan = float("nan")
+    rows = [(k, float(v)) for v in range(3) for k in [*map(float, range(40)), nan, None]]
+    df = spark.createDataFrame(rows, "k double, temperature double").repartition(3)
+
+    class Plain:
+        """The mean, one row at a time."""
+        create, add = (lambda self: (0, 0.0)), (lambda self, acc, row: (acc[0] + 1, acc[1] + row["temperature"]))
+        merge, result = (lambda self, a, b: (a[0] + b[0], a[1] + b[1])), (lambda self, acc: (acc[0], acc[1] / acc[0]))
+
+    got = custom.aggregate_with(df, ["k"], Plain(), "n long, mean double", most_partials=5).collect()
+    assert sorted(repr(tuple(r)) for r in got) == sorted(repr((k, 3, 1.0)) for k in [*map(float, range(40)), nan, None])
+
+
+def test_batch_aggregates_are_refused_where_only_new_rows_can_go(spark, scratch):
+    df = spark.createDataFrame([("a", 1.0)], "id string, temperature double")
+    per_id = df.groupBy("id").agg(F.avg("temperature").alias("temperature"))
+    for refused in (per_id, per_id.filter("temperature > 0").withColumn("value", F.col("id"))):
+        with pytest.raises(UpdatingResultError):
+            write_csv_lines(refused, os.path.join(scratch, "csv"), ["id", "temperature"])
+        with pytest.raises(UpdatingResultError):
+            write_topic(refused.withColumn("value", F.col("id")), "no-broker:1", "sinktest")
+    closed = df.withColumn("at", F.timestamp_seconds(F.lit(7))).groupBy("id", F.window("at", "5 seconds")).count()
+    write_csv_lines(closed, os.path.join(scratch, "closed"), ["id", "count"])
+    assert [r.value for r in spark.read.text(os.path.join(scratch, "closed")).collect()] == ["a,1"]
+
+
+def test_upsert_stream_applies_each_batch_once(spark, scratch):
+    con, log = duckdb.connect(), []
+    con.execute("CREATE TABLE sensor_temp (id VARCHAR, temp DOUBLE); CREATE TABLE applied_batches (job VARCHAR, batch BIGINT)")
+    con.execute("INSERT INTO sensor_temp VALUES ('a', 1), ('a', 2), ('z', NULL)")
+
+    def stage(df, table):
+        rows = [tuple(r) for r in df.collect()]
+        con.execute(f"CREATE OR REPLACE TABLE {table} (id VARCHAR, temp DOUBLE)")
+        con.executemany(f"INSERT INTO {table} VALUES (?, ?)", rows)
+
+    def execute(statements):
+        log.append(statements)
+        con.begin()
+        for statement in statements:
+            con.execute(statement)
+        con.commit()
+
+    # made-up readings in two batches; the stream stops and starts again between them
+    src = os.path.join(scratch, "in")
+    for i, rows in enumerate([[(1, "a", 5.0), (2, "b", 6.0)], [(4, "a", 8.0), (3, "a", 7.0), (5, "c", 9.0)]]):
+        spark.createDataFrame(rows, "seq long, id string, temperature double").coalesce(1).write.mode("append").parquet(src)
+        latest = spark.readStream.schema("seq long, id string, temperature double").parquet(src).groupBy("id").agg(
+            F.max_by("temperature", "seq").alias("temp"))
+        start_upserts(latest, stage, execute, os.path.join(scratch, "checkpoint"), "lines", available_now=True).awaitTermination()
+    want = [("a", 8.0), ("a", 8.0), ("b", 6.0), ("c", 9.0), ("z", None)]
+    assert con.execute("FROM sensor_temp ORDER BY ALL").fetchall() == want and len(log) == 2
+
+    # somebody changes the table, then the last batch comes again
+    con.execute("UPDATE sensor_temp SET temp = 0 WHERE id = 'b'; DELETE FROM sensor_temp WHERE id = 'c'")
+    changed = con.execute("FROM sensor_temp ORDER BY ALL").fetchall()
+    execute(log[-1])
+    assert con.execute("FROM sensor_temp ORDER BY ALL").fetchall() == changed
+    assert con.execute("FROM applied_batches").fetchall() == [("lines", 1)]

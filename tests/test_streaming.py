@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from sensorflow.sinks.files import UpdatingResultError, write_csv_lines
 from sensorflow.sources.readings import quarantine, readings
 from sensorflow.sources.tables import load, read_table
 from sensorflow.streaming import jobs
+from sensorflow.streaming.stateful import counted_words, jump_pieces
 
 
 def _split(src: str, dst: str, order: str, parts: int) -> list[str]:
@@ -274,7 +277,6 @@ def test_settings_map_stream(spark, base, scratch):
 
 
 def test_jump_alert_stops_on_older_rows(spark, scratch):
-    import pyarrow as pa
     from datetime import datetime, timezone
 
     src = os.path.join(scratch, "in")
@@ -288,3 +290,33 @@ def test_jump_alert_stops_on_older_rows(spark, scratch):
                                         max_files_per_trigger=1)
     with pytest.raises(Exception, match="out of order"):
         q.awaitTermination()
+
+
+def test_jumps_of_a_hot_sensor_are_found_in_several_tasks(spark):
+    # made-up readings, nearly all of one sensor, handed to the function of each task as ranges of the arrival order
+    rng = random.Random(1)
+    rows = [(seq, "x" if seq % 50 == 0 else "hot", float(rng.randint(0, 30))) for seq in range(600)]
+    want, last = [], {}
+    for seq, key, t in rows:
+        if key in last and abs(t - last[key]) >= 10:
+            want.append((seq, key, last[key], t))
+        last[key] = t
+    schema = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("temperature", pa.float64())])
+    inside, ranges = [], []
+    for at in range(0, 600, 100):
+        part = rng.sample(rows[at:at + 100], 100)
+        for piece in jump_pieces(10.0)(iter([pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in part], schema)])):
+            inside += [r for r in piece.to_pylist() if r["inside"]]
+            ranges += [r for r in piece.to_pylist() if not r["inside"]]
+    assert len(ranges) == 12  # two sensors in six ranges: all that reaches the state
+    between, ends = [], {}
+    for r in ranges:
+        if r["id"] in ends and abs(r["temp"] - ends[r["id"]]) >= 10:
+            between.append((r["seq"], r["id"], ends[r["id"]], r["temp"]))
+        ends[r["id"]] = r["end_temp"]
+    assert sorted([(r["seq"], r["id"], r["last_temp"], r["temp"]) for r in inside] + between) == want
+
+
+def test_word_counts_are_taken_before_the_shuffle():
+    words = pa.RecordBatch.from_pydict({"word": ["a"] * 5000 + ["b", ""]})
+    assert [b.to_pydict() for b in counted_words(iter([words]))] == [{"word": ["a", "b", ""], "k": [5000, 1, 1]}]
