@@ -228,13 +228,12 @@ def test_keyed_process_stream_equals_batch(spark, base, scratch):
 
 
 @pytest.mark.parametrize("files", [9, 4, 1])
-def test_event_time_streams_whatever_the_batches(spark, scratch, files):
-    import pyarrow as pa
-
+def test_event_time_streams_whatever_the_batches(spark, scratch, files, monkeypatch):
     from datetime import datetime, timezone
     from sensorflow.operators import lateness
     from sensorflow.streaming import event_time
 
+    monkeypatch.setattr(event_time, "SNAPSHOT_EVERY", 2)
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     # made-up readings: one late twice for its window, one too late, windows of another sensor, one far ahead at the end
     times = [("k", 1000), ("j", 1006), ("k", 1003), ("k", 1022), ("k", 1001), ("k", 1002), ("k", 1090), ("j", 1004), ("k", 1091)]
@@ -259,6 +258,29 @@ def test_event_time_streams_whatever_the_batches(spark, scratch, files):
     _same(event_time.emissions(spark, out), lateness.coldest_with_lateness(batch).drop("window_end").filter(f"not {open_windows}"))
 
 
+def test_open_windows_are_written_when_touched_and_old_ones_removed(spark, scratch, monkeypatch):
+    from datetime import datetime, timezone
+    from sensorflow.operators import lateness
+    from sensorflow.streaming import event_time
+
+    monkeypatch.setattr(event_time, "SNAPSHOT_EVERY", 4)
+    # made-up readings: one sensor per file, all in one window that stays open
+    rows = [(i, datetime(2026, 1, 1, tzinfo=timezone.utc), f"s{i}", 1000 + i, float(i)) for i in range(7)]
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    for i, (seq, at, key, ts, t) in enumerate(rows):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(pa.table({"seq": [seq], "line": [f"{key},{ts},{t}"], "arrived_at": pa.array([at])}), path)
+        os.utime(path, (1000 + i, 1000 + i))
+    stream = jobs.reading_stream(spark, src, max_files_per_trigger=1)
+    event_time.start_coldest_windows(stream, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    written = spark.read.parquet(f"{out}/open").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in written} == {4: 5, 5: 1, 6: 1}
+    assert sorted(os.listdir(f"{out}/clock"))[-2:] == ["batch=5", "batch=6"] and len(os.listdir(f"{out}/clock")) == 2
+    batch = readings(spark.read.schema("seq long, arrived_at timestamp, line string").parquet(src))
+    _same(event_time.final_windows(spark, out), lateness.coldest_final(batch).drop("window_end"))
+
+
 def test_settings_map_stream(spark, base, scratch):
     src = os.path.join(scratch, "in")
     paths = _split(os.path.join(base, "sensor_settings.parquet"), os.path.join(scratch, "all"), "seq", 3)
