@@ -32,8 +32,8 @@ def seq_chunking(spark: SparkSession, base: str, order: str = "seq") -> Chunks:
 
     Sizes need no exact values, so fields are cut from the raw lines without the checks of a reading.
     """
-    fields = F.split("line", ",", 3)
-    raw = lines(spark, base).select("seq", fields[0].alias("id"), F.get(fields, 1).try_cast("long").alias("ts"))
+    ts = F.substring_index(F.substring_index("line", ",", 2), ",", -1).try_cast("long")
+    raw = lines(spark, base).select("seq", F.substring_index("line", ",", 1).alias("id"), ts.alias("ts"))
     return chunks(raw, order, "id")
 
 
