@@ -15,6 +15,7 @@ found only word for word: their one seed is the whole text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -26,7 +27,8 @@ from .columns import read
 
 MASKS = ("1111", "11011")
 WINDOW = 12
-SHORTEST = 8  # in benchmark texts with fewer words, one changed word makes another text
+SHORTEST = 8  # in benchmark texts with fewer words, one changed word makes another text, unless the caller says otherwise
+SLICE = 2_000_000  # hits of seeds, or words to compare, that a task holds at once
 BLOCK_CHARS = 20_000_000  # of benchmark text that one pass over the documents looks for
 
 # Scripts without spaces between words (Han, kana, Thai, Lao, Burmese, Khmer): each character counts as a word.
@@ -44,6 +46,8 @@ class Seeds:
     item_ids: list[int]
     words: np.ndarray
     first: np.ndarray  # of each text in ``words``
+    lengths: np.ndarray
+    shortest: int
     masks: list[str]
     keys: list[np.ndarray]  # per mask, sorted
     places: list[np.ndarray]  # in ``words``
@@ -63,10 +67,13 @@ def _keys(words: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return key, at
 
 
-def index(items: list[tuple[int, str]]) -> Seeds:
-    """Seeds of benchmark texts (item_id, text); equal texts keep the smallest id."""
-    by_text: dict[tuple[str, ...], int] = {}
-    for item_id, text in sorted(items):
+def index(items: list[tuple[int | None, str]], shortest: int = SHORTEST) -> Seeds:
+    """Seeds of benchmark texts (item_id, text); equal texts keep the smallest id.
+
+    In texts of fewer than ``shortest`` words no word may be changed.
+    """
+    by_text: dict[tuple[str, ...], int | None] = {}
+    for item_id, text in sorted(items, key=lambda item: (item[0] is None, item)):
         tokens = tuple(WORD.findall(text.lower()))
         if tokens:
             by_text.setdefault(tokens, item_id)
@@ -77,67 +84,110 @@ def index(items: list[tuple[int, str]]) -> Seeds:
         numbers += [vocabulary.setdefault(w, len(vocabulary) + 1) for w in tokens] + [0]  # no seed spans two texts
     words, keys, places = np.array(numbers, np.int64), [], []
     lengths = np.array([len(tokens) for tokens in by_text], np.int64)
-    masks = [*MASKS, *("1" * n for n in sorted({*lengths[lengths < SHORTEST].tolist()}))]
+    masks = [*MASKS, *("1" * n for n in sorted({*lengths[lengths < shortest].tolist()}))]
     for i, mask in enumerate(masks):
         key, at = _keys(words, mask)
         # a seed may skip the gap between two texts: both ends must lie in one
         same = np.searchsorted(first, at, "right") == np.searchsorted(first, at + len(mask) - 1, "right")
         own = lengths[np.searchsorted(first, at, "right") - 1]
-        same &= own >= SHORTEST if i < len(MASKS) else own == len(mask)
+        same &= own >= shortest if i < len(MASKS) else own == len(mask)
         order = np.argsort(key[same], kind="stable")
         keys.append(key[same][order])
         places.append(at[same][order])
-    return Seeds(vocabulary, list(by_text.values()), words, np.array(first, np.int64), masks, keys, places)
+    return Seeds(vocabulary, list(by_text.values()), words, np.array(first, np.int64), lengths, shortest, masks, keys, places)
 
 
-def passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int, int]]:
-    """(item_id, first word, word behind the last, matching words) of the best place of each benchmark text found."""
-    tokens = WORD.findall((text or "").lower())
-    get = seeds.vocabulary.get
-    words = np.fromiter(map(get, tokens, repeat(0)), np.int64, len(tokens))
-    hits = []
+def _slices(sizes: np.ndarray) -> list[slice]:
+    """Neighbouring entries whose ``sizes`` add up to about ``SLICE``, or a single larger one."""
+    ends = np.cumsum(sizes)
+    if ends[-1] <= SLICE:
+        return [slice(None)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1), len(sizes)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def _hits(words: np.ndarray, seeds: Seeds) -> Iterator[np.ndarray]:
+    """Which benchmark texts may lie where in a text, as item << 32 | shift + 2^31, in slices of bounded size."""
     for i, (mask, keys, places) in enumerate(zip(seeds.masks, seeds.keys, seeds.places)):
         key, at = _keys(words, mask)
         low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-        n = high - low
-        if n.any():
-            rank = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            place = places[np.repeat(low, n) + rank]
+        hit = np.flatnonzero(high > low)
+        if not len(hit):
+            continue
+        at, low, n = at[hit], low[hit], (high - low)[hit]
+        # neighbouring seeds hit the same place, so slices follow the text
+        for part in _slices(n):
+            rank = np.arange(n[part].sum()) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
+            place = places[np.repeat(low[part], n[part]) + rank]
             item = np.searchsorted(seeds.first, place, "right") - 1
-            found = np.stack([item, np.repeat(at, n) - (place - seeds.first[item])], 1)
+            found = np.unique(item << 32 | np.repeat(at[part], n[part]) - (place - seeds.first[item]) + 2**31)
             # all places of a short text are alike, and the first stands for them
-            hits.append(found if i < len(MASKS) else found[np.unique(item, return_index=True)[1]])
-    best: dict[int, tuple[int, int, int, int]] = {}
-    for item, shift in np.unique(np.concatenate(hits), axis=0) if hits else ():
-        begin = seeds.first[item]
-        own = seeds.words[begin:begin + np.argmin(seeds.words[begin:] != 0)]
-        low, high = max(0, -shift), min(len(own), len(words) - shift)
-        same = np.zeros(len(own) + 1, np.int64)
-        same[low + 1:high + 1] = own[low:high] == words[low + shift:high + shift]
-        total, width = np.cumsum(same), min(WINDOW, len(own))
-        good = np.flatnonzero(5 * (total[width:] - total[:-width]) >= (4 if width >= SHORTEST else 5) * width)
-        if len(good):
-            start, end = good[0], good[-1] + width
-            found = (int(total[end] - total[start]), int(max(0, start + shift)), int(min(len(words), end + shift)))
-            item_id = seeds.item_ids[item]
-            if item_id not in best or found[0] > best[item_id][3]:
-                best[item_id] = (item_id, found[1], found[2], found[0])
-    return sorted(best.values())
-
-
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (text and any other columns) with ``found``, an array of its benchmark passages.
+            yield found if i < len(MASKS) else found[np.unique(found >> 32, return_index=True)[1]]
+
+
+def _compared(words: np.ndarray, seeds: Seeds, item: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """Rows (item, first word, word behind the last, matching words) of the places where a benchmark text does stand."""
+    size = seeds.lengths[item]
+    begin = np.cumsum(size) - size
+    own = np.arange(size.sum()) - np.repeat(begin, size)
+    there = own + np.repeat(shift, size)
+    inside = (there >= 0) & (there < len(words))
+    same = inside & (words[np.where(inside, there, 0)] == seeds.words[np.repeat(seeds.first[item], size) + own])
+    total, width = np.append(0, np.cumsum(same)), np.minimum(WINDOW, size)
+    # how many words match in the window that begins at each word, where one does
+    start = np.flatnonzero(own <= np.repeat(size - width, size))
+    pair = np.repeat(np.arange(len(size)), size)[start]
+    needed = np.where(width >= seeds.shortest, 4, 5)[pair]
+    good = 5 * (total[start + width[pair]] - total[start]) >= needed * width[pair]
+    start, pair = start[good], pair[good]
+    found, first = np.unique(pair, return_index=True)
+    last = np.append(first, len(pair))[1:] - 1
+    a, b = start[first], start[last] + width[found]
+    at = shift[found] - begin[found]
+    return np.stack([item[found], np.maximum(0, a + at), np.minimum(len(words), b + at), total[b] - total[a]], 1)
+
+
+def passages(text: str | None, seeds: Seeds) -> list[tuple[int | None, int, int, int]]:
+    """(item_id, first word, word behind the last, matching words) of the best place of each benchmark text found.
+
+    Of equally good places the first counts.  A benchmark text found whole is not sought further.
+    """
+    tokens = WORD.findall((text or "").lower())
+    words = np.fromiter(map(seeds.vocabulary.get, tokens, repeat(0)), np.int64, len(tokens))
+    best: dict[int | None, tuple[int, int, int]] = {}
+    whole = np.zeros(len(seeds.lengths), bool)
+    for hits in _hits(words, seeds):
+        item, shift = hits >> 32, (hits & 0xFFFFFFFF) - 2**31
+        sought = ~whole[item]
+        item, shift = item[sought], shift[sought]
+        for part in _slices(seeds.lengths[item]) if len(item) else ():
+            found = _compared(words, seeds, item[part], shift[part])
+            if not len(found):
+                continue
+            # the best place of each text, so that Python sees one row for each
+            found = found[np.lexsort((found[:, 1], -found[:, 3], found[:, 0]))]
+            for i, start, end, matched in found[np.unique(found[:, 0], return_index=True)[1]].tolist():
+                whole[i] |= matched == seeds.lengths[i]
+                item_id, place = seeds.item_ids[i], (-matched, start, end)
+                best[item_id] = min(best.get(item_id, place), place)
+    return sorted([(i, start, end, -less) for i, (less, start, end) in best.items()], key=lambda p: (p[0] is None, p))
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """Each row of ``docs`` (text and any other columns) with ``found``, an array of its benchmark passages (a column of
+    this name is replaced).
 
     An entry has the item's id, the first word, the one behind the last, and how many words match.  Words are
-    runs of letters and digits, or single characters in scripts without spaces, compared in lower case.  Null and empty texts on either side match nothing.
+    runs of letters and digits, or single characters in scripts without spaces, compared in lower case.  Null and empty texts on either side match nothing, and benchmark texts without an id
+    count as one.  In those of fewer than ``shortest`` words no word may be changed.
     The benchmark (item_id, text) is searched in blocks of bounded size, one pass over ``docs`` for each.
     """
-    usable = benchmark.filter(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
+    usable = benchmark.filter(F.col("text").isNotNull()).select("item_id", "text")
     blocks = 1 + (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     out = docs.withColumn("found", F.array().cast(f"array<struct<{FOUND.replace(' long', ':long')}>>"))
     for block in range(blocks):
         own = usable.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        seeds = docs.sparkSession.sparkContext.broadcast(index([tuple(r) for r in own.collect()]))
+        seeds = docs.sparkSession.sparkContext.broadcast(index([tuple(r) for r in own.collect()], shortest))
 
         @F.udf(f"array<struct<{FOUND.replace(' long', ':long')}>>", useArrow=True)
         def search(text, seeds=seeds):
