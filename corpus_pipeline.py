@@ -15,9 +15,17 @@ from sensorflow.llm.word_ids import default_tokenizer
 from sensorflow.session import new_run_dir
 
 
+LEAST_WORDS = 3  # of a benchmark text that a document must hold; shorter ones are common phrases
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` and the whole rows as ``_row``, so that no column clashes with what an operator adds."""
+    return docs.select("text", F.struct("*").alias("_row"))
+
+
 def drop_rejected(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass all quality rules."""
-    return quality_rules.ledger(docs).filter(~quality_rules.rejected(quality_rules.STANDARD)).select(docs.columns)
+    return quality_rules.ledger(_texts(docs)).filter(~quality_rules.rejected(quality_rules.STANDARD)).select("_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -27,25 +35,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     and those without an id come last in their group.  Texts without words stay, repeated rows once.
     """
     whole = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
-    rows = docs.withColumn("_digest", F.md5(whole))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"), F.md5(whole).alias("_digest"))
     linked = jaccard_join.link_documents(rows.select("doc_id", "_digest", "text"), width=5, percent=80)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_digest")
     alone = F.when(F.col("component").isNull(), F.col("_digest"))
     kept = linked.groupBy("component", alone).agg(F.min(order)["_digest"].alias("_digest"))
-    return rows.join(kept, "_digest", "left_semi").dropDuplicates(["_digest"]).select(docs.columns)
+    return rows.join(kept, "_digest", "left_semi").dropDuplicates(["_digest"]).select("_row.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without a passage of a benchmark text."""
-    found = decontamination.benchmark_passages(docs, read(spark, base, "benchmark"))
-    return found.filter(F.size("found") == 0).select(docs.columns)
+    found = decontamination.benchmark_passages(_texts(docs), read(spark, base, "benchmark"))
+    return found.filter(~F.exists("found", lambda p: p["n_matched"] >= LEAST_WORDS)).select("_row.*")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with the kind of personal data in place of the data."""
-    found = private_data.find_private(docs)
     text = private_data.masked(F.col("text"), F.col("spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = private_data.find_private(_texts(docs)).select("_row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
