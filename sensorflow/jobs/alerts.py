@@ -112,7 +112,7 @@ EVENT_TIMER_SQL = with_readings("SELECT DISTINCT id, (ts + 10) * 1000 AS fire_ms
 
 def alarm_limit_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Every reading above the alarm limit that its sensor had when it arrived: seq, id, temperature, limit."""
-    return alerts.limit_alerts(reading_table(spark, base), load(spark, base, "sensor_settings"))
+    return alerts.limit_alerts(reading_table(spark, base), load(spark, base, "sensor_settings")).drop("arrived_at")
 
 
 ALARM_LIMIT_ALERTS_SQL = with_readings("""
@@ -122,3 +122,26 @@ SELECT * FROM (
     WHERE s.id = r.id AND s.name = 'alarm_high' AND s.op IN ('put', 'remove') AND s.set_at <= r.arrived_at).v, 30.0) AS "limit"
   FROM readings r) AS l
 WHERE NOT isnan(temperature) AND NOT isnan("limit") AND temperature > "limit" """)
+
+
+def sensor_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """All alerts of a sensor that belong together, as one notice: id, started_at, ended_at, jump_alerts, limit_alerts, rising_alerts."""
+    r, cut = reading_table(spark, base), seq_chunking(spark, base)
+    jumps = alerts.jump_alerts(r, 10.0, keep=("arrived_at",), chunking=cut).select("id", F.col("arrived_at").alias("at"), F.lit("jump").alias("kind"))
+    limits = alerts.limit_alerts(r, load(spark, base, "sensor_settings")).select("id", "arrived_at", F.lit("limit"))
+    rising = alerts.rising_alerts(r, 10, chunking=cut).select("id", "alert_time", F.lit("rising"))
+    every = jumps.union(limits).union(rising).withColumn("at", F.unix_micros("at"))
+    return alerts.incidents(every, 60, seq_chunking(spark, base, "at"))
+
+
+SENSOR_INCIDENTS_SQL = f"""
+WITH alerts AS (
+  SELECT j.id, l.arrived_at AS t, 'jump' AS kind FROM ({TEMPERATURE_JUMP_ALERT_SQL}) j JOIN reading_lines l USING (seq)
+  UNION ALL SELECT a.id, l.arrived_at, 'limit' FROM ({ALARM_LIMIT_ALERTS_SQL}) a JOIN reading_lines l USING (seq)
+  UNION ALL SELECT id, alert_time, 'rising' FROM ({RISING_TEMPERATURE_ALERT_SQL}) r
+), begun AS (
+  SELECT *, coalesce(t > lag(t) OVER (PARTITION BY id ORDER BY t) + INTERVAL 60 SECOND, true) AS b FROM alerts
+), numbered AS (SELECT *, count(*) FILTER (WHERE b) OVER (PARTITION BY id ORDER BY t, b DESC ROWS UNBOUNDED PRECEDING) AS n FROM begun)
+SELECT id, min(t) AS started_at, max(t) AS ended_at, count(*) FILTER (WHERE kind = 'jump') AS jump_alerts,
+       count(*) FILTER (WHERE kind = 'limit') AS limit_alerts, count(*) FILTER (WHERE kind = 'rising') AS rising_alerts
+FROM numbered GROUP BY id, n"""

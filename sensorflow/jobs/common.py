@@ -28,12 +28,12 @@ def reading_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seq_chunking(spark: SparkSession, base: str, order: str = "seq") -> Chunks:
-    """Chunks of arrival order, or of ``ts``, and the hot sensors.
+    """Chunks of arrival order, of ``ts`` or of ``at`` (the time of arrival in microseconds), and the hot sensors.
 
     Sizes need no exact values, so fields are cut from the raw lines without the checks of a reading.
     """
     ts = F.substring_index(F.substring_index("line", ",", 2), ",", -1).try_cast("long")
-    raw = lines(spark, base).select("seq", F.substring_index("line", ",", 1).alias("id"), ts.alias("ts"))
+    raw = lines(spark, base).select("seq", F.substring_index("line", ",", 1).alias("id"), ts.alias("ts"), F.unix_micros("arrived_at").alias("at"))
     return chunks(raw, order, "id")
 
 

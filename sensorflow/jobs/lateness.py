@@ -98,3 +98,18 @@ SELECT seq, id, wm_ms, (wm_ms IS NOT NULL AND ts * 1000 <= wm_ms) AS behind FROM
          max(ts * 1000) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm_ms
   FROM readings
 ) AS w""")
+
+
+def watermark_delays(spark: SparkSession, base: str) -> DataFrame:
+    """How many readings each watermark delay would keep on time or lose: delay_s, readings, on_time, too_late."""
+    return lateness.watermark_delays(reading_table(spark, base), chunking=seq_chunking(spark, base))
+
+
+WATERMARK_DELAYS_SQL = f"WITH readings AS ({READINGS_SQL})" + """
+, needs AS (
+  SELECT greatest(0, coalesce(max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                              - (ts + 15 - ((ts % 15) + 15) % 15) + 1, 0)) AS d FROM readings
+), delays AS (SELECT d, count(*) AS readings FROM needs GROUP BY d)
+SELECT d AS delay_s, readings, (SELECT sum(readings) FROM delays o WHERE o.d <= x.d) AS on_time,
+       coalesce((SELECT sum(readings) FROM delays o WHERE o.d > x.d + 60), 0) AS too_late
+FROM delays x"""

@@ -79,6 +79,22 @@ FROM last GROUP BY id
 """
 
 
+def setting_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which value each sensor's setting had at any time: seq, id, name, value, valid_from, valid_to."""
+    return state.setting_history(load(spark, base, "sensor_settings"))
+
+
+SETTING_HISTORY_SQL = """
+WITH c AS (
+  SELECT *, CASE WHEN op = 'put' THEN {'v': value} END AS now, lag(CASE WHEN op = 'put' THEN {'v': value} END) OVER w AS before
+  FROM sensor_settings WHERE op IN ('put', 'remove') WINDOW w AS (PARTITION BY id, name ORDER BY seq)
+), changed AS (
+  SELECT *, lead(set_at) OVER (PARTITION BY id, name ORDER BY seq) AS valid_to FROM c
+  WHERE (now IS NULL) <> (before IS NULL) OR now.v IS DISTINCT FROM before.v
+)
+SELECT seq, id, name, value, set_at AS valid_from, valid_to FROM changed WHERE op = 'put'"""
+
+
 def keyed_reduce_reset(spark: SparkSession, base: str, gap: int = 60) -> DataFrame:
     """seq, id, segment and seg_max: running maximum temperature that starts
     again after a pause of more than ``gap`` seconds."""

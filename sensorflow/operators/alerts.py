@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import CHUNK, History, Prefix, chunks, ordered_scan
+from ..plans.ordered import CHUNK, Chunks, History, Prefix, chunks, ordered_scan, segment_scan
 
 # The smallest positive double: the "last value" a key starts from in the
 # rising alert, so a first reading above zero counts as a rise.
@@ -149,7 +149,7 @@ def event_timers(readings: DataFrame, delay_s: int = 10, key: str = "id") -> Dat
 
 
 def limit_alerts(readings: DataFrame, settings: DataFrame, name: str = "alarm_high", default: float = 30.0) -> DataFrame:
-    """Readings above their sensor's own limit as the settings log had it when they arrived: seq, id, temperature, limit.
+    """Readings above their sensor's own limit as the settings log had it when they arrived: seq, arrived_at, id, temperature, limit.
 
     Of the changes of setting ``name`` up to a reading's arrival, the one with the highest seq decides.  Removed, null
     and missing limits are ``default``.  Both tables are put in one order of time, changes first, and scanned once.
@@ -158,9 +158,24 @@ def limit_alerts(readings: DataFrame, settings: DataFrame, name: str = "alarm_hi
     changes = settings.filter((F.col("name") == name) & F.col("op").isin("put", "remove") & F.col("set_at").isNotNull()
                               & F.col("id").isNotNull())
     changes = changes.select("id", (2 * F.unix_micros("set_at")).alias("_at"), F.struct("seq", put.alias("value")).alias("_change"))
-    timed = readings.select("id", (2 * F.unix_micros("arrived_at") + 1).alias("_at"), "seq", "temperature")
+    timed = readings.select("id", (2 * F.unix_micros("arrived_at") + 1).alias("_at"), "seq", "arrived_at", "temperature")
     both = timed.unionByName(changes, allowMissingColumns=True)
     scanned = ordered_scan(both, ["id"], "_at", prefix={"_newest": Prefix("max", "_change")})
     limit = F.coalesce("_newest.value", F.lit(default))
     above = ~F.isnan("temperature") & ~F.isnan("limit") & (F.col("temperature") > F.col("limit"))
-    return scanned.filter("_change is null").select("seq", "id", "temperature", limit.alias("limit")).filter(above)
+    return scanned.filter("_change is null").select("seq", "arrived_at", "id", "temperature", limit.alias("limit")).filter(above)
+
+
+def incidents(alerts: DataFrame, gap_s: int = 60, chunking: Chunks | None = None) -> DataFrame:
+    """Alerts of a sensor that follow each other within ``gap_s`` seconds, as one incident.
+
+    ``alerts`` has id, ``at`` (epoch microseconds) and kind: jump, limit or rising.  Returns id, started_at, ended_at and the
+    number of alerts of each kind.  ``chunking`` follows ``at``.
+    """
+    def apart(before: Column, at: Column) -> Column:
+        return at - before > gap_s * 1_000_000
+
+    grouped = segment_scan(alerts, "id", "at", "at", apart, chunking or chunks(alerts, "at", "id")).groupBy("id", "segment").agg(
+        F.timestamp_micros(F.min("at")).alias("started_at"), F.timestamp_micros(F.max("at")).alias("ended_at"),
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_alerts") for kind in ("jump", "limit", "rising")])
+    return grouped.drop("segment")

@@ -16,7 +16,7 @@ the small chunk table, then a join back), never in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.ordered import Prefix, ordered_scan
@@ -112,3 +112,22 @@ def watermark_ascending(readings: DataFrame, order: str = "seq", chunking=None)
     marked = with_watermark_ms(readings, 1, order, chunking)
     behind = F.col("wm_ms").isNotNull() & (to_ms("ts") <= F.col("wm_ms"))
     return marked.select(order, "id", F.col("wm_ms").try_cast("long").alias("wm_ms"), behind.alias("behind"))
+
+
+def watermark_delays(readings: DataFrame, size: int = 15, lateness_s: int = 60, chunking=None) -> DataFrame:
+    """What each watermark delay of whole seconds would cost.
+
+    One row per delay that some reading needs to be on time: delay_s, the ``readings`` that need exactly it, and how many of all
+    would be on_time and too_late under it.
+    """
+    marked = with_watermark_ms(readings, 0, chunking=chunking)
+    end = F.col("ts").cast("decimal(20,0)") + F.lit(size) - F.pmod("ts", F.lit(size))
+    # with the greatest earlier event time g, a window ending at e is on time under a delay of more than g - e seconds and a millisecond
+    behind = (F.col("wm_ms") / 1000).cast("decimal(20,0)") - end + 1
+    needed = F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)).cast("decimal(20,0)").alias("delay_s")
+    counts = marked.groupBy(needed).agg(F.count(F.lit(1)).alias("readings"))
+    # one row per second of delay, so a single task can add them up
+    upward = Window.orderBy("delay_s")
+    on_time = F.sum("readings").over(upward.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.sum("readings").over(upward.rangeBetween(lateness_s + 1, Window.unboundedFollowing))
+    return counts.select("delay_s", "readings", on_time.alias("on_time"), F.coalesce(later, F.lit(0)).alias("too_late"))

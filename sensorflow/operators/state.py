@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.ordered import History, Prefix, chunks, ordered_scan, segment_scan
@@ -68,6 +68,20 @@ def keyed_map_state(log: DataFrame, key: str = "id", order: str = "seq") -> Data
         F.col("_e").cast("array<struct<key:string,value:double>>")).alias("settings"))
 
 
+def setting_history(log: DataFrame) -> DataFrame:
+    """The periods in which each setting (id, name) kept one value, from the log of changes in order of seq.
+
+    A put of the same value (nulls and NaN alike), a remove of what is not set and other op values change nothing.
+    Returns seq of the put that began the period, id, name, value, valid_from, and valid_to, null while it lasts.
+    """
+    changes = Window.partitionBy("id", "name").orderBy("seq")
+    state = F.when(F.col("op") == "put", F.struct(F.col("value").alias("value")))
+    valid = log.filter(F.col("op").isin("put", "remove")).withColumn("_state", state)
+    changed = valid.withColumn("_before", F.lag("_state").over(changes)).filter(~F.col("_state").eqNullSafe(F.col("_before")))
+    ended = changed.withColumn("valid_to", F.lead("set_at").over(changes))
+    return ended.filter("op = 'put'").select("seq", "id", "name", "value", F.col("set_at").alias("valid_from"), "valid_to")
+
+
 def keyed_reduce_reset(readings: DataFrame, gap: int = 60, key: str = "id", order: str = "seq",
                        chunking=None) -> DataFrame:
     """Running maximum temperature per key that starts afresh at every new segment.

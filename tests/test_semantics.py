@@ -292,3 +292,32 @@ def test_rising_alerts_of_one_hot_sensor_in_many_chunks(spark, falls):
         assert "hot" in cut.hot and r.filter(cut.hot_rows(["id"])).select(cut.number).distinct().count() > 4
         got = alerts.rising_alerts(r, 10, chunking=cut).collect()
         assert sorted((x.id, int(x.alert_time.timestamp())) for x in got) == sorted(want)
+
+
+def test_alerts_within_a_minute_are_one_incident(spark):
+    # made-up alerts in seconds: a gap of exactly 60 s joins, one of 61 s parts
+    rows = [("a", t * 1_000_000, kind) for t, kind in [(0, "jump"), (0, "limit"), (60, "rising"), (121, "jump")]] + [("b", 5, "limit")]
+    found = alerts.incidents(spark.createDataFrame(rows, "id string, at long, kind string")).collect()
+    assert sorted((r.id, r.ended_at - r.started_at, r.jump_alerts, r.limit_alerts, r.rising_alerts) for r in found) == [
+        ("a", timedelta(0), 1, 0, 0), ("a", timedelta(seconds=60), 1, 1, 1), ("b", timedelta(0), 0, 1, 0)]
+
+
+def test_setting_history_ignores_what_changes_nothing(spark):
+    nan = float("nan")
+    ops = [("remove", None), ("put", nan), ("put", nan), ("put", None), ("reset", 5.0), ("put", None), ("put", 0.0), ("put", -0.0), ("remove", None),
+           ("remove", None), ("put", 0.0)]
+    log = spark.createDataFrame([(i, EPOCH + timedelta(seconds=i), "a", op, "gain", v) for i, (op, v) in enumerate(ops)],
+                                "seq long, set_at timestamp, id string, op string, name string, value double")
+    found = state.setting_history(log).selectExpr("seq", "value", "unix_seconds(valid_from) as a", "unix_seconds(valid_to) as b").orderBy("seq")
+    assert repr([tuple(r) for r in found.collect()]) == repr([(1, nan, 1, 3), (3, None, 3, 6), (6, 0.0, 6, 8), (10, 0.0, 10, None)])
+
+
+def test_watermark_delays_agree_with_the_classes(spark):
+    times = [1000, 1006, 1003, 1007, 1001, 1066, 1004, 1067, 1002, 2**63 - 1, -2**63]
+    r = _readings(spark, [(i, "k", t, 1.0) for i, t in enumerate(times)], clock_is_ts=False)
+    costs = {int(x.delay_s): (x.readings, x.on_time, x.too_late) for x in lateness.watermark_delays(r).collect()}
+    assert sum(n for n, _, _ in costs.values()) == len(times) and costs[max(costs)][1:] == (len(times), 0) and max(costs) > 2**63
+    for delay, (_, on_time, too_late) in costs.items():
+        if delay < 2**31:
+            classes = [x["class"] for x in lateness.lateness_classes(r, delay_ms=delay * 1000).collect()]
+            assert (classes.count("on_time"), classes.count("too_late")) == (on_time, too_late)
