@@ -58,6 +58,17 @@ SELECT word, count(*) AS n FROM (
 """
 
 
+def word_index(spark: SparkSession, base: str) -> DataFrame:
+    """A search index over the text files: word, file, n and the lines that hold it."""
+    return aggregates.word_index(load(spark, base, "text_lines"))
+
+
+WORD_INDEX_SQL = r"""
+SELECT word, file, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT file, line_no, unnest(regexp_extract_all(lower(line), '[\p{L}\p{M}\p{N}]+')) AS word FROM text_lines) AS w
+GROUP BY word, file"""
+
+
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     """(word, n): one row per word occurrence with the word's running count,
     as the text stream emits it once every line has been read."""

@@ -32,6 +32,17 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return tokenize_words(lines, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """In which files and on which lines each word stands: word, file, n (its occurrences there) and lines, ascending.
+
+    A word is a longest run of letters, combining marks and digits.  Each character counts as its simple lower-case form: a capital sigma
+    gives the same small one at the end of a word, and a dotted capital I a plain i.
+    """
+    lowered = F.lower(F.translate("line", "\u03a3\u0130", "\u03c3i"))
+    found = lines.select("file", "line_no", F.explode(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))).alias("word"))
+    return found.groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("line_no")).alias("lines"))
+
+
 def running_word_count(lines: DataFrame, line_col: str = "line", chunk: int = RUNNING_COUNT_CHUNK) -> DataFrame:
     """One row per word occurrence with that word's running count: (word, n).
 

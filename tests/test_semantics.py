@@ -321,3 +321,12 @@ def test_watermark_delays_agree_with_the_classes(spark):
         if delay < 2**31:
             classes = [x["class"] for x in lateness.lateness_classes(r, delay_ms=delay * 1000).collect()]
             assert (classes.count("on_time"), classes.count("too_late")) == (on_time, too_late)
+
+
+def test_word_index_joins_spellings_but_not_accents(spark):
+    # made-up lines: sigmas, a dotted capital I, a combining mark, digits and other scripts
+    lines = [("f", 2, "\u039f\u03a3 \u03bf\u03c3, X1-x1"), ("f", 1, "x1 \u0130"), ("g", 7, "e\u0301 e \u00e9 \u4e2d\u6587!"), ("g", 8, " -- ")]
+    found = aggregates.word_index(spark.createDataFrame(lines, "file string, line_no int, line string")).collect()
+    assert {(r.word, r.file): (r.n, r.lines) for r in found} == {
+        ("\u03bf\u03c3", "f"): (2, [2]), ("x1", "f"): (3, [1, 2]), ("i", "f"): (1, [1]), ("e\u0301", "g"): (1, [7]), ("e", "g"): (1, [7]),
+        ("\u00e9", "g"): (1, [7]), ("\u4e2d\u6587", "g"): (1, [7])}
