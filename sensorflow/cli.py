@@ -17,11 +17,11 @@ import json
 
 from pyspark.sql import DataFrame
 
-from .jobs import alerts, custom, ingest, lateness, lines, outputs, rolling, routing, sinks, streams as stream_jobs, tables, windows
+from .jobs import alerts, cleaning, custom, ingest, lateness, lines, outputs, rolling, routing, sinks, streams as stream_jobs, tables, windows
 from .session import get_session
 from .streaming import jobs as streams
 
-JOB_MODULES = [alerts, custom, ingest, lateness, lines, rolling, routing, sinks, stream_jobs, tables, windows]
+JOB_MODULES = [alerts, cleaning, custom, ingest, lateness, lines, rolling, routing, sinks, stream_jobs, tables, windows]
 
 
 def batch_job(name: str):

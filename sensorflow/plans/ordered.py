@@ -88,8 +88,8 @@ def chunks(df: DataFrame, order, key: str | None = None, rows_per_chunk: int | N
     rows = rows_per_chunk or max(1, stats["n"] // parts)
     low, high = stats["middle"] or (0, 0)
     width = max(1, 100 * (high - low) // (98 * max(1, -(-stats["n"] // rows))))
-    # decimal arithmetic: the offset may exceed 64 bits
-    offset = F.floor((value.cast("decimal(21,0)") - F.lit(low).cast("decimal(21,0)")) / F.lit(width))
+    # decimal arithmetic: the width and the offset may exceed 64 bits
+    offset = F.floor((value.cast("decimal(21,0)") - F.lit(low).cast("decimal(21,0)")) / F.lit(str(width)).cast("decimal(21,0)"))
     number = F.greatest(F.least(offset, F.lit(FARTHEST)), F.lit(-FARTHEST)).cast("long")
     return Chunks(number, key, tuple(t["item"] for t in stats["top"] if t["count"] > rows and t["item"] is not None) if key else ())
 

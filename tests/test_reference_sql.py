@@ -7,9 +7,9 @@ import os
 import pytest
 
 from frames import duck, duck_rows, same_multiset, spark_rows
-from sensorflow.jobs import alerts, custom, ingest, lateness, lines, rolling, routing, sinks, streams, tables, windows
+from sensorflow.jobs import alerts, cleaning, custom, ingest, lateness, lines, rolling, routing, sinks, streams, tables, windows
 
-MODULES = [alerts, custom, ingest, lateness, lines, rolling, routing, sinks, streams, tables, windows]
+MODULES = [alerts, cleaning, custom, ingest, lateness, lines, rolling, routing, sinks, streams, tables, windows]
 
 
 def _pairs():
