@@ -26,7 +26,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from typing import Any, Protocol
 
 import pandas as pd
@@ -411,6 +411,39 @@ class KeyedProcess(Protocol):
     def on_timer(self, when, ctx: KeyedContext) -> Iterable[tuple]: ...
 
 
+MOST_OUTPUTS = 10_000  # rows that a keyed process puts out before they are passed on
+
+
+def replay(batches: Iterable[pa.RecordBatch], key: str, clock: str, make_process: Callable[[], KeyedProcess],
+           schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Outputs of a process function per key, over rows that are sorted by key and order."""
+
+    def outputs() -> Iterator[tuple]:
+        proc = ctx = None
+
+        def fire(before) -> Iterator[tuple]:
+            for when in ctx._due(before):
+                ctx.time = when
+                yield from proc.on_timer(when, ctx)
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                k = row[key]
+                if ctx is None or k != ctx.key and (k == k or ctx.key == ctx.key):  # a NaN differs from itself
+                    if ctx is not None:
+                        yield from fire(None)
+                    proc, ctx = make_process(), KeyedContext(k)
+                yield from fire(row[clock])
+                ctx.time = row[clock]
+                yield from proc.process(row, ctx)
+        if ctx is not None:
+            yield from fire(None)
+
+    found = outputs()
+    while rows := list(islice(found, MOST_OUTPUTS)):
+        yield _batch(rows, schema)
+
+
 def run_keyed_process(df: DataFrame, key: str, order: str, clock: str, make_process: Callable[[], KeyedProcess],
                       schema) -> DataFrame:
     """Replay each key's rows in ``order`` through a fresh process function.
@@ -418,28 +451,15 @@ def run_keyed_process(df: DataFrame, key: str, order: str, clock: str, make_proc
     Before each row, timers earlier than the row's ``clock`` fire in time
     order; a timer at exactly the row's time fires after it.  Timers still
     pending at the end of the input fire.  A key's rows run in one task, as
-    keyed state requires.
+    keyed state requires, but pass through it one batch after another.
     """
     schema = _schema(schema)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda r: r[order])
-        proc = make_process()
-        ctx = KeyedContext(rows[0][key])
-        out: list = []
-        for row in rows:
-            for when in ctx._due(row[clock]):
-                ctx.time = when
-                out.extend(proc.on_timer(when, ctx))
-            ctx.time = row[clock]
-            out.extend(proc.process(row, ctx))
-        for when in ctx._due(None):
-            ctx.time = when
-            out.extend(proc.on_timer(when, ctx))
-        return pa.Table.from_batches([_batch(out, arrow_schema)])
-
-    return df.groupBy(key).applyInArrow(run, schema=schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return replay(batches, key, clock, make_process, arrow_schema)
+
+    return df.repartition(key).sortWithinPartitions(key, order).mapInArrow(run, schema=schema)
 
 
 class DeadlineEcho:

@@ -8,6 +8,7 @@ import statistics
 from datetime import datetime, timedelta, timezone
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,23 @@ def test_keyed_process_timers(spark):
     assert timers == [("a", 1.0, 2), ("a", 1.5, 2), ("a", 4.0, 3), ("b", 1.0, 1)]
 
 
+def test_keyed_process_holds_no_sensor_whole():
+    """Results of a sensor leave before all of its readings have come."""
+    schema = pa.schema([("id", pa.string()), ("kind", pa.string()), ("at", pa.timestamp("us", "UTC")), ("value", pa.int64())])
+    read = []
+
+    def batches():
+        for i in range(20):
+            read.append(i)
+            times = [EPOCH + timedelta(seconds=2 * (1000 * i + k)) for k in range(1000)]
+            yield pa.table({"id": ["a"] * 1000, "arrived_at": pa.array(times, pa.timestamp("us", "UTC"))}).to_batches()[0]
+
+    found = custom.replay(batches(), "id", "arrived_at", custom.DeadlineEcho, schema)
+    first = next(found)
+    assert len(read) < 10
+    assert first.num_rows + sum(b.num_rows for b in found) == 40_000
+
+
 def test_collections(spark):
     df = from_collection(spark, [("a", 1, 2.0), ("a", 1, 2.0), ("b", 3, 4.0)])
     assert [tuple(r) for r in df.orderBy("seq").collect()] == [(1, "a", 1, 2.0), (2, "a", 1, 2.0), (3, "b", 3, 4.0)]
