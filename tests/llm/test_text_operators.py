@@ -206,6 +206,25 @@ def test_articles_under_several_addresses_stay(spark):
     assert {r.url[9:]: r.text for r in rows} == {k: v[3:].replace("<p>", "\n") for k, v in bodies.items()}
 
 
+@pytest.mark.parametrize("tokens_per_slice", [2_000_000, 20])
+def test_marked_articles_show_what_is_boilerplate(spark, monkeypatch, tokens_per_slice):
+    # made up: a notice without a telling class, around marked articles and on one page without a mark; a sentence that all articles share
+    monkeypatch.setattr(main_text, "SLICE", tokens_per_slice)
+    notice = "<div>Write to our office if you would like to print this text elsewhere.</div>"
+    shared = "All of these reports were checked by two people before they went to print."
+    bodies = [f"Report {i} tells what happened in the town of number {i} last week." for i in range(4)]
+    pages = [(f"http://h/{i}", f"<article><p>{b}</p><p>{shared}</p></article>{notice}") for i, b in enumerate(bodies)]
+    pages.append(("http://h/9", f"<p>A page that marks nothing has its own words about the harvest.</p>{notice}"))
+    rows = main_text.extract(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.text for r in rows) == ["A page that marks nothing has its own words about the harvest.", *(f"{b}\n{shared}" for b in bodies)]
+
+
+def test_suffix_array_equals_sorted_suffixes():
+    for seed in range(20):
+        ids = np.random.default_rng(seed).integers(0, 3, 60)
+        assert main_text.suffix_array(ids).tolist() == sorted(range(60), key=lambda i: ids[i:].tolist())
+
+
 @pytest.mark.parametrize("page, text", [
     ('<body class="has-sidebar"><p>a</p><div class="sidebar x">b</div>', ["a"]),
     ('<body class=sidebar><p>a', ["a"]),
