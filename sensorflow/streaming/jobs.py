@@ -50,6 +50,14 @@ def reading_stream(spark: SparkSession, lines_path: str, max_files_per_trigger:
     return readings(read_stream_table(spark, lines_path, "reading_lines", max_files_per_trigger))
 
 
+def sensor_ranges(stream: DataFrame) -> DataFrame:
+    """``stream`` with most sensors whole in one task each, and a hot one in ranges of its arrival order over several.
+
+    A task can so sum up what it holds of a sensor, and few rows per sensor reach the state.
+    """
+    return stream.repartitionByRange("id", "seq")
+
+
 # --------------------------------------------------------------------------
 # ingestion with quarantine
 
@@ -184,9 +192,8 @@ def start_resumable_jump_alert(spark: SparkSession, lines_path: str, out: str, c
     _require(checkpoint)
     configure(spark)
     stream = reading_stream(spark, lines_path, max_files_per_trigger).select("seq", "id", "temperature")
-    # each task takes a range of the arrival order, whatever the sensor; of a sensor's readings only the ends of ranges meet
-    pieces = stream.repartitionByRange("seq").mapInArrow(jump_pieces(threshold), PIECES)
-    alerts = pieces.groupBy("id").transformWithStateInPandas(JumpAlert(threshold), JUMP_ALERT_SCHEMA, "Append", "None")
+    pieces = sensor_ranges(stream).mapInArrow(jump_pieces(threshold), PIECES)
+    alerts = pieces.groupBy("id").transformWithState(JumpAlert(threshold), JUMP_ALERT_SCHEMA, "Append", "None")
     writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(out)

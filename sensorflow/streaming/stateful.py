@@ -1,6 +1,6 @@
-"""Stateful processors for ``transformWithStateInPandas``.
+"""Stateful processors for ``transformWithState`` and ``transformWithStateInPandas``.
 
-Each keeps a small value state per key and emits one output row per input
+Each keeps a small value state per key.  Most emit one output row per input
 row, in the key's arrival order.  Within a micro-batch a key's rows are
 gathered and sorted by the order column; order across micro-batches comes
 from the source (files or offsets are consumed in order).  State lives in
@@ -87,7 +87,7 @@ PIECES = "id string, inside boolean, seq long, last_temp double, temp double, en
 
 
 def jump_pieces(threshold: float):
-    """A function from a task's readings (seq, id, temperature), a range of the arrival order, to ``PIECES``."""
+    """A function from a task's readings (seq, id, temperature), one range of the arrival order per sensor, to ``PIECES``."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [batch for batch in batches if batch.num_rows]
         if not found:
@@ -114,7 +114,8 @@ class JumpAlert(StatefulProcessor):
 
     Jumps inside a range of readings come ready from ``jump_pieces``; here only the first and last reading of each range are compared with
     their neighbours.  The key's last temperature and its place are the state.  Readings that arrive behind that
-    place stop the stream, as they would give false alerts and hide others.
+    place stop the stream, as they would give false alerts and hide others.  Row based (for ``transformWithState``): most keys
+    have one range, and a pandas frame for each would take far longer than the comparison.
     """
 
     def __init__(self, threshold: float = 10.0):
@@ -123,22 +124,21 @@ class JumpAlert(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "temperature double, place long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         ranges = []
-        for frame in rows:
-            frame = frame.assign(id=key[0])
-            ranges.append(frame[~frame["inside"]])
-            yield frame.loc[frame["inside"], ["seq", "id", "last_temp", "temp"]]
-        stored, alerts = self.last.get(), []
-        for r in pd.concat(ranges).sort_values("seq").itertuples():
-            if stored and r.seq < stored[1]:
-                raise ValueError(f"Readings of {key[0]} arrived out of order: seq {r.seq} after {stored[1]}.")
-            if stored and abs(r.temp - stored[0]) >= self.threshold:
-                alerts.append((r.seq, key[0], stored[0], r.temp))
-            stored = (float(r.end_temp), int(r.end))
+        for r in rows:
+            if r["inside"]:
+                yield Row(seq=r["seq"], id=key[0], last_temp=r["last_temp"], temp=r["temp"])
+            else:
+                ranges.append((r["seq"], r["temp"], r["end"], r["end_temp"]))
+        stored = self.last.get()
+        for seq, temp, end, end_temp in sorted(ranges, key=lambda r: r[0]):
+            if stored and seq < stored[1]:
+                raise ValueError(f"Readings of {key[0]} arrived out of order: seq {seq} after {stored[1]}.")
+            if stored and abs(temp - stored[0]) >= self.threshold:
+                yield Row(seq=seq, id=key[0], last_temp=stored[0], temp=temp)
+            stored = (end_temp, end)
         self.last.update(stored)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["seq", "id", "last_temp", "temp"])
 
     def close(self) -> None:
         pass

@@ -19,7 +19,7 @@ from sensorflow.sinks.files import UpdatingResultError, write_csv_lines
 from sensorflow.sources.readings import quarantine, readings
 from sensorflow.sources.tables import load, read_table
 from sensorflow.streaming import jobs
-from sensorflow.streaming.stateful import counted_words, jump_pieces
+from sensorflow.streaming.stateful import PIECES, counted_words, jump_pieces
 
 
 def _split(src: str, dst: str, order: str, parts: int) -> list[str]:
@@ -339,6 +339,27 @@ def test_jumps_of_a_hot_sensor_are_found_in_several_tasks(spark):
     assert sorted([(r["seq"], r["id"], r["last_temp"], r["temp"]) for r in inside] + between) == want
 
 
+def _made_up_readings(spark):
+    """Made-up readings: every fourth of one hot sensor, the others of 500 sensors in turn."""
+    key = F.expr("if(id % 4 = 0, 'hot', concat('s', id % 500))")
+    return spark.range(0, 20_000, 1, 4).select(F.col("id").alias("seq"), key.alias("id"), (F.col("id") * 7 % 31).cast("double").alias("temperature"))
+
+
+@pytest.fixture()
+def all_tasks(spark):
+    """Shuffles of tables keep all their tasks, as those of stateful streams do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_few_ranges_of_a_sensor_reach_the_state_of_the_jump_alert(spark, all_tasks):
+    pieces = jobs.sensor_ranges(_made_up_readings(spark)).mapInArrow(jump_pieces(10.0), PIECES)
+    ranges = {r["id"]: r["count"] for r in pieces.filter("not inside").groupBy("id").count().collect()}
+    assert ranges["hot"] > 1 and len(ranges) == 376  # 375 sensors have numbers that 4 does not divide
+    assert sum(ranges.values()) < len(ranges) + all_tasks
+
+
 def test_word_counts_are_taken_before_the_shuffle():
     words = pa.RecordBatch.from_pydict({"word": ["a"] * 5000 + ["b", ""]})
     assert [b.to_pydict() for b in counted_words(iter([words]))] == [{"word": ["a", "b", ""], "k": [5000, 1, 1]}]
