@@ -24,8 +24,8 @@ from ..plans.tables import SELECT_WHERE_SQL, register_view
 from ..session import configure, new_run_dir
 from ..sources.readings import readings, tag_lines, split_tagged
 from ..sources.tables import read_stream_table, table_path
-from .stateful import (PIECES, CountAvgChangelog, CountWindowAverage, JumpAlert, KeyedHistory, NumberRanges, RisingAlert,
-                       RunningCount, counted_words, jump_pieces)
+from .stateful import (PIECES, RISES, CountAvgChangelog, CountWindowAverage, JumpAlert, KeyedHistory, NumberRanges, RisingAlert,
+                       RunningCount, counted_words, jump_pieces, rising_pieces)
 
 JUMP_ALERT_SCHEMA = "seq long, id string, last_temp double, temp double"
 
@@ -247,9 +247,11 @@ def rising_alert_stream(stream: DataFrame, interval_s: int = 10) -> DataFrame:
     """(id, alert_time, interval_s) of rising-temperature alerts over a reading
     stream, with event-time timers on the arrival clock.  Arrival order must
     follow the arrival clock (as ``seq`` does)."""
-    watermarked = stream.select("seq", "id", "arrived_at", "temperature").withWatermark("arrived_at", "0 seconds")
-    return watermarked.groupBy("id").transformWithState(
-        RisingAlert(interval_s), "id string, alert_time timestamp, interval_s int", "Append", "EventTime")
+    timed = stream.withWatermark("arrived_at", "0 seconds").select("seq", "id", F.unix_micros("arrived_at").alias("at"), "temperature")
+    pieces = sensor_ranges(timed).mapInArrow(rising_pieces(interval_s * 1_000_000), RISES)
+    fired = pieces.groupBy("id").transformWithState(RisingAlert(interval_s), "id string, fired array<long>", "Append", "EventTime")
+    return fired.select("id", F.explode("fired").alias("at")).select(
+        "id", F.timestamp_micros("at").alias("alert_time"), F.lit(interval_s).alias("interval_s"))
 
 
 def keyed_process_stream(stream: DataFrame, key: str, order: str, clock: str, make_process, schema: str) -> DataFrame:

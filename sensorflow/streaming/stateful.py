@@ -11,6 +11,7 @@ query continues where it stopped.
 from __future__ import annotations
 
 import pickle
+from collections import deque
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
@@ -219,52 +220,121 @@ class CountWindowAverage(StatefulProcessor):
         pass
 
 
+# what a task tells of a sensor's range of readings, times in microseconds: its first reading; the rises behind it, up to the first fall,
+# that may set a deadline; that fall; the deadlines that fire after it and the one then pending; and the last reading
+RISES = ("id string, seq long, at long, temp double, rises array<long>, fall long, fired array<long>, pending long, end long, "
+         "end_temp double")
+
+
+def _deadlines(changes, pending: int | None, interval: int, fired: list[int]) -> int | None:
+    """The deadline pending after ``changes``, each a time and 1 for a rise, -1 for a fall or 0; those that fire are added to ``fired``."""
+    for at, change in changes:
+        if pending is not None and pending < at:
+            fired.append(pending)
+            pending = None
+        if change < 0:
+            pending = None
+        elif change and pending is None:
+            pending = at + interval
+    return pending
+
+
+def _setting(rises: list[int], at: int, interval: int) -> list[int]:
+    """Those of ``rises`` that may set a deadline, whichever is pending at the reading before them, which arrived ``at``.
+
+    These are the rises within an interval, and then each that is the first after a deadline set by one of these.
+    """
+    found, deadlines = [], deque([at + interval])
+    for rise in rises:
+        if rise <= at + interval or deadlines[0] < rise:
+            found.append(rise)
+            deadlines.append(rise + interval)
+            while deadlines[0] < rise:
+                deadlines.popleft()
+    return found
+
+
+def rising_pieces(interval: int):
+    """A function from a task's readings (seq, id, at, temperature), one range of the arrival order per sensor, to ``RISES``.
+
+    Behind a fall nothing depends on the readings before the range, so deadlines are followed here.
+    """
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch for batch in batches if batch.num_rows]
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by([("id", "ascending"), ("seq", "ascending")])
+        ids, at, temps = table["id"].combine_chunks(), table["at"].to_numpy(), table["temperature"].to_numpy()
+        codes = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        begins = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        ends = np.append(begins[1:], len(codes)) - 1
+        change = np.append(0, (temps[1:] > temps[:-1]).astype(int) - (temps[1:] < temps[:-1]))
+        change[begins] = 0
+        places = np.flatnonzero(change)
+        cuts = np.searchsorted(places, np.append(begins, len(codes))).tolist()
+        columns = [], [], [], []
+        for first, last, low, high in zip(at[begins].tolist(), at[ends].tolist(), cuts, cuts[1:]):
+            times, changes = at[places[low:high]].tolist(), change[places[low:high]].tolist()
+            fall = changes.index(-1) if -1 in changes else len(changes)
+            fired = []
+            pending = _deadlines(zip(times[fall + 1:], changes[fall + 1:]), None, interval, fired)
+            pending = _deadlines([(last, 0)], pending, interval, fired)
+            for column, value in zip(columns, (_setting(times[:fall], first, interval), times[fall] if fall < len(times) else None, fired, pending)):
+                column.append(value)
+        rises, falls, fired, pending = (pa.array(c, t) for c, t in zip(columns, [pa.list_(pa.int64()), pa.int64()] * 2))
+        yield pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(begins)), table["seq"].combine_chunks().take(pa.array(begins)), pa.array(at[begins]), pa.array(temps[begins]),
+             rises, falls, fired, pending, pa.array(at[ends]), pa.array(temps[ends])],
+            ["id", "seq", "at", "temp", "rises", "fall", "fired", "pending", "end", "end_temp"])
+
+    return pieces
+
+
 class RisingAlert(StatefulProcessor):
-    """Alert when a key's temperature rises and does not fall within the interval.
+    """Alert when a key's temperature rises and does not fall within the interval: the ``fired`` deadlines of a key.
 
     State: the last temperature and the pending deadline (microseconds of the
-    arrival clock).  Each row first fires a pending deadline earlier than its
-    own arrival time, then a strict rise with nothing pending sets a deadline
-    and registers an event-time timer for it, a strict fall cancels it.  A
-    deadline no later row reaches fires through its timer once the watermark
+    arrival clock).  Each reading first fires a pending deadline earlier than its
+    own arrival time, then a strict rise with nothing pending sets a deadline, a strict fall cancels it.
+    Readings come summed up by ``rising_pieces``; here each range is joined to what was pending before it.  A
+    deadline that no later reading reaches fires through an event-time timer once the watermark
     on the arrival clock passes it.  Comparisons with NaN are false.
     """
 
     def __init__(self, interval_s: int = 10, initial: float = 5e-324):
         self.interval_us = interval_s * 1_000_000
-        self.interval_s = interval_s
         self.initial = initial
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("rising", "last double, deadline_us long")
 
-    def _alert(self, key, deadline_us: int) -> Row:
-        return Row(id=key[0], alert_time=EPOCH + timedelta(microseconds=deadline_us), interval_s=self.interval_s)
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         stored = self.state.get()
-        last, pending = (stored[0], stored[1]) if stored else (self.initial, None)
-        for _, clock, temp in sorted(((r["seq"], r["arrived_at"], r["temperature"]) for r in rows),
-                                     key=lambda r: r[0]):
-            now = _micros(clock)
-            if pending is not None and pending < now:
-                yield self._alert(key, pending)
-                self.handle.deleteTimer(_timer_ms(pending))
-                pending = None
-            if temp > last and pending is None:
-                pending = now + self.interval_us
+        last, timed = (stored[0], stored[1]) if stored else (self.initial, None)
+        pending, fired = timed, []
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            changes = [(r["at"], (r["temp"] > last) - (r["temp"] < last)), *((at, 1) for at in r["rises"])]
+            if r["fall"] is None:
+                pending = _deadlines([*changes, (r["end"], 0)], pending, self.interval_us, fired)
+            else:
+                _deadlines([*changes, (r["fall"], -1)], pending, self.interval_us, fired)
+                fired += r["fired"]
+                pending = r["pending"]
+            last = r["end_temp"]
+        if pending != timed:
+            if timed is not None:
+                self.handle.deleteTimer(_timer_ms(timed))
+            if pending is not None:
                 self.handle.registerTimer(_timer_ms(pending))
-            elif temp < last and pending is not None:
-                self.handle.deleteTimer(_timer_ms(pending))
-                pending = None
-            last = temp
         self.state.update((last, pending))
+        if fired:
+            yield Row(id=key[0], fired=fired)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         stored = self.state.get()
         if stored and stored[1] is not None:
-            yield self._alert(key, stored[1])
+            yield Row(id=key[0], fired=[stored[1]])
             self.state.update((stored[0], None))
 
     def close(self) -> None:

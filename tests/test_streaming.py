@@ -19,7 +19,7 @@ from sensorflow.sinks.files import UpdatingResultError, write_csv_lines
 from sensorflow.sources.readings import quarantine, readings
 from sensorflow.sources.tables import load, read_table
 from sensorflow.streaming import jobs
-from sensorflow.streaming.stateful import PIECES, counted_words, jump_pieces
+from sensorflow.streaming.stateful import PIECES, RISES, RisingAlert, counted_words, jump_pieces, rising_pieces
 
 
 def _split(src: str, dst: str, order: str, parts: int) -> list[str]:
@@ -360,6 +360,68 @@ def test_few_ranges_of_a_sensor_reach_the_state_of_the_jump_alert(spark, all_tas
     assert sum(ranges.values()) < len(ranges) + all_tasks
 
 
+def test_few_ranges_of_a_sensor_reach_the_state_of_the_rising_alert(spark, all_tasks):
+    timed = _made_up_readings(spark).withColumn("at", F.col("seq") * 1_000_000)
+    ranges = {r["id"]: r["count"] for r in jobs.sensor_ranges(timed).mapInArrow(rising_pieces(10_000_000), RISES).groupBy("id").count().collect()}
+    assert ranges["hot"] > 1 and len(ranges) == 376 and sum(ranges.values()) < len(ranges) + all_tasks
+
+
+class _Handle:
+    """Stands in for the state store of one key: a value and its timers."""
+
+    def __init__(self):
+        self.value, self.timers = None, set()
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def registerTimer(self, ms):
+        self.timers.add(ms)
+
+    def deleteTimer(self, ms):
+        self.timers.remove(ms)
+
+
+@pytest.mark.parametrize("falls", [0.0, 0.03, 0.4])
+def test_rising_alerts_of_ranges_equal_those_of_single_readings(falls):
+    rng, schema = random.Random(2), pa.schema([("seq", pa.int64()), ("id", pa.string()), ("at", pa.int64()), ("temperature", pa.float64())])
+    for _ in range(150):
+        # made-up readings of one sensor that falls now and then or never, with pauses, equal values and a few that are no number
+        rows, at, t = [], 0, 20.0
+        for seq in range(80):
+            at += rng.choice([0, 1, 2, 5, 10, 11, 25]) if rng.random() < 0.5 else 1
+            t += -3.0 if rng.random() < falls else rng.choice([0.0, 1.0])
+            rows.append((seq, "k", at, float("nan") if rng.random() < 0.02 else t))
+        want, last, pending = [], 5e-324, None
+        for _, _, now, t in rows:
+            if pending is not None and pending < now:
+                want.append(pending)
+                pending = None
+            if t > last and pending is None:
+                pending = now + 10
+            elif t < last:
+                pending = None
+            last = t
+
+        handle, alert, got = _Handle(), RisingAlert(), []
+        alert.interval_us = 10
+        alert.init(handle)
+        cuts = [0, *sorted(rng.sample(range(1, 80), 5)), 80]
+        pieces = []
+        for low, high in zip(cuts, cuts[1:]):
+            part = [dict(zip(schema.names, r)) for r in rng.sample(rows[low:high], high - low)]
+            pieces += [r for b in rising_pieces(10)(iter([pa.RecordBatch.from_pylist(part, schema)])) for r in b.to_pylist()]
+        for batch in (pieces[:3], pieces[3:4], pieces[4:]):  # three micro-batches
+            got += [at for r in alert.handleInputRows(("k",), iter(batch[::-1]), None) for at in r["fired"]]
+        assert got == want and handle.value[1] == pending and len(handle.timers) == (pending is not None)
+
+
 def test_word_counts_are_taken_before_the_shuffle():
     words = pa.RecordBatch.from_pydict({"word": ["a"] * 5000 + ["b", ""]})
     assert [b.to_pydict() for b in counted_words(iter([words]))] == [{"word": ["a", "b", ""], "k": [5000, 1, 1]}]
